@@ -7,6 +7,8 @@ frames so every output comes from one evaluation.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import customers as cust
 from tollgate.operators import events as ev
-from tollgate.operators import profiling, reports
+from tollgate.functions import strip_text
+from tollgate.operators import curation, profiling, reports
 from tollgate.session import run_folder
 from tollgate.sources.tables import read_table
 from tollgate.sources.writers import export_csv, materialize
@@ -247,3 +250,243 @@ def approx_event_type_customers(spark: SparkSession, data_dir: str) -> DataFrame
 def top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
     return reports.top_active_customers(reports.customer_activity_summary(run.customers, run.events))
+
+
+# Curated targets and checks ---------------------------------------------------
+
+
+def _run_identity() -> tuple[str, dt.datetime]:
+    """A run id and start time, fixed once per job run."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return f"run-{uuid.uuid4().hex[:12]}", now
+
+
+def curated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the curated customer table for one run."""
+    run = FeedRun(spark, data_dir)
+    run_id, run_ts = _run_identity()
+    folder = run_folder(spark, "curated_customers")
+    return materialize(curation.curated_customers(run.customers, run_id, run_ts), f"{folder}/validated_customers")
+
+
+def curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the curated event table for one run."""
+    run = FeedRun(spark, data_dir)
+    run_id, run_ts = _run_identity()
+    folder = run_folder(spark, "curated_events")
+    return materialize(curation.curated_events(run.events, run_id, run_ts), f"{folder}/validated_events")
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate both feeds, then compare the curated tables with the source totals."""
+    run = FeedRun(spark, data_dir).persist()
+    run_id, run_ts = _run_identity()
+    folder = run_folder(spark, "control_totals")
+    cur_c = materialize(curation.curated_customers(run.customers, run_id, run_ts), f"{folder}/validated_customers")
+    cur_e = materialize(curation.curated_events(run.events, run_id, run_ts), f"{folder}/validated_events")
+    result = materialize(
+        curation.control_totals(run.customer_input, run.event_input, run.customers, run.events, cur_c, cur_e),
+        f"{folder}/control_totals",
+    )
+    run.release()
+    return result
+
+
+def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FeedRun(spark, data_dir)
+    coverage = reports.feed_coverage(run.customers, run.events)
+    recon = reports.reconciliation(run.customer_input, run.event_input, run.customers, run.events)
+    return curation.quality_gate(run.customers, run.events, coverage, recon)
+
+
+# End-to-end evaluation --------------------------------------------------------
+
+
+def evaluation_report(run: FeedRun) -> DataFrame:
+    """The one-row run report: counts, coverage, balance and recommendation."""
+    c = run.customers.agg(
+        F.count(F.lit(1)).alias("customer_input"),
+        F.count_if(F.size("codes") == 0).alias("customer_accepted"),
+        F.count_if(F.size("codes") > 0).alias("customer_rejected"),
+    )
+    e = run.events.agg(
+        F.count(F.lit(1)).alias("event_lines"),
+        F.count_if(F.col("parse_status") == "object").alias("event_parsed"),
+        F.count_if(F.size("codes") == 0).alias("event_accepted"),
+        F.count_if(F.size("codes") > 0).alias("event_rejected"),
+    )
+    raw_c = run.customer_input.agg(F.count(F.lit(1)).alias("_raw_customers"))
+    raw_e = run.event_input.agg(F.count(F.lit(1)).alias("_raw_lines"))
+    cov = reports.feed_coverage(run.customers, run.events)
+    wide = c.crossJoin(e).crossJoin(raw_c).crossJoin(raw_e).crossJoin(cov)
+    recommendation = (
+        F.when((F.col("customer_accepted") == 0) | (F.col("event_accepted") == 0), F.lit("stop"))
+        .when((F.col("customer_rejected") > 0) | (F.col("event_rejected") > 0), F.lit("proceed_with_conditions"))
+        .otherwise(F.lit("proceed"))
+    )
+    return wide.select(
+        F.col("_raw_customers").alias("customer_input"),
+        "customer_accepted",
+        "customer_rejected",
+        F.col("_raw_lines").alias("event_lines"),
+        "event_parsed",
+        "event_accepted",
+        "event_rejected",
+        "valid_customers",
+        "customers_with_activity",
+        F.col("customer_activity_rate_percent").alias("activity_rate_percent"),
+        F.col("event_customer_match_rate_percent").alias("match_rate_percent"),
+        (F.col("_raw_customers") == F.col("customer_accepted") + F.col("customer_rejected")).alias("customers_balance"),
+        (F.col("_raw_lines") == F.col("event_accepted") + F.col("event_rejected")).alias("events_balance"),
+        recommendation.alias("recommendation"),
+    )
+
+
+def evaluate_feeds(run: FeedRun, folder: str) -> DataFrame:
+    """Validate both feeds once, write every output, and return the run report.
+
+    Outputs under ``folder``: accepted and rejected sets of both datasets,
+    column profiles, rejection counts per dataset, and the run report (JSON).
+    """
+    run.persist()
+    try:
+        write_customer_sets(cust.with_outcome(run.customers), folder)
+        events = run.events.select("*", F.when(F.col("parse_status") == "object", F.to_json(F.col("_v"))).alias("record"))
+        write_event_sets(events, folder)
+        profiling.column_profile(run.customers, run.events).write.mode("overwrite").parquet(f"{folder}/profile")
+        counts = reports.rejected_codes(run.customers, run.events).groupBy("dataset", "error_code").count()
+        counts.write.mode("overwrite").parquet(f"{folder}/rejection_counts")
+        report = materialize(evaluation_report(run), f"{folder}/report")
+        report.write.mode("overwrite").json(f"{folder}/report_json")
+        return report
+    finally:
+        run.release()
+
+
+def partner_feed_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = FeedRun(spark, data_dir)
+    return evaluate_feeds(run, run_folder(spark, "partner_feed_evaluation"))
+
+
+def reload_evaluated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected sets written by ``evaluate_feeds``, as validated-shaped frames."""
+    ca = spark.read.parquet(f"{folder}/customers_accepted").withColumn("codes", F.array().cast("array<string>"))
+    cr = spark.read.parquet(f"{folder}/customers_rejected")
+    cr = cr.select("source_file", "line_number", "record.*", F.col("error_codes").alias("codes"))
+    customers = ca.unionByName(cr)
+    ea = spark.read.parquet(f"{folder}/events_accepted").withColumn("codes", F.array().cast("array<string>"))
+    er = spark.read.parquet(f"{folder}/events_rejected").select(
+        "source_file", "line_number", F.col("error_codes").alias("codes")
+    )
+    events = ea.unionByName(er, allowMissingColumns=True)
+    return customers, events
+
+
+QUALITY_REPORTS = {
+    "customer_country_summary": ["country_code"],
+    "event_type_summary": ["event_type"],
+    "customer_activity_summary": ["customer_id"],
+    "rejection_reason_summary": ["dataset", "rejection_reason"],
+    "pipeline_reconciliation": ["dataset"],
+}
+
+
+def feed_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate, reload what was written, run the five reports and export each."""
+    run = FeedRun(spark, data_dir)
+    folder = run_folder(spark, "feed_quality_reports")
+    evaluate_feeds(run, folder)
+    customers, events = reload_evaluated(spark, folder)
+    built = {
+        "customer_country_summary": reports.customer_country_summary(customers),
+        "event_type_summary": reports.event_type_summary(events),
+        "customer_activity_summary": reports.customer_activity_summary(customers, events),
+        "rejection_reason_summary": reports.rejection_reason_summary(customers, events),
+        "pipeline_reconciliation": reports.reconciliation(run.customer_input, run.event_input, customers, events),
+    }
+    counts = []
+    for name, keys in QUALITY_REPORTS.items():
+        table = materialize(built[name], f"{folder}/reports/{name}")
+        export_csv(table, f"{folder}/csv/{name}", keys)
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
+    summary = reports.reconciliation(run.customer_input, run.event_input, customers, events)
+    summary.write.mode("overwrite").json(f"{folder}/summary")
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return materialize(result, f"{folder}/report_counts")
+
+
+def feed_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four accepted/rejected sets as JSON Lines and count the lines written."""
+    run = FeedRun(spark, data_dir).persist()
+    folder = run_folder(spark, "feed_jsonl_export")
+    outputs = jsonl_sets(run)
+    for name, df in outputs.items():
+        df.write.mode("overwrite").text(f"{folder}/{name}")
+    run.release()
+    counted = None
+    for name in outputs:
+        dataset, outcome = name.split("_")
+        c = spark.read.text(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("record_count")).select(
+            F.lit(dataset).alias("dataset"), F.lit(outcome).alias("outcome"), "record_count"
+        )
+        counted = c if counted is None else counted.unionByName(c)
+    return counted
+
+
+def jsonl_sets(run: FeedRun) -> dict[str, DataFrame]:
+    """The four outputs as one JSON text column ``value``, keys sorted, nulls kept."""
+    fields = sorted(cust.CUSTOMER_FIELDS)
+    record = F.struct(*[F.col(f) for f in fields])
+    c = run.customers
+    customers_accepted = c.where(F.size("codes") == 0).select(
+        F.to_json(record, {"ignoreNullFields": "false"}).alias("value")
+    )
+    customers_rejected = c.where(F.size("codes") > 0).select(
+        F.to_json(
+            F.struct(F.col("codes").alias("error_codes"), "line_number", record.alias("record")),
+            {"ignoreNullFields": "false"},
+        ).alias("value")
+    )
+    e = run.events.select("*", normalized_object_json().alias("_record"))
+    events_accepted = e.where(F.size("codes") == 0).select(F.col("_record").alias("value"))
+    events_rejected = e.where(F.size("codes") > 0).select(
+        F.concat(
+            F.lit('{"error_codes":'),
+            F.to_json(F.col("codes")),
+            F.lit(',"line_number":'),
+            F.col("line_number").cast("string"),
+            F.lit(',"record":'),
+            F.coalesce(F.col("_record"), F.lit("null")),
+            F.lit("}"),
+        ).alias("value")
+    )
+    return {
+        "customers_accepted": customers_accepted,
+        "customers_rejected": customers_rejected,
+        "events_accepted": events_accepted,
+        "events_rejected": events_rejected,
+    }
+
+
+def _quoted(text):
+    """JSON string literal of a text column (``["x"]`` without its brackets)."""
+    arr = F.to_json(F.array(text))
+    return arr.substr(F.lit(2), F.length(arr) - 2)
+
+
+def normalized_object_json():
+    """The normalised event object as JSON text with sorted keys; null for non-objects."""
+    entries = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    lowered = F.array(*[F.lit(k) for k in ev.LOWERED_FIELDS])
+
+    def member(k):
+        v = F.element_at(entries, k)
+        s = strip_text(F.try_variant_get(v, "$", "string"))
+        s = F.when(F.array_contains(lowered, k), F.lower(s)).otherwise(s)
+        text = F.when(F.schema_of_variant(v) == "STRING", _quoted(s)).otherwise(F.to_json(v))
+        return F.concat(_quoted(k), F.lit(":"), text)
+
+    members = F.transform(F.array_sort(F.map_keys(entries)), member)
+    return F.when(F.col("parse_status") == "object", F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
