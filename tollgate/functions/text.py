@@ -23,18 +23,26 @@ WHITE_SPACE_CLASS = (
 CONTROL_CLASS = r"[\x{0}-\x{20}]"
 
 
-def _strip_class(col: Column, char_class: str) -> Column:
-    return F.regexp_replace(col, rf"\A{char_class}+|{char_class}+\z", "")
+# The same white space, as characters, for a cheap test of the first and last character.
+WHITE_SPACE_CHARS = [chr(c) for c in [*range(0x9, 0xE), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+                                       *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
+CONTROL_CHARS = [chr(c) for c in range(0, 0x21)]
+
+
+def _strip_class(col: Column, char_class: str, chars: list[str]) -> Column:
+    """Strip only when the first or last character needs it; most values are clean."""
+    edge = F.substring(col, 1, 1).isin(chars) | F.substring(col, -1, 1).isin(chars)
+    return F.when(edge, F.regexp_replace(col, rf"\A{char_class}+|{char_class}+\z", "")).otherwise(col)
 
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return _strip_class(F.col(col) if isinstance(col, str) else col, WHITE_SPACE_CLASS)
+    return _strip_class(F.col(col) if isinstance(col, str) else col, WHITE_SPACE_CLASS, WHITE_SPACE_CHARS)
 
 
 def trim_control(col: Column | str) -> Column:
     """Remove leading and trailing characters with code point 0 to 32."""
-    return _strip_class(F.col(col) if isinstance(col, str) else col, CONTROL_CLASS)
+    return _strip_class(F.col(col) if isinstance(col, str) else col, CONTROL_CLASS, CONTROL_CHARS)
 
 
 def lower_text(col: Column | str) -> Column:

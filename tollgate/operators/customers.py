@@ -114,13 +114,14 @@ def customer_rule_codes(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("codes", F.array_compact(F.array(*rules)))
 
 
-def validate_customers(records: DataFrame) -> DataFrame:
+def validate_customers(records: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Normalise, flag duplicates and apply all nine rules.
 
     Returns the normalised record with ``codes`` (array) and ``error_codes``
-    (comma-joined, empty when accepted).
+    (comma-joined, empty when accepted). ``staged`` is an already written
+    ``normalize_customers`` output of the same records.
     """
-    norm = normalize_customers(customer_records(records))
+    norm = staged if staged is not None else normalize_customers(customer_records(records))
     coded = customer_rule_codes(flag_customer_duplicates(norm))
     return coded.withColumn("error_codes", F.array_join("codes", ","))
 

@@ -185,14 +185,20 @@ def event_rule_codes(df: DataFrame) -> DataFrame:
     return df.withColumn("codes", codes).withColumn("error_codes", F.array_join("codes", ","))
 
 
-def validate_events(lines: DataFrame, accepted_ids: DataFrame) -> DataFrame:
+def stage_events(lines: DataFrame) -> DataFrame:
+    """Parse and normalise every line: the per-line work, done once."""
+    return extract_event_fields(parse_event_lines(lines))
+
+
+def validate_events(lines: DataFrame, accepted_ids: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Parse, normalise, flag duplicates, match customers and apply every rule.
 
     One row per input line with the normalised fields, ``codes``,
     ``error_codes`` and ``amount`` (purchase amount as decimal(12,2) for
-    accepted purchases).
+    accepted purchases). ``staged`` is the output of ``stage_events`` when the
+    caller has already written it, so the lines are not parsed again.
     """
-    fields = extract_event_fields(parse_event_lines(lines))
+    fields = staged if staged is not None else stage_events(lines)
     flagged = customer_reference(flag_event_duplicates(fields))
     coded = event_rule_codes(match_customers(flagged, accepted_ids))
     accepted_purchase = (F.size("codes") == 0) & (F.col("event_type") == "purchase")

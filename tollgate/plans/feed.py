@@ -40,9 +40,29 @@ class FeedRun:
         lines = read_table(self.spark, self.data_dir, "feed_event_lines", row_id=True)
         return lines.select("source_file", "line_number", "line", "_row_id")
 
+    @cached_property
+    def folder(self) -> str:
+        """Run folder for staged intermediate tables."""
+        return run_folder(self.spark, "feed_run")
+
+    @cached_property
+    def customers_staged(self) -> DataFrame:
+        """Normalised customer records, written once per run."""
+        return materialize(cust.normalize_customers(self.customer_input), f"{self.folder}/customers_staged")
+
+    @cached_property
+    def events_staged(self) -> DataFrame:
+        """Parsed and normalised event lines, written once per run.
+
+        Duplicate detection and the orphan check each read the lines; staging
+        them means the JSON is parsed once, and later stages restart from the
+        written table rather than from the raw lines after an executor loss.
+        """
+        return materialize(ev.stage_events(self.event_input), f"{self.folder}/events_staged")
+
     @cached_property
     def customers(self) -> DataFrame:
-        return cust.validate_customers(self.customer_input)
+        return cust.validate_customers(self.customer_input, staged=self.customers_staged)
 
     @cached_property
     def accepted_ids(self) -> DataFrame:
@@ -50,7 +70,7 @@ class FeedRun:
 
     @cached_property
     def events(self) -> DataFrame:
-        return ev.validate_events(self.event_input, self.accepted_ids)
+        return ev.validate_events(self.event_input, self.accepted_ids, staged=self.events_staged)
 
     def persist(self) -> "FeedRun":
         """Keep both validated frames for a job with several outputs."""
