@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollgate.functions.sqltext import ident
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -31,9 +33,21 @@ def strict_json(line: Column | str) -> Column:
     return F.when(F.coalesce(ok, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def kind_sql(x: str) -> str:
+    """SQL text of the JSON kind of variant expression ``x``."""
+    s = f"schema_of_variant({x})"
+    return (
+        f"(CASE WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN {s} IS NOT NULL THEN 'number' END)"
+    )
+
+
 def json_kind(v: Column | str) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null stays null."""
-    schema = F.schema_of_variant(_c(v))
+    if isinstance(v, str):
+        return F.expr(kind_sql(ident(v)))
+    schema = F.schema_of_variant(v)
     return (
         F.when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))

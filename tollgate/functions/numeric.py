@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollgate.functions.sqltext import ident, string_literal
+
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -18,9 +20,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def number_sql(x: str) -> str:
+    """SQL text: whether SQL expression ``x`` is a plain decimal number."""
+    return f"coalesce({x} RLIKE {string_literal(PLAIN_NUMBER)}, false)"
+
+
 def is_plain_number(col: Column | str) -> Column:
     """True when the text is a plain decimal number; null text gives false."""
-    return F.coalesce(_c(col).rlike(PLAIN_NUMBER), F.lit(False))
+    if isinstance(col, str):
+        return F.expr(number_sql(ident(col)))
+    return F.coalesce(col.rlike(PLAIN_NUMBER), F.lit(False))
+
+
+def decimal_sql(x: str, precision: int = 18, scale: int = 2) -> str:
+    return f"(CASE WHEN {number_sql(x)} THEN try_cast({x} AS DECIMAL({precision},{scale})) END)"
 
 
 def plain_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -28,11 +41,16 @@ def plain_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Col
 
     Null when the text is not a plain number or does not fit.
     """
-    c = _c(col)
+    if isinstance(col, str):
+        return F.expr(decimal_sql(ident(col), precision, scale))
+    c = col
     return F.when(is_plain_number(c), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def plain_double(col: Column | str) -> Column:
     """The text as a double when it is a plain number, else null."""
-    c = _c(col)
+    if isinstance(col, str):
+        x = ident(col)
+        return F.expr(f"(CASE WHEN {number_sql(x)} THEN try_cast({x} AS DOUBLE) END)")
+    c = col
     return F.when(is_plain_number(c), c.try_cast("double"))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollgate.functions.sqltext import ident, string_literal
+
 _DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})"
 _TIME = r"(?:[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?|[0-9]{4}(?:[0-9]{2})?)"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::[0-9]{2})?)"
@@ -34,9 +36,36 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def iso_sql(x: str) -> str:
+    """SQL text of the UTC instant of SQL expression ``x`` (null unless ISO 8601)."""
+    groups = f"split(regexp_replace({x}, {string_literal(_PARTS)}, '$1|$2|$3|$4|$5|$6|$7|$8|$9|$10|$11'), '\\\\|')"
+
+    def part(i: int) -> str:
+        return f"get({groups}, {i - 1})"
+
+    def num(i: int) -> str:
+        return f"(CASE WHEN {part(i)} = '' THEN 0 ELSE try_cast({part(i)} AS INT) END)"
+
+    fraction = f"rpad(substring({part(7)}, 1, 6), 6, '0')"
+    seconds = f"try_cast(concat(CASE WHEN {part(6)} = '' THEN '00' ELSE {part(6)} END, '.', {fraction}) AS DECIMAL(8,6))"
+    local = f"try_make_timestamp({num(1)}, {num(2)}, {num(3)}, {num(4)}, {num(5)}, {seconds}, 'UTC')"
+    sign = f"(CASE WHEN {part(9)} = '-' THEN -1 ELSE 1 END)"
+    offset = f"CAST({sign} * ({num(10)} * 3600 + {num(11)} * 60) AS BIGINT)"
+    instant = f"timestamp_micros(unix_micros({local}) - {offset} * 1000000)"
+    valid = (
+        f"coalesce({x} RLIKE {string_literal(ISO_FORM)} AND {num(6)} < 60 AND {num(10)} < 24 AND {num(11)} < 60, false)"
+    )
+    return f"(CASE WHEN {valid} THEN {instant} END)"
+
+
 def iso_timestamp_utc(col: Column | str) -> Column:
-    """The UTC instant of an ISO 8601 text, or null when the text is not one."""
-    c = _c(col)
+    """The UTC instant of an ISO 8601 text, or null when the text is not one.
+
+    Given a column name, the expression is built from SQL text in one call.
+    """
+    if isinstance(col, str):
+        return F.expr(iso_sql(ident(col)))
+    c = col
     # One regex pass: the eleven groups joined by '|' and split into an array.
     groups = F.split(F.regexp_replace(c, _PARTS, "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10|$11"), r"\|")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tollgate.functions.sqltext import ident, in_list, string_literal
+
 # Code points treated as white space when stripping: \t \n \v \f \r, the
 # separators U+001C..U+001F, space, NEL, NBSP, OGHAM SPACE MARK, U+2000..U+200A,
 # LINE and PARAGRAPH SEPARATOR, NNBSP, MMSP and IDEOGRAPHIC SPACE.
@@ -35,14 +37,32 @@ def _strip_class(col: Column, char_class: str, chars: list[str]) -> Column:
     return F.when(edge, F.regexp_replace(col, rf"\A{char_class}+|{char_class}+\z", "")).otherwise(col)
 
 
+def strip_sql(x: str, char_class: str = WHITE_SPACE_CLASS, chars: list[str] | None = None) -> str:
+    """SQL text of the strip of SQL expression ``x``."""
+    chars = WHITE_SPACE_CHARS if chars is None else chars
+    members = in_list(chars)
+    pattern = string_literal(rf"\A{char_class}+|{char_class}+\z")
+    return (
+        f"CASE WHEN substring({x}, 1, 1) IN {members} OR substring({x}, -1, 1) IN {members} "
+        f"THEN regexp_replace({x}, {pattern}, '') ELSE {x} END"
+    )
+
+
 def strip_text(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return _strip_class(F.col(col) if isinstance(col, str) else col, WHITE_SPACE_CLASS, WHITE_SPACE_CHARS)
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    Given a column name, the expression is built from SQL text in one call.
+    """
+    if isinstance(col, str):
+        return F.expr(strip_sql(ident(col)))
+    return _strip_class(col, WHITE_SPACE_CLASS, WHITE_SPACE_CHARS)
 
 
 def trim_control(col: Column | str) -> Column:
     """Remove leading and trailing characters with code point 0 to 32."""
-    return _strip_class(F.col(col) if isinstance(col, str) else col, CONTROL_CLASS, CONTROL_CHARS)
+    if isinstance(col, str):
+        return F.expr(strip_sql(ident(col), CONTROL_CLASS, CONTROL_CHARS))
+    return _strip_class(col, CONTROL_CLASS, CONTROL_CHARS)
 
 
 def lower_text(col: Column | str) -> Column:
@@ -50,6 +70,11 @@ def lower_text(col: Column | str) -> Column:
     return F.lower(F.col(col) if isinstance(col, str) else col)
 
 
+def strip_lower(name: str) -> Column:
+    """Strip then lower-case a named column, in one expression."""
+    return F.expr(f"lower({strip_sql(ident(name))})")
+
+
 def is_blank(col: Column | str) -> Column:
     """True when null or empty after stripping (the feed's notion of missing)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions import iso_timestamp_utc, plain_decimal, strip_text
+from tollgate.functions import iso_timestamp_utc, plain_decimal
+from tollgate.functions.numeric import decimal_sql
+from tollgate.functions.sqltext import ident
+from tollgate.functions.text import strip_sql
 
 
 def curated_customers(customers: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
@@ -25,10 +28,10 @@ def curated_customers(customers: DataFrame, run_id: str, run_ts: dt.datetime) ->
         "first_name",
         "last_name",
         F.upper("country_code").alias("country_code"),
-        iso_timestamp_utc(F.col("signup_timestamp")).alias("signup_timestamp_utc"),
+        iso_timestamp_utc("signup_timestamp").alias("signup_timestamp_utc"),
         F.col("status").alias("customer_status"),
         (F.col("marketing_consent") == "true").alias("marketing_consent"),
-        plain_decimal(F.col("lifetime_value"), 12, 2).alias("lifetime_value"),
+        plain_decimal("lifetime_value", 12, 2).alias("lifetime_value"),
         "source_file",
         F.col("line_number").alias("source_line_number"),
         F.lit(run_id).alias("ingestion_run_id"),
@@ -43,7 +46,7 @@ def curated_events(events: DataFrame, run_id: str, run_ts: dt.datetime) -> DataF
         "event_id",
         "customer_id",
         "event_type",
-        iso_timestamp_utc(F.col("event_timestamp")).alias("event_timestamp_utc"),
+        iso_timestamp_utc("event_timestamp").alias("event_timestamp_utc"),
         F.col("_amount_text").try_cast("decimal(12,2)").alias("amount"),
         F.col("source").alias("event_source"),
         "source_file",
@@ -79,7 +82,7 @@ def control_totals(
 
     c = side(
         "customers", customer_input, customers, curated_c, "customer_id",
-        plain_decimal(strip_text(F.col("lifetime_value")), 38, 10), F.col("lifetime_value"),
+        F.expr(decimal_sql(strip_sql(ident("lifetime_value")), 38, 10)), F.col("lifetime_value"),
     )
     e = side(
         "events", event_input, events, curated_e, "event_id",

@@ -21,7 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions import is_iso_timestamp, is_plain_number, lower_text, plain_double, strip_text
+from tollgate.functions.numeric import number_sql
+from tollgate.functions.sqltext import ident, in_list, string_literal
+from tollgate.functions.temporal import iso_sql
+from tollgate.functions.text import strip_lower, strip_text
 from tollgate.operators.ordering import flag_first
 
 CUSTOMER_FIELDS = [
@@ -67,9 +70,7 @@ def normalize_customers(df: DataFrame) -> DataFrame:
     out = []
     for c in df.columns:
         if c in CUSTOMER_FIELDS:
-            v = strip_text(F.col(c))
-            if c in LOWERED_FIELDS:
-                v = lower_text(v)
+            v = strip_lower(c) if c in LOWERED_FIELDS else strip_text(c)
             out.append(v.alias(c))
         else:
             out.append(F.col(c))
@@ -95,23 +96,25 @@ def flag_customer_duplicates(norm: DataFrame) -> DataFrame:
     ).drop("_first")
 
 
-def customer_rule_codes(flagged: DataFrame) -> DataFrame:
-    """Add ``codes`` (array, rule order) to normalised, duplicate-flagged records."""
-    lv = F.col("lifetime_value")
+def customer_rules_sql() -> str:
+    """SQL text of the ordered array of failing codes of a normalised record."""
+    lv = ident("lifetime_value")
     rules = [
-        F.col("flag"),
-        F.when(~F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False)), F.lit("INVALID_EMAIL")),
-        F.when(~F.coalesce(F.col("country_code").isin(ALLOWED_COUNTRIES), F.lit(False)), F.lit("INVALID_COUNTRY_CODE")),
-        F.when(~F.coalesce(F.col("status").isin(ALLOWED_STATUSES), F.lit(False)), F.lit("INVALID_STATUS")),
-        F.when(
-            ~F.coalesce(F.col("marketing_consent").isin(ALLOWED_CONSENT), F.lit(False)),
-            F.lit("INVALID_MARKETING_CONSENT"),
-        ),
-        F.when(~is_iso_timestamp(F.col("signup_timestamp")), F.lit("INVALID_SIGNUP_TIMESTAMP")),
-        F.when(~is_plain_number(lv), F.lit("INVALID_LIFETIME_VALUE")),
-        F.when(F.coalesce(plain_double(lv) < 0, F.lit(False)), F.lit("NEGATIVE_LIFETIME_VALUE")),
+        "flag",
+        f"CASE WHEN NOT coalesce(email RLIKE {string_literal(EMAIL_PATTERN)}, false) THEN 'INVALID_EMAIL' END",
+        f"CASE WHEN NOT coalesce(country_code IN {in_list(ALLOWED_COUNTRIES)}, false) THEN 'INVALID_COUNTRY_CODE' END",
+        f"CASE WHEN NOT coalesce(status IN {in_list(ALLOWED_STATUSES)}, false) THEN 'INVALID_STATUS' END",
+        f"CASE WHEN NOT coalesce(marketing_consent IN {in_list(ALLOWED_CONSENT)}, false) THEN 'INVALID_MARKETING_CONSENT' END",
+        f"CASE WHEN {iso_sql(ident('signup_timestamp'))} IS NULL THEN 'INVALID_SIGNUP_TIMESTAMP' END",
+        f"CASE WHEN NOT {number_sql(lv)} THEN 'INVALID_LIFETIME_VALUE' END",
+        f"CASE WHEN {number_sql(lv)} AND coalesce(try_cast({lv} AS DOUBLE) < 0, false) THEN 'NEGATIVE_LIFETIME_VALUE' END",
     ]
-    return flagged.withColumn("codes", F.array_compact(F.array(*rules)))
+    return "array_compact(array(" + ", ".join(rules) + "))"
+
+
+def customer_rule_codes(flagged: DataFrame) -> DataFrame:
+    """Add ``codes`` (array, rule order) to normalised, duplicate-flagged records."""
+    return flagged.withColumn("codes", F.expr(customer_rules_sql()))
 
 
 def validate_customers(records: DataFrame, staged: DataFrame | None = None) -> DataFrame:

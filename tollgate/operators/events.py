@@ -17,18 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions import (
-    is_falsy_json,
-    is_iso_timestamp,
-    json_field,
-    json_kind,
-    json_string,
-    json_text,
-    lower_text,
-    object_keys,
-    strict_json,
-    strip_text,
-)
+from tollgate.functions import json_field, json_kind, object_keys, strict_json
+from tollgate.functions.sqltext import ident, in_list
+from tollgate.functions.temporal import iso_sql
+from tollgate.functions.text import strip_sql
 from tollgate.operators.ordering import computed_once, flag_first
 
 EVENT_FIELDS = ["event_id", "customer_id", "event_type", "event_timestamp", "source", "amount"]
@@ -49,7 +41,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     so the parse runs once per line rather than once per derived column.
     """
     parsed = computed_once(lines, strict_json(F.col("line")).alias("_v"))
-    parsed = computed_once(parsed, json_kind(F.col("_v")).alias("_kind"), object_keys(F.col("_v")).alias("_keys"))
+    parsed = computed_once(parsed, json_kind("_v").alias("_kind"), object_keys(F.col("_v")).alias("_keys"))
     status = (
         F.when(F.col("_v").isNull(), F.lit("MALFORMED_JSON"))
         .when(F.col("_kind") != "object", F.lit("EVENT_NOT_AN_OBJECT"))
@@ -72,34 +64,43 @@ def extract_event_fields(parsed: DataFrame) -> DataFrame:
     df = computed_once(parsed, *[F.when(is_obj, json_field(F.col("_v"), f)).alias(f"{f}_v") for f in EVENT_FIELDS])
     df = computed_once(
         df,
-        *[json_kind(F.col(f"{f}_v")).alias(f"{f}_k") for f in EVENT_FIELDS],
+        *[json_kind(f"{f}_v").alias(f"{f}_k") for f in EVENT_FIELDS],
         *[F.try_variant_get(F.col(f"{f}_v"), "$", "string").alias(f"{f}_s") for f in EVENT_FIELDS],
     )
-    texts = []
-    for f in TEXT_FIELDS:
-        s = strip_text(F.col(f"{f}_s"))
-        if f in LOWERED_FIELDS:
-            s = lower_text(s)
-        raw = F.get_json_object(F.col("line"), f"$.{f}")
-        kind = F.col(f"{f}_k")
-        text = (
-            F.when(kind == "string", s)
-            .when(kind == "null", F.lit(None).cast("string"))
-            .when(kind == "number", F.coalesce(raw, F.to_json(F.col(f"{f}_v"))))
-            .when(kind.isNotNull(), F.to_json(F.col(f"{f}_v")))
-        )
-        texts.append(text.alias(f))
-    raw_amount = F.get_json_object(F.col("line"), "$.amount")
-    amount_kind = F.col("amount_k")
-    amount_json = (
-        F.when(amount_kind == "null", F.lit("null"))
-        .when(amount_kind == "string", F.to_json(F.col("amount_v")))
-        .when(amount_kind.isNotNull(), F.coalesce(raw_amount, F.to_json(F.col("amount_v"))))
+    texts = [F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS]
+    amount_json = F.expr(
+        "CASE WHEN amount_k = 'null' THEN 'null' WHEN amount_k = 'string' THEN to_json(amount_v) "
+        "WHEN amount_k IS NOT NULL THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
+    )
+    amount_text = F.expr(
+        "CASE WHEN amount_k = 'number' THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
     )
-    amount_text = F.when(amount_kind == "number", F.coalesce(raw_amount, F.to_json(F.col("amount_v"))))
     return computed_once(df, *texts, amount_json.alias("amount_json"), amount_text.alias("_amount_text"))
 
 
+def field_text_sql(f: str) -> str:
+    """SQL text of the normalised text of field ``f``: stripped string (lower-cased
+    for type and source), JSON text for other values, null when absent or null."""
+    s = strip_sql(ident(f"{f}_s"))
+    if f in LOWERED_FIELDS:
+        s = f"lower({s})"
+    return (
+        f"CASE WHEN {f}_k = 'string' THEN {s} WHEN {f}_k = 'null' THEN CAST(NULL AS STRING) "
+        f"WHEN {f}_k = 'number' THEN coalesce(get_json_object(line, '$.{f}'), to_json({f}_v)) "
+        f"WHEN {f}_k IS NOT NULL THEN to_json({f}_v) END"
+    )
+
+
+def falsy_sql(f: str) -> str:
+    """SQL text: field ``f`` is absent, null, empty text, zero, false or an empty container."""
+    return (
+        f"({f}_v IS NULL OR {f}_k = 'null' OR ({f}_k = 'string' AND {f} = '') "
+        f"OR ({f}_k = 'number' AND coalesce(try_variant_get({f}_v, '$', 'double') = 0, false)) "
+        f"OR ({f}_k = 'boolean' AND coalesce(NOT try_variant_get({f}_v, '$', 'boolean'), false)) "
+        f"OR ({f}_k IN ('array', 'object') AND coalesce(to_json({f}_v) IN ('[]', '{{}}'), false)))"
+    )
+
+
 def _event_id_key() -> Column:
     """Comparison key of an event id: strings as text, numbers by value."""
     k = F.col("event_id_k")
@@ -118,10 +119,8 @@ def _event_id_key() -> Column:
 def flag_event_duplicates(fields: DataFrame) -> DataFrame:
     """Add ``flag``: MISSING_EVENT_ID, DUPLICATE_EVENT_ID or null, on object lines."""
     is_obj = F.col("parse_status") == "object"
-    missing = is_falsy_json(F.col("event_id_v"), F.col("event_id_k"), F.col("event_id")) | F.col("event_id_k").isin(
-        "array", "object"
-    )
-    df = fields.withColumn("_event_id_missing", is_obj & missing)
+    missing = F.expr(f"parse_status = 'object' AND ({falsy_sql('event_id')} OR event_id_k IN ('array', 'object'))")
+    df = fields.withColumn("_event_id_missing", missing)
     df = flag_first(df, F.when(is_obj, _event_id_key()), ORDER, out="_first")
     return df.withColumn(
         "flag",
@@ -133,9 +132,7 @@ def flag_event_duplicates(fields: DataFrame) -> DataFrame:
 
 def customer_reference(fields: DataFrame) -> DataFrame:
     """Add ``has_customer_ref``: the object's customer id is present and not falsy."""
-    is_obj = F.col("parse_status") == "object"
-    falsy = is_falsy_json(F.col("customer_id_v"), F.col("customer_id_k"), F.col("customer_id"))
-    return fields.withColumn("has_customer_ref", is_obj & ~falsy)
+    return fields.withColumn("has_customer_ref", F.expr(f"parse_status = 'object' AND NOT {falsy_sql('customer_id')}"))
 
 
 def match_customers(fields: DataFrame, accepted_ids: DataFrame) -> DataFrame:
@@ -151,38 +148,32 @@ def match_customers(fields: DataFrame, accepted_ids: DataFrame) -> DataFrame:
     return joined.withColumn("customer_known", F.coalesce(F.col("_known"), F.lit(False))).drop("_known_id", "_known")
 
 
+def event_rules_sql() -> str:
+    """SQL text of the ordered array of failing codes of an event line."""
+    rules = [
+        "flag",
+        "CASE WHEN NOT has_customer_ref THEN 'MISSING_EVENT_CUSTOMER_ID' END",
+        "CASE WHEN has_customer_ref AND NOT customer_known THEN 'ORPHAN_CUSTOMER_ID' END",
+        f"CASE WHEN NOT coalesce(event_type_k = 'string' AND event_type IN {in_list(ALLOWED_EVENT_TYPES)}, false) "
+        "THEN 'INVALID_EVENT_TYPE' END",
+        f"CASE WHEN NOT coalesce(event_timestamp_k = 'string' AND {iso_sql(ident('event_timestamp'))} IS NOT NULL, false) "
+        "THEN 'INVALID_EVENT_TIMESTAMP' END",
+        f"CASE WHEN NOT coalesce(source_k = 'string' AND source IN {in_list(ALLOWED_SOURCES)}, false) "
+        "THEN 'INVALID_EVENT_SOURCE' END",
+        "CASE WHEN coalesce(event_type = 'purchase', false) AND NOT coalesce(amount_k = 'number', false) "
+        "THEN 'INVALID_PURCHASE_AMOUNT' END",
+        "CASE WHEN coalesce(event_type = 'purchase' AND amount_k = 'number' "
+        "AND try_variant_get(amount_v, '$', 'double') < 0, false) THEN 'NEGATIVE_PURCHASE_AMOUNT' END",
+    ]
+    return (
+        "CASE WHEN parse_status = 'object' THEN array_compact(array(" + ", ".join(rules) + ")) "
+        "ELSE array(parse_status) END"
+    )
+
+
 def event_rule_codes(df: DataFrame) -> DataFrame:
     """Add ``codes`` (array, rule order) and ``error_codes`` (comma-joined)."""
-    is_obj = F.col("parse_status") == "object"
-    is_purchase = F.col("event_type") == "purchase"
-    amount_double = F.try_variant_get(F.col("amount_v"), "$", "double")
-    object_rules = [
-        F.col("flag"),
-        F.when(~F.col("has_customer_ref"), F.lit("MISSING_EVENT_CUSTOMER_ID")),
-        F.when(F.col("has_customer_ref") & ~F.col("customer_known"), F.lit("ORPHAN_CUSTOMER_ID")),
-        F.when(
-            ~F.coalesce((F.col("event_type_k") == "string") & F.col("event_type").isin(ALLOWED_EVENT_TYPES), F.lit(False)),
-            F.lit("INVALID_EVENT_TYPE"),
-        ),
-        F.when(
-            ~F.coalesce((F.col("event_timestamp_k") == "string") & is_iso_timestamp(F.col("event_timestamp")), F.lit(False)),
-            F.lit("INVALID_EVENT_TIMESTAMP"),
-        ),
-        F.when(
-            ~F.coalesce((F.col("source_k") == "string") & F.col("source").isin(ALLOWED_SOURCES), F.lit(False)),
-            F.lit("INVALID_EVENT_SOURCE"),
-        ),
-        F.when(
-            F.coalesce(is_purchase, F.lit(False)) & ~F.coalesce(F.col("amount_k") == "number", F.lit(False)),
-            F.lit("INVALID_PURCHASE_AMOUNT"),
-        ),
-        F.when(
-            F.coalesce(is_purchase & (F.col("amount_k") == "number") & (amount_double < 0), F.lit(False)),
-            F.lit("NEGATIVE_PURCHASE_AMOUNT"),
-        ),
-    ]
-    codes = F.when(is_obj, F.array_compact(F.array(*object_rules))).otherwise(F.array(F.col("parse_status")))
-    return df.withColumn("codes", codes).withColumn("error_codes", F.array_join("codes", ","))
+    return df.withColumn("codes", F.expr(event_rules_sql())).withColumn("error_codes", F.array_join("codes", ","))
 
 
 def stage_events(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def event_values(events: DataFrame) -> DataFrame:
         F.lit("events").alias("dataset"), "source_file", F.col("_row_id").alias("_rid"), "line",
         entries.alias("column_name", "value"),
     )
-    kind = json_kind(F.col("value"))
+    kind = json_kind("value")
     string = strip_text(F.try_variant_get(F.col("value"), "$", "string"))
     string = F.when(F.col("column_name").isin(ALWAYS_EVENT_FIELDS), lower_text(string)).otherwise(string)
     raw = F.expr("get_json_object(line, concat('$.', column_name))")
@@ -132,7 +132,7 @@ def profile_extended(customers: DataFrame, events: DataFrame) -> DataFrame:
     values = customer_values(customers).unionByName(event_values(events))
     base = column_profile(customers, events)
     present = _present(values)
-    ts = F.when(F.col("column_name").isin(*TIMESTAMP_FIELDS) & (F.col("kind") == "string"), iso_timestamp_utc(F.col("text")))
+    ts = F.when(F.col("column_name").isin(*TIMESTAMP_FIELDS) & (F.col("kind") == "string"), iso_timestamp_utc("text"))
     stats = present.groupBy("dataset", "column_name").agg(
         F.array_join(F.array_sort(F.collect_set("kind")), ",").alias("observed_types"),
         F.min(ts).alias("min_timestamp"),

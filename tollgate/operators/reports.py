@@ -146,7 +146,7 @@ def rejection_reason_summary(customers: DataFrame, events: DataFrame) -> DataFra
 
 def customer_country_summary(customers: DataFrame) -> DataFrame:
     """Per country of accepted customers: count, average and total lifetime value."""
-    value = plain_decimal(F.col("lifetime_value"), 28, 8)
+    value = plain_decimal("lifetime_value", 28, 8)
     return (
         _accepted(customers)
         .groupBy("country_code")

@@ -7,7 +7,6 @@ these functions run it over the landed tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tollgate.operators import cdc, live, stream_events as se
 from tollgate.session import run_folder

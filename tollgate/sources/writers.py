@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a frame reading it back."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
