@@ -119,9 +119,8 @@ def _event_id_key() -> Column:
 def flag_event_duplicates(fields: DataFrame) -> DataFrame:
     """Add ``flag``: MISSING_EVENT_ID, DUPLICATE_EVENT_ID or null, on object lines."""
     is_obj = F.col("parse_status") == "object"
-    missing = F.expr(f"parse_status = 'object' AND ({falsy_sql('event_id')} OR event_id_k IN ('array', 'object'))")
-    df = fields.withColumn("_event_id_missing", missing)
-    df = flag_first(df, F.when(is_obj, _event_id_key()), ORDER, out="_first")
+    df = fields if "_event_id_key" in fields.columns else line_facts(fields)
+    df = flag_first(df, F.col("_event_id_key"), ORDER, out="_first")
     return df.withColumn(
         "flag",
         F.when(~is_obj, F.lit(None))
@@ -131,7 +130,9 @@ def flag_event_duplicates(fields: DataFrame) -> DataFrame:
 
 
 def customer_reference(fields: DataFrame) -> DataFrame:
-    """Add ``has_customer_ref``: the object's customer id is present and not falsy."""
+    """Ensure ``has_customer_ref``: the object's customer id is present and not falsy."""
+    if "has_customer_ref" in fields.columns:
+        return fields
     return fields.withColumn("has_customer_ref", F.expr(f"parse_status = 'object' AND NOT {falsy_sql('customer_id')}"))
 
 
@@ -163,7 +164,7 @@ def event_rules_sql() -> str:
         "CASE WHEN coalesce(event_type = 'purchase', false) AND NOT coalesce(amount_k = 'number', false) "
         "THEN 'INVALID_PURCHASE_AMOUNT' END",
         "CASE WHEN coalesce(event_type = 'purchase' AND amount_k = 'number' "
-        "AND try_variant_get(amount_v, '$', 'double') < 0, false) THEN 'NEGATIVE_PURCHASE_AMOUNT' END",
+        "AND _amount_double < 0, false) THEN 'NEGATIVE_PURCHASE_AMOUNT' END",
     ]
     return (
         "CASE WHEN parse_status = 'object' THEN array_compact(array(" + ", ".join(rules) + ")) "
@@ -176,9 +177,34 @@ def event_rule_codes(df: DataFrame) -> DataFrame:
     return df.withColumn("codes", F.expr(event_rules_sql())).withColumn("error_codes", F.array_join("codes", ","))
 
 
+VARIANT_COLUMNS = ["_v", *[f"{f}_v" for f in EVENT_FIELDS]]
+
+
+def line_facts(fields: DataFrame) -> DataFrame:
+    """Per-line facts the later checks need, so they do not need the variants:
+    the id comparison key, missing-id and customer-reference flags, and the
+    amount as a double."""
+    missing = F.expr(f"parse_status = 'object' AND ({falsy_sql('event_id')} OR event_id_k IN ('array', 'object'))")
+    df = fields.withColumn("_event_id_missing", missing)
+    df = df.withColumn("_event_id_key", F.when(F.col("parse_status") == "object", _event_id_key()))
+    df = df.withColumn("has_customer_ref", F.expr(f"parse_status = 'object' AND NOT {falsy_sql('customer_id')}"))
+    return df.withColumn("_amount_double", F.expr("try_variant_get(amount_v, '$', 'double')"))
+
+
 def stage_events(lines: DataFrame) -> DataFrame:
-    """Parse and normalise every line: the per-line work, done once."""
-    return extract_event_fields(parse_event_lines(lines))
+    """Parse and normalise every line: the per-line work, done once.
+
+    The result holds text, flags and the raw line, not variants, so it can be
+    written cheaply; ``with_parsed`` restores the parsed object from the line.
+    """
+    return line_facts(extract_event_fields(parse_event_lines(lines))).drop(*VARIANT_COLUMNS)
+
+
+def with_parsed(df: DataFrame) -> DataFrame:
+    """Ensure the parsed object ``_v`` is present (parsed again from ``line`` if needed)."""
+    if "_v" in df.columns:
+        return df
+    return computed_once(df, strict_json(F.col("line")).alias("_v"))
 
 
 def validate_events(lines: DataFrame, accepted_ids: DataFrame, staged: DataFrame | None = None) -> DataFrame:

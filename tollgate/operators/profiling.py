@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import iso_timestamp_utc, json_kind, lower_text, strip_text
 from tollgate.operators.customers import CUSTOMER_FIELDS
+from tollgate.operators.events import with_parsed
 
 ALWAYS_EVENT_FIELDS = ["event_type", "source"]
 TIMESTAMP_FIELDS = {"signup_timestamp", "event_timestamp"}
@@ -37,7 +38,7 @@ def event_values(events: DataFrame) -> DataFrame:
     Strings are stripped (event type and source also lower-cased); numbers
     keep their token text from the line; JSON null is a missing value.
     """
-    objects = events.where(F.col("parse_status") == "object")
+    objects = with_parsed(events.where(F.col("parse_status") == "object"))
     entries = F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
     long = objects.select(
         F.lit("events").alias("dataset"), "source_file", F.col("_row_id").alias("_rid"), "line",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import deliveries as dl
 from tollgate.session import run_folder
-from tollgate.sources.tables import read_table
+from tollgate.sources.tables import read_table, spread
 from tollgate.sources.writers import materialize
 
 VERSION_KEY = ["file_name", "modified_at"]
@@ -51,7 +51,7 @@ class DropZone:
     def read(cls, spark: SparkSession, data_dir: str) -> "DropZone":
         return cls(
             spark,
-            read_table(spark, data_dir, "delivery_objects"),
+            spread(read_table(spark, data_dir, "delivery_objects")),
             read_table(spark, data_dir, "delivery_ledger"),
             read_table(spark, data_dir, "contract_fields"),
         )

@@ -20,7 +20,7 @@ from tollgate.operators import events as ev
 from tollgate.functions import strip_text
 from tollgate.operators import curation, profiling, reports
 from tollgate.session import run_folder
-from tollgate.sources.tables import read_table
+from tollgate.sources.tables import read_table, spread
 from tollgate.sources.writers import export_csv, materialize
 
 
@@ -38,7 +38,7 @@ class FeedRun:
     @cached_property
     def event_input(self) -> DataFrame:
         lines = read_table(self.spark, self.data_dir, "feed_event_lines", row_id=True)
-        return lines.select("source_file", "line_number", "line", "_row_id")
+        return spread(lines.select("source_file", "line_number", "line", "_row_id"))
 
     @cached_property
     def folder(self) -> str:
@@ -167,9 +167,10 @@ def evaluated_customers(run: FeedRun, folder: str) -> DataFrame:
 
 def evaluated_events(run: FeedRun, folder: str) -> DataFrame:
     """The event evaluation written once, with the original object as JSON text."""
-    record = F.when(F.col("parse_status") == "object", F.to_json(F.col("_v")))
+    events = ev.with_outcome(run.events)
+    record = F.when((F.col("parse_status") == "object") & (F.col("outcome") == "rejected"), F.to_json(F.col("_v")))
     cols = [*ev.SPLIT_COLUMNS, "codes", "parse_status", "has_customer_ref", "customer_known", record.alias("record")]
-    return materialize(ev.with_outcome(run.events).select(*cols), f"{folder}/events_evaluated")
+    return materialize(ev.with_parsed(events).select(*cols), f"{folder}/events_evaluated")
 
 
 def customer_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,8 +372,9 @@ def evaluate_feeds(run: FeedRun, folder: str) -> DataFrame:
     run.persist()
     try:
         write_customer_sets(cust.with_outcome(run.customers), folder)
-        events = run.events.select("*", F.when(F.col("parse_status") == "object", F.to_json(F.col("_v"))).alias("record"))
-        write_event_sets(events, folder)
+        events = ev.with_parsed(run.events.where(F.size("codes") > 0))
+        events = events.select("*", F.when(F.col("parse_status") == "object", F.to_json(F.col("_v"))).alias("record"))
+        write_event_sets(run.events.where(F.size("codes") == 0).withColumn("record", F.lit(None).cast("string")).unionByName(events.drop("_v")), folder)
         profiling.column_profile(run.customers, run.events).write.mode("overwrite").parquet(f"{folder}/profile")
         counts = reports.rejected_codes(run.customers, run.events).groupBy("dataset", "error_code").count()
         counts.write.mode("overwrite").parquet(f"{folder}/rejection_counts")
@@ -469,7 +471,7 @@ def jsonl_sets(run: FeedRun) -> dict[str, DataFrame]:
             {"ignoreNullFields": "false"},
         ).alias("value")
     )
-    e = run.events.select("*", normalized_object_json().alias("_record"))
+    e = ev.with_parsed(run.events).select("*", normalized_object_json().alias("_record"))
     events_accepted = e.where(F.size("codes") == 0).select(F.col("_record").alias("value"))
     events_rejected = e.where(F.size("codes") > 0).select(
         F.concat(

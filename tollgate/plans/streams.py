@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.operators import cdc, live, stream_events as se
 from tollgate.session import run_folder
-from tollgate.sources.tables import read_table
+from tollgate.sources.tables import read_table, spread
 from tollgate.streaming import jobs
 from tollgate.streaming.replay import land_arrivals
 
 REPLICATED_TABLES = ["public.customers"]
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "stream_records"))
+
+
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.route_events(se.decode_envelopes(read_table(spark, data_dir, "stream_records")))
+    return se.route_events(se.decode_envelopes(_records(spark, data_dir)))
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = se.decode_envelopes(read_table(spark, data_dir, "stream_records"))
+    decoded = se.decode_envelopes(_records(spark, data_dir))
     return decoded.select("record_offset", "shard", "message_id", "decode_error", "payload_kind")
 
 
@@ -52,7 +56,7 @@ def stream_message_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "live_messages").dropDuplicates(["partition_id", "msg_offset"])
+    return spread(read_table(spark, data_dir, "live_messages")).dropDuplicates(["partition_id", "msg_offset"])
 
 
 def live_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,16 @@ def ensure_row_id(df: DataFrame) -> DataFrame:
     if ROW_ID in df.columns:
         return df
     return df.withColumn(ROW_ID, F.struct(F.lit("").alias("f"), F.monotonically_increasing_id().alias("i")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work when the scan is narrow.
+
+    A table stored as a few large row groups scans as a few partitions, and
+    the per-row parsing that follows would run on that many cores. Large
+    inputs already scan as many splits and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
