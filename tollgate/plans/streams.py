@@ -160,3 +160,35 @@ def cdc_streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = jobs.file_stream(spark, f"{folder}/source", changes.schema)
         jobs.upsert_stream(stream, REPLICATED_TABLES, f"{folder}/replica", f"{folder}/checkpoint")
     return jobs.live_replica(f"{folder}/replica", spark)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of these jobs.
+CDC_CAPTURE_LOG_SQL = """
+SELECT 'L' AS op, customer_id, email, updated_at, CAST(-1 AS BIGINT) AS seq, CAST(NULL AS TIMESTAMP) AS commit_ts
+FROM replica_snapshot
+UNION ALL
+SELECT DISTINCT op, customer_id, email, updated_at, seq, commit_ts
+FROM replica_changes WHERE table_name = 'public.customers'
+"""
+
+CDC_REPLICA_STATE_SQL = f"""
+WITH log AS ({CDC_CAPTURE_LOG_SQL}),
+latest AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) AS r FROM log)
+SELECT customer_id, email, updated_at, seq FROM latest WHERE r = 1 AND op <> 'D'
+"""
+
+REPLICA_KEY_HISTORY_SQL = f"""
+WITH log AS ({CDC_CAPTURE_LOG_SQL}),
+entries AS (
+  SELECT *, lead(commit_ts) OVER (PARTITION BY customer_id ORDER BY seq) AS valid_to FROM log
+)
+SELECT customer_id, seq, op, email,
+       CASE WHEN op = 'L' THEN updated_at ELSE commit_ts END AS valid_from,
+       valid_to, valid_to IS NULL AS is_current
+FROM entries WHERE op <> 'D'
+"""
+
+STREAM_MESSAGE_TRIM_SQL = """
+SELECT msg_offset, partition_id, regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS trimmed
+FROM live_messages
+"""
