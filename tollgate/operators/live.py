@@ -91,7 +91,7 @@ def late_messages(valid: DataFrame, lag_minutes: int = 10, partitions: int | Non
         "event_id",
         "event_time",
         "watermark",
-        (F.unix_seconds(F.col("watermark")) + lag_minutes * 60 - F.unix_seconds(F.col("event_time"))).alias(
-            "lateness_seconds"
-        ),
+        F.floor(
+            (F.unix_micros(F.col("watermark")) + lag_minutes * 60_000_000 - F.unix_micros(F.col("event_time"))) / 1_000_000
+        ).cast("bigint").alias("lateness_seconds"),
     )

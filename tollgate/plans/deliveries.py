@@ -58,7 +58,11 @@ class DropZone:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return dl.manifest(self.objects)
+        """Data versions still to decide; earlier decisions live in the ledger already."""
+        versions = dl.manifest(self.objects)
+        if self.decided is not None:
+            versions = versions.join(self.decided, VERSION_KEY, "left_anti")
+        return versions
 
     @cached_property
     def files(self) -> DataFrame:
