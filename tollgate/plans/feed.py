@@ -20,16 +20,34 @@ from tollgate.operators import events as ev
 from tollgate.functions import strip_text
 from tollgate.operators import curation, profiling, reports
 from tollgate.session import run_folder
+from tollgate.sources.files import read_customer_csv, read_event_lines
 from tollgate.sources.tables import read_table, spread
 from tollgate.sources.writers import export_csv, materialize
 
 
 class FeedRun:
-    """Both feeds of one evaluation, read and validated lazily."""
+    """Both feeds of one evaluation, read and validated lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Built from a data folder of stored tables, or from frames of customer
+    records and event lines (see ``from_files``).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None,
+                 customers: DataFrame | None = None, lines: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        if customers is not None:
+            self.__dict__["customer_input"] = cust.customer_records(customers)
+        if lines is not None:
+            self.__dict__["event_input"] = spread(lines.select("source_file", "line_number", "line"))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, customer_csv: str | list[str], event_jsonl: str | list[str]) -> "FeedRun":
+        """An evaluation over partner files: customer CSV and event JSON Lines."""
+        folder = run_folder(spark, "feed_files")
+        customers = read_customer_csv(spark, customer_csv, f"{folder}/customers")
+        lines = read_event_lines(spark, event_jsonl, f"{folder}/lines")
+        return cls(spark, customers=customers, lines=lines)
 
     @cached_property
     def customer_input(self) -> DataFrame:
@@ -390,6 +408,11 @@ def partner_feed_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_feeds(run, run_folder(spark, "partner_feed_evaluation"))
 
 
+def evaluate_files(spark: SparkSession, customer_csv: str | list[str], event_jsonl: str | list[str], out: str) -> DataFrame:
+    """Evaluate partner files end to end and write every output under ``out``."""
+    return evaluate_feeds(FeedRun.from_files(spark, customer_csv, event_jsonl), out)
+
+
 def reload_evaluated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected sets written by ``evaluate_feeds``, as validated-shaped frames."""
     ca = spark.read.parquet(f"{folder}/customers_accepted").withColumn("codes", F.array().cast("array<string>"))
