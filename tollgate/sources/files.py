@@ -86,3 +86,16 @@ def read_customer_csv(spark: SparkSession, paths: str | list[str], scratch: str)
         *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in CUSTOMER_FIELDS],
     )
     return materialize(out, scratch)
+
+
+REJECTION_SCHEMA = "line_number bigint, error_codes array<string>"
+
+
+def load_accepted_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """An accepted set written as JSON Lines, with types inferred from the values."""
+    return spark.read.json(path)
+
+
+def load_rejections_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """A rejected set written as JSON Lines: line number and ordered error codes only."""
+    return spark.read.schema(REJECTION_SCHEMA).json(path)
