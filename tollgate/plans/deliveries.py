@@ -385,7 +385,7 @@ def delivery_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(results_path)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for tests of these jobs.
+# Expected-result SQL (DuckDB, tables as views under their names), used by the tests of these jobs.
 DELIVERY_AUDIT_SUMMARY_SQL = """
 SELECT CAST(processed_at AS DATE) AS processed_date, status, reason,
        count(*) AS deliveries, count(DISTINCT file_name) AS distinct_files, count(DISTINCT run_id) AS runs

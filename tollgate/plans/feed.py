@@ -537,7 +537,7 @@ def normalized_object_json():
     return F.when(F.col("parse_status") == "object", F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for tests of these jobs.
+# Expected-result SQL (DuckDB, tables as views under their names), used by the tests of these jobs.
 CUSTOMER_FEED_SCAN_SQL = """
 SELECT source_file, line_number, customer_id, email, first_name, last_name, country_code, signup_timestamp,
        status, marketing_consent, lifetime_value, count(*) OVER (PARTITION BY source_file) AS record_count

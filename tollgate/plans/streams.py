@@ -162,7 +162,7 @@ def cdc_streaming_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.live_replica(f"{folder}/replica", spark)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for tests of these jobs.
+# Expected-result SQL (DuckDB, tables as views under their names), used by the tests of these jobs.
 CDC_CAPTURE_LOG_SQL = """
 SELECT 'L' AS op, customer_id, email, updated_at, CAST(-1 AS BIGINT) AS seq, CAST(NULL AS TIMESTAMP) AS commit_ts
 FROM replica_snapshot
