@@ -206,3 +206,20 @@ def test_key_history(spark, stream_dir):
     assert rows[("k2", 3)].is_current
     assert rows[("k3", -1)].valid_to == T0 + dt.timedelta(hours=3)
     assert ("k9", 4) not in rows
+
+
+def test_key_history_hot_key_across_ranges(spark):
+    from tollgate.operators import cdc
+
+    # made-up log: one key with many changes (spans several ranges) and a few quiet keys
+    rows = [("L", "hot", "h@example.com", T0, -1, None)]
+    rows += [("U", "hot", f"h{i}@example.com", T0, i, T0 + dt.timedelta(minutes=i)) for i in range(1, 200)]
+    rows += [("L", f"k{i}", "k@example.com", T0, -1, None) for i in range(5)]
+    rows += [("D", "k1", None, T0, 300, T0 + dt.timedelta(hours=9))]
+    log = spark.createDataFrame(rows, "op string, customer_id string, email string, updated_at timestamp_ntz, seq bigint, commit_ts timestamp_ntz")
+    got = {(r.customer_id, r.seq): r.valid_to for r in cdc.key_history(log, partitions=6).collect()}
+    assert got[("hot", -1)] == T0 + dt.timedelta(minutes=1)
+    assert all(got[("hot", i)] == T0 + dt.timedelta(minutes=i + 1) for i in range(1, 199))
+    assert got[("hot", 199)] is None
+    assert got[("k1", -1)] == T0 + dt.timedelta(hours=9) and ("k1", 300) not in got
+    assert got[("k0", -1)] is None

@@ -61,17 +61,34 @@ def as_state(log: DataFrame) -> DataFrame:
     return log.select(*REPLICA_COLUMNS, (F.col("op") == "D").alias("deleted"))
 
 
-def key_history(log: DataFrame) -> DataFrame:
+def key_history(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """Versions per key with validity intervals.
 
     Snapshot, insert and update entries are versions; a version is valid from
     its commit time (snapshot: updated_at) until the commit time of the key's
     next entry of any kind.
+
+    The next entry is found without a window over a whole key: the log is
+    range-partitioned by ``(customer_id, seq)``, so a key with a third of all
+    changes spans several ranges; each range looks up the next entry within
+    itself, and the last entry of a range takes the first entry of the key's
+    next range (one row per range and key).
     """
-    w = Window.partitionBy("customer_id").orderBy("seq")
-    entries = log.withColumn("valid_to", F.lead("commit_ts").over(w)).withColumn(
-        "valid_from", F.when(F.col("op") == "L", F.col("updated_at")).otherwise(F.col("commit_ts"))
+    if partitions is None:
+        partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = log.repartitionByRange(partitions, "customer_id", "seq").withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    within = Window.partitionBy("_range", "customer_id").orderBy("seq")
+    local = ranged.withColumn("_next_seq", F.lead("seq").over(within)).withColumn(
+        "_next_ts", F.lead("commit_ts").over(within)
     )
+    firsts = ranged.groupBy("_range", "customer_id").agg(F.min_by("commit_ts", "seq").alias("_first_ts"))
+    following = Window.partitionBy("customer_id").orderBy("_range")
+    firsts = firsts.withColumn("_following_ts", F.lead("_first_ts").over(following)).drop("_first_ts")
+    entries = local.join(firsts, ["_range", "customer_id"], "left")
+    entries = entries.withColumn(
+        "valid_to", F.when(F.col("_next_seq").isNull(), F.col("_following_ts")).otherwise(F.col("_next_ts"))
+    ).withColumn("valid_from", F.when(F.col("op") == "L", F.col("updated_at")).otherwise(F.col("commit_ts")))
     versions = entries.where(F.col("op") != "D")
     return versions.select(
         "customer_id",

@@ -85,6 +85,7 @@ def cdc_replica_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_folder(spark, "replica_key_history")
     return cdc.key_history(_log(spark, data_dir))
 
 
