@@ -351,38 +351,49 @@ def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+OUTCOME_SCHEMA = "file_name string, modified_at timestamp_ntz, outcome string, reason string, sha256 string, declared_sha256 string"
+
+
 def delivery_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job once per arrival day, carrying the ledger forward.
 
     Day ``d`` sees the drop zone as of the end of ``d``, skips versions decided
-    on earlier days (deferred ones are retried) and appends to the ledger that
-    the next day reads. One row per (run_date, version) processed that day.
+    on earlier days (deferred ones are retried) and reads the ledger as the
+    initial rows plus every earlier day's appended rows. One row per
+    (run_date, version) processed that day.
     """
     objects = read_table(spark, data_dir, "delivery_objects")
     contracts = read_table(spark, data_dir, "contract_fields")
     folder = run_folder(spark, "delivery_daily_runs")
-    ledger_path = f"{folder}/ledger"
-    read_table(spark, data_dir, "delivery_ledger").write.mode("overwrite").parquet(ledger_path)
+    ledger_paths = [f"{folder}/ledger_initial"]
+    read_table(spark, data_dir, "delivery_ledger").write.mode("overwrite").parquet(ledger_paths[0])
     days = [r[0] for r in objects.select(F.to_date("modified_at").alias("d")).distinct().orderBy("d").collect()]
-    decided_path = f"{folder}/decided"
-    results_path = f"{folder}/results"
-    spark.createDataFrame([], VERSION_SCHEMA).write.mode("overwrite").parquet(decided_path)
-    spark.createDataFrame([], DAILY_SCHEMA).write.mode("overwrite").parquet(results_path)
+    outcome_paths: list[tuple[dt.date, str]] = []
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         visible = objects.where(F.col("modified_at") < F.lit(end).cast("timestamp_ntz"))
-        decided = spark.read.schema(VERSION_SCHEMA).parquet(decided_path)
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+        decided = None
+        if outcome_paths:
+            earlier = spark.read.schema(OUTCOME_SCHEMA).parquet(*[p for _, p in outcome_paths])
+            decided = earlier.where(F.col("outcome") != "deferred").select(*VERSION_KEY)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*ledger_paths)
         zone = DropZone(spark, visible, ledger, contracts, decided=decided)
         day_folder = f"{folder}/runs/{day.isoformat()}"
-        outcomes = batch_run(zone, day_folder, f"daily-{day.isoformat()}", end)
-        appended = spark.read.schema(LEDGER_SCHEMA).parquet(f"{day_folder}/ledger_append")
-        appended.write.mode("append").parquet(ledger_path)
-        outcomes.where(F.col("outcome") != "deferred").select(*VERSION_KEY).write.mode("append").parquet(decided_path)
-        outcomes.select(F.lit(day).alias("run_date"), "file_name", "modified_at", "outcome", "reason", "sha256").write.mode(
-            "append"
-        ).parquet(results_path)
-    return spark.read.schema(DAILY_SCHEMA).parquet(results_path)
+        batch_run(zone, day_folder, f"daily-{day.isoformat()}", end)
+        ledger_paths.append(f"{day_folder}/ledger_append")
+        outcome_paths.append((day, f"{day_folder}/outcomes"))
+    if not outcome_paths:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    runs = [
+        spark.read.schema(OUTCOME_SCHEMA).parquet(p).select(
+            F.lit(day).alias("run_date"), "file_name", "modified_at", "outcome", "reason", "sha256"
+        )
+        for day, p in outcome_paths
+    ]
+    result = runs[0]
+    for r in runs[1:]:
+        result = result.unionByName(r)
+    return result
 
 
 # Expected-result SQL (DuckDB, tables as views under their names), used by the tests of these jobs.
