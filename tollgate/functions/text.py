@@ -32,8 +32,12 @@ CONTROL_CHARS = [chr(c) for c in range(0, 0x21)]
 
 
 def _strip_class(col: Column, char_class: str, chars: list[str]) -> Column:
-    """Strip only when the first or last character needs it; most values are clean."""
-    edge = F.substring(col, 1, 1).isin(chars) | F.substring(col, -1, 1).isin(chars)
+    """Strip only when the first or last character needs it; most values are clean.
+
+    The edge test is a one-character match, which also keeps the expression small
+    to build (``chars`` is used by the SQL-text form).
+    """
+    edge = col.rlike(rf"\A{char_class}|{char_class}\z")
     return F.when(edge, F.regexp_replace(col, rf"\A{char_class}+|{char_class}+\z", "")).otherwise(col)
 
 
