@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tollgate.functions import iso_timestamp_utc, strip_text
+from tollgate.functions.temporal import iso_sql
+from tollgate.functions.text import strip_sql
 
 # Data file names a delivery may use (full match, case-sensitive).
 DATA_NAME_PATTERN = r"\Acustomers_[0-9]{8}_batch[0-9]{3}\.csv\z"
@@ -185,32 +187,29 @@ def record_rows(files: DataFrame) -> DataFrame:
 
 def _field(i: int) -> Column:
     """Field ``i`` of the parsed record, stripped."""
-    return strip_text(F.get(F.col("fields"), i))
+    return F.expr(strip_sql(f"get(fields, {i})"))
+
+
+# The contract rules of one record; fields _f0.._f4 are the stripped values.
+ROW_RULES_SQL = (
+    "CASE WHEN size(fields) < 5 "
+    "THEN array(named_struct('field', CAST(NULL AS STRING), 'reason', 'malformed_row')) "
+    "ELSE array_compact(array("
+    "CASE WHEN _f0 = '' THEN named_struct('field', 'customer_id', 'reason', 'required_value_missing') END, "
+    "CASE WHEN NOT contains(_f1, '@') OR startswith(_f1, '@') OR endswith(_f1, '@') "
+    "THEN named_struct('field', 'email', 'reason', 'invalid_email') END, "
+    "CASE WHEN NOT coalesce(lower(_f3) IN ('true', 'false'), false) "
+    "THEN named_struct('field', 'consent', 'reason', 'invalid_boolean') END, "
+    f"CASE WHEN {iso_sql('_f4')} IS NULL THEN named_struct('field', 'updated_at', 'reason', 'invalid_timestamp') END"
+    ")) END"
+)
 
 
 def row_errors(records: DataFrame) -> DataFrame:
     """One row per contract failure: (field, reason); short rows give malformed_row only."""
-    v = _field
-    short = F.size("fields") < 5
-    email = v(1)
-    failures = F.array(
-        F.when(v(0) == "", F.struct(F.lit("customer_id").alias("field"), F.lit("required_value_missing").alias("reason"))),
-        F.when(
-            ~email.contains("@") | email.startswith("@") | email.endswith("@"),
-            F.struct(F.lit("email").alias("field"), F.lit("invalid_email").alias("reason")),
-        ),
-        F.when(
-            ~F.lower(v(3)).isin("true", "false"),
-            F.struct(F.lit("consent").alias("field"), F.lit("invalid_boolean").alias("reason")),
-        ),
-        F.when(
-            iso_timestamp_utc(v(4)).isNull(),
-            F.struct(F.lit("updated_at").alias("field"), F.lit("invalid_timestamp").alias("reason")),
-        ),
-    )
-    malformed = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("malformed_row").alias("reason")))
-    found = F.when(short, malformed).otherwise(F.array_compact(failures))
-    return records.select("*", F.inline(found))
+    stripped = records.select("*", *[_field(i).alias(f"_f{i}") for i in range(5)])
+    found = stripped.select("*", F.inline(F.expr(ROW_RULES_SQL)))
+    return found.drop(*[f"_f{i}" for i in range(5)])
 
 
 def decide(files: DataFrame) -> DataFrame:
