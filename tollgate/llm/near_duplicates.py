@@ -9,10 +9,10 @@ the similarity; estimates that come near the threshold are confirmed on the
 full sets.
 
 Within a bucket, documents are compared with a hub, not with each other: one
-that is linked with the hub needs no further link to be in its component. Only
-where a bucket still holds several components do further hubs follow, until
-every pair of different components has been compared. So a bucket of n copies
-costs n comparisons, and no link between components is lost.
+that is linked with the hub needs no further link to be in its component, so a
+bucket of n copies costs n comparisons. Only where a bucket still holds several
+components are its members compared with each other, in blocks of bounded size,
+which report no pairs but the few links that join components.
 
 Documents without text or words have an empty set and are linked with nothing.
 With fewer words than ``width``, all words together are the one shingle. Equal
@@ -39,6 +39,9 @@ MANTISSA_BITS = 10
 #: Standard errors below the threshold at which an estimate still leads to a comparison of full sets.
 MARGIN = 5.0
 
+#: Size of a block in comparisons within a cluster.
+BLOCK_BYTES, BLOCK_DOCUMENTS = 8_000_000, 512
+
 _SEEDS = mixed(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 _FACTORS, _OFFSETS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
@@ -138,6 +141,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _linked_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of a cluster, enough of them to join what belongs together.
+
+    Clusters are cut into blocks of bounded size; each pair of blocks is one
+    group, in which documents that share a band are compared on their full sets.
+    """
+    totals = members.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"), F.count("*").alias("n"))
+    blocks = F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.col("n") / BLOCK_DOCUMENTS)).cast("int")
+    dealt = members.join(totals.select("cluster", blocks.alias("blocks")), "cluster")
+    dealt = dealt.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")).withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, own = (group.column(c).to_numpy() for c in ("doc_id", "component", "own"))
+        registers = _registers(group.column("registers"))
+        bands = registers.view(np.dtype((np.void, 2 * ROWS))).reshape(len(ids), BANDS)
+        bands = np.stack([np.unique(bands[:, k], return_inverse=True)[1] for k in range(BANDS)], axis=1)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")]
+        sizes = np.array(list(map(len, sets)))
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        has = np.zeros(len(values), bool)
+        crossing = own.min() != own.max()
+        links = []
+        for k in range(len(ids)):
+            due = (component != component[k]) & ((own > own[k]) if crossing else (np.arange(len(ids)) > k))
+            due &= 100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])
+            due[due] = (bands[due] == bands[k]).any(axis=1)
+            if not due.any():
+                continue
+            mine = codes[starts[k] : starts[k] + sizes[k]]
+            has[mine] = True
+            common = np.add.reduceat(has[codes], starts, dtype=np.int64)
+            has[mine] = False
+            linked = np.flatnonzero(due & (100 * common >= percent * (sizes + sizes[k] - common)))
+            # One link per component that is met; they are one component from here on.
+            for c in np.unique(component[linked]):
+                links.append((ids[k], ids[linked[component[linked] == c][0]]))
+                component = np.where(component == c, component[k], component)
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    columns = dealt.select("cluster", "i", "j", "own", "doc_id", "component", "registers", "shingles")
+    return columns.groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -157,33 +206,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     buckets = stage(banded.join(shared, "key"), "buckets")
     sets = stage(_full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id"), width), "full-sets")
 
-    links = None
-    labels = buckets.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).distinct()
-    hubs_per_bucket = 1
-    while not buckets.isEmpty():
-        sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-        members = stage(
-            buckets.join(labels.join(sizes, "component"), F.col("doc_id") == F.col("node")).select("key", "doc_id", "component", "size"),
-            "members",
-        )
-        # Hubs come from the smallest components, which most likely lack a link.
-        share = F.pmod(F.xxhash64("doc_id"), F.lit(hubs_per_bucket))
-        hubs = members.groupBy("key", share.alias("share")).agg(F.min(F.struct("size", "doc_id", "component")).alias("hub"))
-        hubs = stage(hubs.select("key", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component")), "hubs")
-        pairs = members.join(hubs, "key").where("component != hub_component")
-        pairs = pairs.select(F.greatest("hub", "doc_id").alias("a"), F.least("hub", "doc_id").alias("b")).distinct()
-        found = stage(_confirmed(_likely(pairs, sketches, percent), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        linked = components(links)
-        labels = stage(
-            labels.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "labels"
-        )
-        # A bucket is done once all that were no hub are in one component.
-        left = members.select("key", "doc_id").join(hubs.select("key", F.col("hub").alias("doc_id")), ["key", "doc_id"], "left_anti")
-        left = left.join(labels, F.col("doc_id") == F.col("node"))
-        mixed_keys = left.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        buckets = stage(left.join(mixed_keys.select("key"), "key").select("key", "doc_id"), "buckets")
-        hubs_per_bucket *= 8
+    # First, every bucket's members against its smallest document.
+    hubs = buckets.groupBy("key").agg(F.min("doc_id").alias("hub"))
+    pairs = buckets.join(hubs, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = stage(_confirmed(_likely(pairs, sketches, percent), sets, percent), "links")
+    labels = stage(components(links), "labels")
+
+    # Then what no hub has brought together: buckets whose other members are still in several components.
+    rest = buckets.join(hubs, "key").where("doc_id != hub").join(labels, F.col("doc_id") == F.col("node"), "left")
+    rest = rest.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("first"))
+    open_links = rest.join(open_keys.where("low < high"), "key").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    clusters = components(open_links).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = clusters.join(labels, F.col("doc_id") == F.col("node"), "left")
+    members = members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    more = _linked_in_blocks(members.join(sketches, "doc_id").join(sets, "doc_id"), percent)
+    labels = stage(components(links.union(stage(more, "block-links"))), "labels")
 
     named = copies.join(labels, F.col("first_id") == F.col("node"), "left")
     named = named.select("set_id", F.coalesce("component", "first_id").alias("component_id"))
