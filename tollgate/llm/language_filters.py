@@ -144,6 +144,19 @@ def predict(docs: DataFrame, filters: Filters, key: str = "doc_id") -> DataFrame
     return docs.select(key, "text").mapInArrow(score, f"{key} {kind}, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, filters: Filters, least_score: float = 0.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language is determined with more than ``least_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch, 500_000):
+                names, scores = identify(chunk.column("text").to_pylist(), shared.value)
+                yield chunk.filter(pa.array((np.array(names) != UNDETERMINED) & (scores > least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest is held out."""
     docs = read_documents(spark, data_dir)
