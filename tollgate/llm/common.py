@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -59,6 +60,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@cache
+def word_hashes() -> WordHashes:
+    """The hashes that this worker remembers from task to task."""
+    return WordHashes()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

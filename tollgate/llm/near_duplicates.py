@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import WordHashes, mixed, read_documents, stage, text_chunks, window_hashes
+from tollgate.llm.common import WordHashes, mixed, read_documents, stage, text_chunks, window_hashes, word_hashes
 from tollgate.llm.components import components
 
 #: 32 bands of 5 registers find a pair at similarity 0.8 with probability 1 - 3e-6.
@@ -77,7 +77,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             for chunk in text_chunks(batch):
                 sets = [shingles(t, width, hashes) for t in chunk.column("text").to_pylist()]
@@ -96,7 +96,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             for chunk in text_chunks(batch):
                 sets = [shingles(t, width, hashes).tobytes() for t in chunk.column("text").to_pylist()]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import WordHashes, read_documents, stage, text_chunks, window_hashes
+from tollgate.llm.common import read_documents, stage, text_chunks, window_hashes, word_hashes
 
 WINDOW = 20
 #: A perfect difference set: each remainder but 0 is the difference of exactly two members.
@@ -46,7 +46,7 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _all_anchors(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             for chunk in text_chunks(batch):
                 found = [np.unique(anchors(hashes.of(_words(t)))[0], return_counts=True) for t in chunk.column("text").to_pylist()]
@@ -58,10 +58,13 @@ def _all_anchors(docs: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """Passages of ``docs`` around the anchors listed in ``shared``: ``doc_id, start, passage``."""
+    """Passages of ``docs`` around the anchors listed in ``shared``: ``doc_id, start, passage``.
+
+    ``passage`` is null where it repeats one that starts earlier in the same document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             for doc, text, shared in zip(*(batch.column(c) for c in ("doc_id", "text", "shared")), strict=True):
                 words = hashes.of(_words(text.as_py()))
@@ -71,7 +74,10 @@ def _passages(docs: DataFrame) -> DataFrame:
                 hit[at[np.isin(found, shared.values.to_numpy())] + 1] = 1
                 before = np.cumsum(hit)
                 start = np.flatnonzero(before[PERIOD : PERIOD + len(full)] > before[: len(full)])
-                columns = [pa.array(np.full(len(start), doc.as_py(), np.int64)), pa.array(start.astype(np.int32)), pa.array(full[start].view(np.int64))]
+                again = np.ones(len(start), bool)
+                again[np.unique(full[start], return_index=True)[1]] = False
+                passage = pa.array(full[start].view(np.int64), mask=again)
+                columns = [pa.array(np.full(len(start), doc.as_py(), np.int64)), pa.array(start.astype(np.int32)), passage]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "passage"])
 
     return docs.mapInArrow(run, "doc_id bigint, start int, passage bigint")
@@ -83,9 +89,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = stage(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     by_document = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     passages = stage(_passages(docs.join(by_document, "doc_id")), "passages")
-    first = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = passages.join(first, "passage").where(F.struct("doc_id", "start") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    first = passages.where("passage IS NOT NULL").groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    later = passages.join(first.where("n > 1"), "passage").where("doc_id != first_id").select("doc_id", "start")
+    later = later.union(passages.where("passage IS NULL").select("doc_id", "start"))
+    return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     edges = np.zeros(len(words) + 1, np.int64)
                     if starts.is_valid:
                         at = starts.values.to_numpy()
-                        edges[at] += 1
+                        np.add.at(edges, at, 1)
                         np.subtract.at(edges, at + WINDOW, 1)
                     keep = np.cumsum(edges[:-1]) == 0
                     texts.append(b" ".join(w for w, k in zip(words, keep.tolist(), strict=True) if k).decode() if starts.is_valid else b" ".join(words).decode())
