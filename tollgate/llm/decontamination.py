@@ -1,7 +1,7 @@
 """Finding passages of benchmark items in training documents.
 
 Each item contributes seeds: word trigrams, chosen along the item so that every
-stretch of it has one, always the one that the fewest documents hold. A
+stretch of it has one, always the rarest one that any document holds. A
 document that holds a seed is aligned with the item around that place by the
 Smith-Waterman algorithm over words, so copies with changed, added or missing
 words still score. The score is the share of the item that the alignment
@@ -74,7 +74,8 @@ class Items:
         """Keep the rarest trigram of each stretch, given the number of documents with each."""
         self.places = defaultdict(list)
         for i, grams in self.grams.items():
-            count = np.array([documents.get(g, 0) for g in grams.tolist()])
+            # One that no document holds, as where all copies are edited, can't lead to any.
+            count = np.array([documents.get(g, np.inf) for g in grams.tolist()])
             starts = range(0, max(1, len(grams) - STRETCH + 1))
             for at in {s + int(count[s : s + STRETCH].argmin()) for s in starts}:
                 self.places[int(grams[at])].append((i, at))
