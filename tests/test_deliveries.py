@@ -11,10 +11,13 @@ from helpers import write_tables
 from tollgate.plans import deliveries
 
 HEADER = "customer_id,email,country,consent,updated_at\n"
-GOOD = HEADER + "c-1,ann@example.com,DK,true,2026-09-25T10:00:00Z\nc-2,\"bo@example.com\",SE,FALSE,2026-09-25\n\nc-3,cy@example.com,NO,True,2026-09-25T10:00:00+02:00\n"
-BAD_ROWS = HEADER + "c-4,no-at-sign,DK,true,2026-09-25T10:00:00Z\n,dee@example.com,DK,true,2026-09-25T10:00:00Z\nc-6,ed@example.com,DK,maybe,never\nc-7,short\n"
+GOOD = (
+    HEADER + 'd-10,"lena@post.example",FR,false,2026-08-01T00:00:00+01:00\n'
+    'd-11,"two\nlines@post.example",FR,TRUE,2026-08-02\n\n"d-""12""",max@post.example,NL,true,20260803T0405Z\n'
+)
+BAD_ROWS = HEADER + 'd-20,@post.example,FR,yes,2026-08-01\n" ",mia@post.example,FR,true,31.12.2026\nd-22\n'
 CRLF = GOOD.replace("\n", "\r\n")
-WRONG_HEADER = "customer_id,email,consent,country,updated_at\nc-8,fi@example.com,true,DK,2026-09-25T10:00:00Z\n"
+WRONG_HEADER = "customer_id;email;country;consent;updated_at\nd-30;ole@post.example;NL;true;2026-08-03\n"
 OBJECT_SCHEMA = "object_key string, size bigint, modified_at timestamp_ntz, content binary"
 LEDGER_SCHEMA = "file_name string, sha256 string, status string, reason string, processed_at timestamp_ntz, run_id string"
 CONTRACT_SCHEMA = (
@@ -32,7 +35,7 @@ def _digest(text: str) -> str:
 
 
 def _delivery(name, text, at, digest=None, marker=True, sidecar=True):
-    t = dt.datetime(2026, 9, 25, 8, 0) + dt.timedelta(hours=at)
+    t = dt.datetime(2026, 8, 3, 8, 0) + dt.timedelta(hours=at)
     rows = [(f"incoming/{name}", len(text.encode()), t, bytearray(text.encode()))]
     if sidecar:
         side = "" if digest == "" else f"{digest or _digest(text)}  {name}\n"
@@ -44,17 +47,17 @@ def _delivery(name, text, at, digest=None, marker=True, sidecar=True):
 
 # Made-up deliveries, one per decision path, plus a repeat and a conflicting resend.
 OBJECTS = (
-    _delivery("customers_20260925_batch001.csv", GOOD, 0)
-    + _delivery("customers_20260925_batch002.csv", BAD_ROWS, 1)
-    + _delivery("customers_20260925_batch003.csv", GOOD, 2, marker=False)
-    + _delivery("customers_20260925_batch004.csv", GOOD, 3, digest="0" * 64)
-    + _delivery("customers_20260925.csv", GOOD, 4)
-    + _delivery("customers_20260925_batch005.csv", GOOD, 5, sidecar=False)
-    + _delivery("customers_20260925_batch006.csv", GOOD, 6, digest="")
-    + _delivery("customers_20260925_batch007.csv", CRLF, 7, digest=_digest(CRLF).upper())
-    + _delivery("customers_20260925_batch008.csv", WRONG_HEADER, 8)
-    + _delivery("customers_20260925_batch001.csv", GOOD, 9)
-    + _delivery("customers_20260925_batch007.csv", CRLF + "c-9,gus@example.com,DK,true,2026-09-25\r\n", 10)
+    _delivery("customers_20260803_batch001.csv", GOOD, 0)
+    + _delivery("customers_20260803_batch002.csv", BAD_ROWS, 1)
+    + _delivery("customers_20260803_batch003.csv", GOOD, 2, marker=False)
+    + _delivery("customers_20260803_batch004.csv", GOOD, 3, digest="0" * 64)
+    + _delivery("customers_20260803.csv", GOOD, 4)
+    + _delivery("customers_20260803_batch005.csv", GOOD, 5, sidecar=False)
+    + _delivery("customers_20260803_batch006.csv", GOOD, 6, digest="")
+    + _delivery("customers_20260803_batch007.csv", CRLF, 7, digest=_digest(CRLF).upper())
+    + _delivery("customers_20260803_batch008.csv", WRONG_HEADER, 8)
+    + _delivery("customers_20260803_batch001.csv", GOOD, 9)
+    + _delivery("customers_20260803_batch007.csv", CRLF + "d-40,pim@post.example,NL,true,2026-08-03\r\n", 10)
 )
 LEDGER = [("customers_20260101_batch001.csv", _digest("old"), "validated", "all_checks_passed", dt.datetime(2026, 1, 1), "run-0")]
 
@@ -79,67 +82,108 @@ def _by_version(rows):
 def test_manifest(spark, zone_dir):
     rows = _by_version(deliveries.delivery_manifest(spark, zone_dir).collect())
     assert len(rows) == 11
-    assert not rows[("customers_20260925.csv", 12)].name_valid
-    assert not rows[("customers_20260925_batch003.csv", 10)].complete
-    assert not rows[("customers_20260925_batch005.csv", 13)].has_sidecar
+    assert not rows[("customers_20260803.csv", 12)].name_valid
+    assert not rows[("customers_20260803_batch003.csv", 10)].complete
+    assert not rows[("customers_20260803_batch005.csv", 13)].has_sidecar
 
 
 def test_decisions(spark, zone_dir):
     rows = {k: (r.status, r.reason, r.error_count) for k, r in _by_version(deliveries.delivery_decisions(spark, zone_dir).collect()).items()}
-    assert rows[("customers_20260925_batch001.csv", 8)] == ("validated", "all_checks_passed", 0)
-    assert rows[("customers_20260925_batch002.csv", 9)] == ("quarantined", "schema_validation_failed", 5)
-    assert rows[("customers_20260925_batch003.csv", 10)] == ("deferred", "delivery_not_complete", 0)
-    assert rows[("customers_20260925_batch004.csv", 11)] == ("quarantined", "checksum_mismatch", 0)
-    assert rows[("customers_20260925.csv", 12)] == ("quarantined", "invalid_filename", 0)
-    assert rows[("customers_20260925_batch005.csv", 13)] == ("quarantined", "checksum_file_missing", 0)
-    assert rows[("customers_20260925_batch006.csv", 14)] == ("quarantined", "invalid_checksum_file", 0)
-    assert rows[("customers_20260925_batch007.csv", 15)] == ("validated", "all_checks_passed", 0)
-    assert rows[("customers_20260925_batch008.csv", 16)] == ("quarantined", "schema_validation_failed", 1)
+    assert rows[("customers_20260803_batch001.csv", 8)] == ("validated", "all_checks_passed", 0)
+    assert rows[("customers_20260803_batch002.csv", 9)] == ("quarantined", "schema_validation_failed", 5)
+    assert rows[("customers_20260803_batch003.csv", 10)] == ("deferred", "delivery_not_complete", 0)
+    assert rows[("customers_20260803_batch004.csv", 11)] == ("quarantined", "checksum_mismatch", 0)
+    assert rows[("customers_20260803.csv", 12)] == ("quarantined", "invalid_filename", 0)
+    assert rows[("customers_20260803_batch005.csv", 13)] == ("quarantined", "checksum_file_missing", 0)
+    assert rows[("customers_20260803_batch006.csv", 14)] == ("quarantined", "invalid_checksum_file", 0)
+    assert rows[("customers_20260803_batch007.csv", 15)] == ("validated", "all_checks_passed", 0)
+    assert rows[("customers_20260803_batch008.csv", 16)] == ("quarantined", "schema_validation_failed", 1)
 
 
 def test_row_errors(spark, zone_dir):
     errors = sorted(
         (r.row_number, r.field, r.reason)
         for r in deliveries.delivery_row_errors(spark, zone_dir).collect()
-        if r.file_name == "customers_20260925_batch002.csv"
+        if r.file_name == "customers_20260803_batch002.csv"
     )
     assert errors == [
+        (2, "consent", "invalid_boolean"),
         (2, "email", "invalid_email"),
         (3, "customer_id", "required_value_missing"),
-        (4, "consent", "invalid_boolean"),
-        (4, "updated_at", "invalid_timestamp"),
-        (5, None, "malformed_row"),
+        (3, "updated_at", "invalid_timestamp"),
+        (4, None, "malformed_row"),
     ]
 
 
 def test_classification_and_batch_run(spark, zone_dir):
     cls = {k: r.classification for k, r in _by_version(deliveries.delivery_classify(spark, zone_dir).collect()).items()}
-    assert cls[("customers_20260925_batch001.csv", 8)] == "new"
-    assert cls[("customers_20260925_batch001.csv", 17)] == "duplicate"
-    assert cls[("customers_20260925_batch007.csv", 18)] == "conflict"
-    assert cls[("customers_20260925_batch005.csv", 13)] is None
+    assert cls[("customers_20260803_batch001.csv", 8)] == "new"
+    assert cls[("customers_20260803_batch001.csv", 17)] == "duplicate"
+    assert cls[("customers_20260803_batch007.csv", 18)] == "conflict"
+    assert cls[("customers_20260803_batch005.csv", 13)] is None
     run = {k: r.outcome for k, r in _by_version(deliveries.delivery_batch_run(spark, zone_dir).collect()).items()}
-    assert run[("customers_20260925_batch001.csv", 17)] == "duplicate"
-    assert run[("customers_20260925_batch003.csv", 10)] == "deferred"
+    assert run[("customers_20260803_batch001.csv", 17)] == "duplicate"
+    assert run[("customers_20260803_batch003.csv", 10)] == "deferred"
 
 
 def test_landing_routing_promotion(spark, zone_dir):
     landed = deliveries.delivery_landing(spark, zone_dir).collect()
     keys = {r.landing_key for r in landed}
-    assert "landing/customers/2026/09/25/customers_20260925_batch001.csv.complete" in keys
+    assert "landing/customers/2026/08/03/customers_20260803_batch001.csv.complete" in keys
     assert not any("batch003" in k for k in keys)
     routes = {r.file_name: r.stage_key for r in deliveries.delivery_routing(spark, zone_dir).collect()}
-    assert routes["customers_20260925_batch002.csv"] == "quarantined/customers/2026/09/25/customers_20260925_batch002.csv"
+    assert routes["customers_20260803_batch002.csv"] == "quarantined/customers/2026/08/03/customers_20260803_batch002.csv"
     curated = deliveries.delivery_promotion(spark, zone_dir).collect()
     assert sorted((r.file_name, r.row_number) for r in curated if r.file_name.endswith("001.csv")) == [
-        ("customers_20260925_batch001.csv", 2), ("customers_20260925_batch001.csv", 3), ("customers_20260925_batch001.csv", 4)
+        ("customers_20260803_batch001.csv", 2), ("customers_20260803_batch001.csv", 3), ("customers_20260803_batch001.csv", 4)
     ]
-    c3 = [r for r in curated if r.customer_id == "c-3"][0]
-    assert str(c3.updated_at) == "2026-09-25 08:00:00" and c3.consent is True
+    by_id = {r.customer_id: r for r in curated}
+    assert str(by_id["d-10"].updated_at) == "2026-07-31 23:00:00" and by_id["d-10"].consent is False
+    assert by_id["d-11"].email == "two\nlines@post.example" and 'd-"12"' in by_id
 
 
 def test_checksums_and_drift(spark, zone_dir):
     sums = _by_version(deliveries.delivery_checksums(spark, zone_dir).collect())
-    assert sums[("customers_20260925_batch007.csv", 15)].checksum_status == "match"
-    assert sums[("customers_20260925_batch006.csv", 14)].declared_sha256 is None
-    assert deliveries.delivery_schema_drift(spark, zone_dir).count() == 0
+    assert sums[("customers_20260803_batch007.csv", 15)].checksum_status == "match"
+    assert sums[("customers_20260803_batch006.csv", 14)].declared_sha256 is None
+    drift = deliveries.delivery_schema_drift(spark, zone_dir).collect()  # one file separates its columns by semicolons
+    assert len(drift) == 6 and len({r.change for r in drift}) == 2
+    assert {r.field_name for r in drift} > {"customer_id", "email", "country", "consent", "updated_at"}
+
+
+def _zone(spark, folder, objects):
+    tables = {"delivery_objects": (objects, OBJECT_SCHEMA), "delivery_ledger": (LEDGER, LEDGER_SCHEMA), "contract_fields": (CONTRACT, CONTRACT_SCHEMA)}
+    return write_tables(spark, folder, tables)
+
+
+def test_a_second_run_writes_nothing(spark, zone_dir, tmp_path):
+    zone = deliveries.DropZone.read(spark, zone_dir)
+    now = dt.datetime(2026, 8, 4)
+    first = {tuple(r[:3]) for r in deliveries.batch_run(zone, str(tmp_path / "one"), "run-1", now).collect()}
+    added = spark.read.parquet(str(tmp_path / "one/ledger_append"))
+    again = deliveries.DropZone(spark, zone.objects, zone.ledger.unionByName(added), zone.contracts)
+    second = {tuple(r[:3]) for r in deliveries.batch_run(again, str(tmp_path / "two"), "run-2", now).collect()}
+    assert spark.read.schema(added.schema).parquet(str(tmp_path / "two/ledger_append")).count() == 0
+    validated = {r[:2] for r in first if r[2] == "validated"}
+    assert validated and {r[2] for r in second if r[:2] in validated} == {"duplicate"}
+
+
+def test_a_repaired_delivery_is_validated_the_next_day(spark, tmp_path):
+    name = "customers_20260803_batch020.csv"
+    objects = _delivery(name, GOOD, 15, sidecar=False) + _delivery(name, GOOD, 17)
+    rows = deliveries.delivery_daily_runs(spark, _zone(spark, str(tmp_path), objects)).collect()
+    assert sorted((str(r.run_date), r.outcome) for r in rows) == [("2026-08-03", "quarantined"), ("2026-08-04", "validated")]
+
+
+def test_one_unreadable_file_does_not_stop_the_others(spark, tmp_path):
+    wide = HEADER + ",".join(['"a,b"'] * 20_000) + "\n"
+    objects = _delivery("customers_20260803_batch030.csv", GOOD, 0) + _delivery("customers_20260803_batch031.csv", wide, 1)
+    latin = (HEADER + "d-50,zoé@post.example,FR,true,2026-08-03\n").encode("latin-1")
+    for key, size, at, content in _delivery("customers_20260803_batch032.csv", "x", 2, digest=hashlib.sha256(latin).hexdigest()):
+        objects.append((key, len(latin), at, bytearray(latin)) if key.endswith(".csv") else (key, size, at, content))
+    rows = deliveries.delivery_decisions(spark, _zone(spark, str(tmp_path), objects)).collect()
+    assert {r.file_name[-7:-4]: (r.status, r.reason) for r in rows} == {
+        "030": ("validated", "all_checks_passed"),
+        "031": ("quarantined", "schema_validation_failed"),
+        "032": ("quarantined", "schema_validation_failed"),
+    }

@@ -1,4 +1,4 @@
-"""The partner feed jobs on a small hand-built feed with one defect per line."""
+"""The partner feed jobs on a small hand-built feed with several defects in one record."""
 
 from __future__ import annotations
 
@@ -27,22 +27,22 @@ def test_event_codes(spark, feed_dir):
 
 def test_reconciliation(spark, feed_dir):
     rows = {r.dataset: r for r in feed.feed_reconciliation(spark, feed_dir).collect()}
-    assert (rows["customers"].input_count, rows["customers"].accepted_count, rows["customers"].rejected_count) == (12, 4, 8)
-    assert (rows["events"].input_count, rows["events"].accepted_count, rows["events"].rejected_count) == (13, 5, 8)
+    assert (rows["customers"].input_count, rows["customers"].accepted_count, rows["customers"].rejected_count) == (9, 4, 5)
+    assert (rows["events"].input_count, rows["events"].accepted_count, rows["events"].rejected_count) == (10, 4, 6)
     assert all(r.reconciles for r in rows.values())
 
 
 def test_coverage(spark, feed_dir):
     r = feed.feed_coverage(spark, feed_dir).collect()[0]
-    assert (r.valid_customers, r.customers_with_activity) == (4, 4)
-    assert r.customer_activity_rate_percent == 100.0
-    assert r.event_customer_match_rate_percent == 72.73
+    assert (r.valid_customers, r.customers_with_activity) == (4, 2)
+    assert r.customer_activity_rate_percent == 50.0
+    assert r.event_customer_match_rate_percent == 83.33
 
 
 def test_evaluation_recommends_conditions(spark, feed_dir):
     r = feed.partner_feed_evaluation(spark, feed_dir).collect()[0]
     assert r.recommendation == "proceed_with_conditions"
-    assert (r.event_lines, r.event_parsed, r.event_accepted, r.event_rejected) == (13, 12, 5, 8)
+    assert (r.event_lines, r.event_parsed, r.event_accepted, r.event_rejected) == (10, 7, 4, 6)
     assert r.customers_balance and r.events_balance
 
 
@@ -50,77 +50,76 @@ def test_activity_summary(spark, feed_dir):
     got = {r.customer_id: (r.event_count, r.purchase_count, r.purchase_amount)
            for r in feed.customer_activity_summary(spark, feed_dir).collect()}
     assert got == {
-        "c-1": (2, 1, Decimal("49.95")),
-        "c-2": (1, 0, Decimal("0.00")),
-        "c-3": (1, 1, Decimal("0.00")),
-        "c-4": (1, 0, Decimal("0.00")),
+        "k-100": (0, 0, Decimal("0.00")),
+        "k-102": (2, 0, Decimal("0.00")),
+        "k-103": (0, 0, Decimal("0.00")),
+        "k-105": (2, 2, Decimal("19.50")),
     }
 
 
 def test_country_summary(spark, feed_dir):
     got = {r.country_code: (r.customer_count, r.total_lifetime_value)
            for r in feed.customer_country_summary(spark, feed_dir).collect()}
-    assert got == {"DE": (1, Decimal("240.75")), "DK": (1, Decimal("125.50")), "NO": (1, Decimal("0.00")),
-                   "SE": (1, Decimal("88.00"))}
+    assert got == {"FR": (1, Decimal("3.00")), "GB": (1, Decimal("7.25")), "IT": (1, Decimal("0.50")),
+                   "NL": (1, Decimal("100.00"))}
 
 
 def test_event_type_summary(spark, feed_dir):
     got = {r.event_type: (r.event_count, r.distinct_customers, r.purchase_amount)
            for r in feed.event_type_summary(spark, feed_dir).collect()}
     assert got == {
-        "purchase": (2, 2, Decimal("49.95")),
+        "purchase": (2, 1, Decimal("19.50")),
         "page_view": (1, 1, Decimal("0.00")),
-        "email_click": (1, 1, Decimal("0.00")),
         "email_open": (1, 1, Decimal("0.00")),
     }
 
 
 def test_reason_summary_has_all_reasons(spark, feed_dir):
     rows = feed.rejection_reason_summary(spark, feed_dir).collect()
-    assert len(rows) == 17
-    assert sum(r.rejection_count for r in rows if r.dataset == "events") == 11
+    assert len(rows) == 20
+    assert sum(r.rejection_count for r in rows if r.dataset == "events") == 12
 
 
 def test_profile_missing_counts(spark, feed_dir):
     got = {(r.dataset, r.column_name): r.missing_count for r in feed.feed_column_profile(spark, feed_dir).collect()}
     assert got[("customers", "customer_id")] == 1
-    assert got[("customers", "email")] == 1
-    assert got[("events", "event_id")] == 1
+    assert got[("customers", "email")] == 0
+    assert got[("events", "event_id")] == 0
     assert got[("events", "customer_id")] == 1
-    assert got[("events", "amount")] == 9
+    assert got[("events", "amount")] == 3
     assert got[("customers", "country_code")] == 0
 
 
 def test_quality_gate_fails_on_this_feed(spark, feed_dir):
     got = {r.check_name: (r.observed, r.passed) for r in feed.feed_quality_gate(spark, feed_dir).collect()}
-    assert got["malformed_event_lines"] == (1.0, False)
-    assert got["duplicate_customer_ids"] == (1.0, False)
+    assert got["malformed_event_lines"] == (3.0, False)
+    assert got["duplicate_customer_ids"] == (2.0, False)
     assert got["reconciliation_gap"] == (0.0, True)
-    assert got["match_rate"] == (72.73, False)
+    assert got["match_rate"] == (83.33, False)
 
 
 def test_curated_and_control_totals(spark, feed_dir):
     cur = {r.customer_id: r for r in feed.curated_customers(spark, feed_dir).collect()}
-    assert cur["c-4"].email_address == "dora@example.de" and cur["c-4"].marketing_consent is False
-    assert str(cur["c-4"].signup_timestamp_utc) == "2026-01-08 09:00:00"
+    assert cur["k-102"].email_address == "owen@post.example" and cur["k-102"].marketing_consent is False
+    assert str(cur["k-100"].signup_timestamp_utc) == "2026-03-02 07:15:30.500000"
     assert len({r.ingestion_run_id for r in cur.values()}) == 1
     events = {r.event_id: r for r in feed.curated_events(spark, feed_dir).collect()}
-    assert str(events["e-4"].event_timestamp_utc) == "2026-01-10 11:00:00"
+    assert str(events["v1"].event_timestamp_utc) == "2026-03-31 22:30:00"
     totals = {r.dataset: r for r in feed.control_totals(spark, feed_dir).collect()}
     assert totals["customers"].balanced and totals["events"].balanced
-    assert totals["customers"].source_amount == Decimal("454.25")
+    assert totals["customers"].source_amount == Decimal("110.75")
 
 
 def test_quality_reports_and_exports(spark, feed_dir):
     counts = {r.report_name: r.row_count for r in feed.feed_quality_reports(spark, feed_dir).collect()}
-    assert counts == {"customer_country_summary": 4, "event_type_summary": 4, "customer_activity_summary": 4,
-                      "rejection_reason_summary": 17, "pipeline_reconciliation": 2}
+    assert counts == {"customer_country_summary": 4, "event_type_summary": 3, "customer_activity_summary": 4,
+                      "rejection_reason_summary": 20, "pipeline_reconciliation": 2}
     written = {(r.dataset, r.outcome): r.record_count for r in feed.feed_jsonl_export(spark, feed_dir).collect()}
-    assert written == {("customers", "accepted"): 4, ("customers", "rejected"): 8,
-                       ("events", "accepted"): 5, ("events", "rejected"): 8}
+    assert written == {("customers", "accepted"): 4, ("customers", "rejected"): 5,
+                       ("events", "accepted"): 4, ("events", "rejected"): 6}
 
 
 def test_top_customers(spark, feed_dir):
     rows = feed.top_active_customers(spark, feed_dir).collect()
-    assert [r.customer_id for r in rows] == ["c-1", "c-2", "c-3", "c-4"]
-    assert rows[0].rank == 1 and rows[0].share_percent == 40.0
+    assert {r.customer_id for r in rows if r.event_count} == {"k-102", "k-105"}
+    assert rows[0].rank == 1 and rows[0].share_percent == 50.0

@@ -48,7 +48,7 @@ def test_evaluate_files_matches_tables(spark, tmp_path):
     assert got_e == EVENT_CODES
     report = feed.evaluate_feeds(run, str(tmp_path / "out")).collect()[0]
     assert report.recommendation == "proceed_with_conditions"
-    assert json.loads(json.dumps(report.asDict(), default=str))["event_lines"] == 13
+    assert json.loads(json.dumps(report.asDict(), default=str))["event_lines"] == 10
 
 
 def test_jsonl_export_round_trip(spark, tmp_path):
@@ -63,9 +63,9 @@ def test_jsonl_export_round_trip(spark, tmp_path):
         df.write.mode("overwrite").text(str(tmp_path / name))
     accepted = load_accepted_jsonl(spark, str(tmp_path / "events_accepted"))
     assert sorted(accepted.columns) == accepted.columns
-    assert sorted(r.event_id for r in accepted.collect()) == ["e-1", "e-12", "e-2", "e-3", "e-4"]
+    assert sorted(str(r.event_id) for r in accepted.collect()) == ["123456789012345678901", "123456789012345678902", "v1", "v9"]
     rejected = {r.line_number: ",".join(r.error_codes) for r in load_rejections_jsonl(spark, str(tmp_path / "events_rejected")).collect()}
     assert rejected == {k: v for k, v in EVENT_CODES.items() if v}
     raw = [json.loads(line) for p in (tmp_path / "customers_rejected").glob("part-*") for line in p.read_text().splitlines()]
     assert all(list(r) == sorted(r) and list(r["record"]) == sorted(r["record"]) for r in raw)
-    assert any(r["record"]["email"] == "" for r in raw)
+    assert any(r["record"]["customer_id"] == "" for r in raw)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tollgate.functions.numeric import number_sql
 from tollgate.functions.sqltext import ident, in_list, string_literal
 from tollgate.functions.temporal import iso_sql
-from tollgate.functions.text import strip_lower, strip_text
+from tollgate.functions.text import WHITE_SPACE_CLASS, strip_lower, strip_text
 from tollgate.operators.ordering import flag_first
 
 CUSTOMER_FIELDS = [
@@ -44,7 +44,9 @@ CUSTOMER_SCHEMA = "source_file string, line_number bigint, " + ", ".join(f"{f} s
 ALLOWED_COUNTRIES = ["DK", "SE", "NO", "DE", "GB", "FR", "NL", "IT"]
 ALLOWED_STATUSES = ["active", "inactive"]
 ALLOWED_CONSENT = ["true", "false"]
-EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
+# Java's \s knows ASCII white space only; this excludes the Unicode kinds too.
+_EMAIL_CHARS = "[^@" + WHITE_SPACE_CLASS[1:] + "+"
+EMAIL_PATTERN = rf"\A{_EMAIL_CHARS}@{_EMAIL_CHARS}\.{_EMAIL_CHARS}\z"
 LOWERED_FIELDS = ["email", "status", "marketing_consent"]
 
 ORDER = ["source_file", "line_number"]

@@ -22,8 +22,8 @@ DATA_NAME_PATTERN = r"\Acustomers_[0-9]{8}_batch[0-9]{3}\.csv\z"
 CHECKSUM_SUFFIX = ".sha256"
 MARKER_SUFFIX = ".complete"
 HEX_DIGEST = r"\A[0-9a-f]{64}\z"
-# Splits a CSV line on commas outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Private-use characters that stand for CSV separators outside double quotes.
+RECORD_END, FIELD_END = "\uf8fe", "\uf8ff"
 DATASET = "customers"
 
 DECISION_ORDER = [
@@ -107,7 +107,7 @@ def with_contents(versions: DataFrame, objects: DataFrame) -> DataFrame:
     """Attach data bytes and sidecar text to each data version."""
     data = objects.select(F.col("object_key").alias("_dk"), F.col("modified_at").alias("_dm"), F.col("content"))
     side = objects.where(F.col("object_key").endswith(CHECKSUM_SUFFIX)).select(
-        F.col("object_key").alias("_sk"), F.col("modified_at").alias("_sm"), F.decode("content", "UTF-8").alias("sidecar_text")
+        F.col("object_key").alias("_sk"), F.col("modified_at").alias("_sm"), utf8_text(F.col("content")).alias("sidecar_text")
     )
     out = versions.join(data, (F.col("data_key") == F.col("_dk")) & (F.col("modified_at") == F.col("_dm")), "left")
     out = out.join(
@@ -141,9 +141,14 @@ def checksums(files: DataFrame, hash_when: Column | None = None) -> DataFrame:
     return out.withColumn("checksum_status", F.when(F.col("has_sidecar"), status))
 
 
-def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line: split outside quotes, outer quotes removed, "" unescaped."""
-    parts = F.split(line, CSV_SPLIT)
+def utf8_text(content: Column) -> Column:
+    """Bytes as text; null when they are not valid UTF-8, so that one such file does not stop the others."""
+    return F.try_validate_utf8(content.cast("string"))
+
+
+def csv_fields(record: Column) -> Column:
+    """Fields of one record of ``csv_records``: outer quotes removed, "" unescaped."""
+    parts = F.split(record, FIELD_END)
     return F.transform(
         parts,
         lambda p: F.when(
@@ -153,9 +158,18 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def content_lines(content: Column) -> Column:
-    """Physical lines of UTF-8 content; LF or CRLF line ends."""
-    return F.split(F.decode(content, "UTF-8"), r"\r?\n")
+def csv_records(content: Column) -> Column:
+    """CSV records of UTF-8 content; LF or CRLF line ends, which may also stand inside double quotes.
+
+    Split on the quotes, every other piece lies outside of them: only there are
+    commas and line ends separators. Work is linear in the length of the content.
+    """
+
+    def piece(text: Column, i: Column) -> Column:
+        outside = F.translate(F.regexp_replace(text, r"\r?\n", RECORD_END), ",", FIELD_END)
+        return F.when(i % 2 == 0, outside).otherwise(text)
+
+    return F.split(F.array_join(F.transform(F.split(utf8_text(content), '"'), piece), '"'), RECORD_END)
 
 
 def expected_columns(contract_fields: DataFrame, dataset: str = DATASET, version: int = 1) -> DataFrame:
@@ -170,14 +184,14 @@ def header_check(files: DataFrame, expected: DataFrame) -> DataFrame:
 
     ``expected`` is the one-row frame of ``expected_columns``.
     """
-    header = csv_fields(F.get(content_lines(F.col("content")), 0))
+    header = csv_fields(F.get(csv_records(F.col("content")), 0))
     out = files.withColumn("actual", header).crossJoin(expected)
     return out.withColumn("header_valid", F.coalesce(F.col("actual") == F.col("expected"), F.lit(False)))
 
 
 def record_rows(files: DataFrame) -> DataFrame:
     """One row per data record after the header: row_number from 2, blank lines skipped."""
-    lines = content_lines(F.col("content"))
+    lines = csv_records(F.col("content"))
     body = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))), lambda s: s != "")
     exploded = files.select("*", F.posexplode(body).alias("_pos", "_line"))
     return exploded.withColumn("row_number", (F.col("_pos") + 2).cast("bigint")).withColumn(
@@ -241,8 +255,11 @@ def decide(files: DataFrame) -> DataFrame:
 
 
 def newest_ledger(ledger: DataFrame) -> DataFrame:
-    """Per file name, the sha256 of its newest ledger row (ties by run id)."""
-    return ledger.groupBy("file_name").agg(
+    """Per file name, the sha256 of its newest ledger row that has one (ties by run id).
+
+    A delivery without a readable digest claims nothing: the repaired one that follows is new.
+    """
+    return ledger.where("sha256 != ''").groupBy("file_name").agg(
         F.max_by("sha256", F.struct("processed_at", "run_id")).alias("ledger_sha256"),
         F.max_by("status", F.struct("processed_at", "run_id")).alias("ledger_status"),
     )

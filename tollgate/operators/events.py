@@ -106,7 +106,9 @@ def _event_id_key() -> Column:
     k = F.col("event_id_k")
     v = F.col("event_id_v")
     number = F.coalesce(
-        F.try_variant_get(v, "$", "decimal(38,18)").cast("string"), F.try_variant_get(v, "$", "double").cast("string")
+        F.try_variant_get(v, "$", "decimal(38,18)").cast("string"),
+        F.try_variant_get(v, "$", "decimal(38,0)").cast("string"),  # long whole numbers stay exact
+        F.try_variant_get(v, "$", "double").cast("string"),
     )
     return (
         F.when(F.col("_event_id_missing"), F.lit(None))

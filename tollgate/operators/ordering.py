@@ -3,8 +3,8 @@
 A window partitioned by a key sends every row of that key to one task; when
 one key holds a third of the feed, that task does a third of the work. Here
 the first position per key is found with an aggregate (partial aggregation
-collapses a hot key on the map side) and joined back; adaptive execution
-splits a skewed join partition or broadcasts the per-key side when it is small.
+collapses a hot key on the map side) and joined back on the position. Positions
+are unique, so neither a hot key nor rows without a key gather in one task.
 """
 
 from __future__ import annotations
@@ -32,12 +32,13 @@ def flag_first(df: DataFrame, key: Column, order_cols: Sequence[str], out: str =
     firsts = (
         df.where(F.col("_key").isNotNull())
         .groupBy("_key")
-        .agg(F.min("_pos").alias("_first_pos"))
+        .agg(F.min("_pos").alias("_pos"))
+        .select("_pos", F.lit(True).alias("_found"))
     )
-    joined = df.join(firsts, on="_key", how="left")
+    joined = df.join(firsts, on="_pos", how="left")
     return joined.withColumn(
-        out, F.when(F.col("_key").isNotNull(), F.col("_pos") == F.col("_first_pos"))
-    ).drop("_key", "_pos", "_first_pos")
+        out, F.when(F.col("_key").isNotNull(), F.coalesce("_found", F.lit(False)))
+    ).drop("_key", "_pos", "_found")
 
 
 def first_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], last: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import deliveries as dl
@@ -256,18 +256,29 @@ def delivery_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole runs ----------------------------------------------------------------------
 
 
-def ledger_rows(outcomes: DataFrame, run_id: str, processed_at: dt.datetime) -> DataFrame:
-    """Ledger rows for processed versions; deferred files do not claim their name."""
-    return outcomes.where(
+def utc(moment: dt.datetime) -> Column:
+    """A timestamp without zone, whatever zone the driver's machine is in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ledger_rows(outcomes: DataFrame, ledger: DataFrame, run_id: str, processed_at: dt.datetime) -> DataFrame:
+    """Rows that a run adds to ``ledger``; deferred files do not claim their name.
+
+    Deliveries without a digest can't be told from their repeats by the
+    classification, so those that the ledger already has are left out here.
+    """
+    known = ledger.where("sha256 = ''").select("file_name", "sha256", "reason").distinct()
+    rows = outcomes.where(
         F.col("outcome").isin("validated", "quarantined")
     ).select(
         "file_name",
         F.coalesce(F.col("declared_sha256"), F.lit("")).alias("sha256"),
         F.col("outcome").alias("status"),
         "reason",
-        F.lit(processed_at).cast("timestamp_ntz").alias("processed_at"),
+        utc(processed_at).alias("processed_at"),
         F.lit(run_id).alias("run_id"),
     )
+    return rows.join(known, ["file_name", "sha256", "reason"], "left_anti")
 
 
 def batch_run(zone: DropZone, folder: str, run_id: str, processed_at: dt.datetime) -> DataFrame:
@@ -289,7 +300,7 @@ def batch_run(zone: DropZone, folder: str, run_id: str, processed_at: dt.datetim
             "declared_sha256",
         )
         outcomes = materialize(outcomes, f"{folder}/outcomes")
-        ledger_rows(outcomes, run_id, processed_at).write.mode("append").parquet(f"{folder}/ledger_append")
+        ledger_rows(outcomes, zone.ledger, run_id, processed_at).write.mode("append").parquet(f"{folder}/ledger_append")
         return outcomes.drop("declared_sha256")
     finally:
         classified.unpersist()
@@ -344,7 +355,7 @@ def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("actual_sha256").alias("sha256"),
         "status",
         "reason",
-        F.lit(now).cast("timestamp_ntz").alias("processed_at"),
+        utc(now).alias("processed_at"),
         F.lit(run_id).alias("run_id"),
         "replay_reason",
     ).write.mode("append").parquet(f"{folder}/ledger_append")
@@ -371,7 +382,7 @@ def delivery_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome_paths: list[tuple[dt.date, str]] = []
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        visible = objects.where(F.col("modified_at") < F.lit(end).cast("timestamp_ntz"))
+        visible = objects.where(F.col("modified_at") < utc(end))
         decided = None
         if outcome_paths:
             earlier = spark.read.schema(OUTCOME_SCHEMA).parquet(*[p for _, p in outcome_paths])

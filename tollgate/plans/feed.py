@@ -296,7 +296,7 @@ def top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_identity() -> tuple[str, dt.datetime]:
     """A run id and start time, fixed once per job run."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     return f"run-{uuid.uuid4().hex[:12]}", now
 
 

@@ -92,7 +92,7 @@ def replica_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the log as Parquet in change order, then apply it to a replica table."""
     folder = run_folder(spark, "customer_replication")
-    _log(spark, data_dir).repartitionByRange("seq").sortWithinPartitions("seq").write.mode("append").parquet(f"{folder}/log")
+    _log(spark, data_dir).repartitionByRange("seq", "customer_id").sortWithinPartitions("seq", "customer_id").write.mode("append").parquet(f"{folder}/log")
     replica = cdc.replica_state(spark.read.parquet(f"{folder}/log"))
     replica.write.mode("overwrite").parquet(f"{folder}/replica")
     return spark.read.parquet(f"{folder}/replica")

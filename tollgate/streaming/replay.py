@@ -1,8 +1,8 @@
 """Land a stored table into a file-stream source folder, one arrival at a time.
 
 The rows are split into ``arrivals`` slices by quantiles of an ordering
-column (every row falls in exactly one slice) and each slice is written as
-``files_per_arrival`` Parquet files. A job started between arrivals sees only
+column (every row falls in exactly one slice) and each slice is written by as
+many tasks as read the table. A job started between arrivals sees only
 what has landed so far; restarting it with the same checkpoint picks up the
 next arrival without rereading the earlier ones.
 """
@@ -33,7 +33,7 @@ def arrival_bounds(df: DataFrame, order_col: str, arrivals: int) -> list[float]:
 
 
 def land_arrivals(
-    df: DataFrame, source_dir: str, order_col: str, arrivals: int = 2, files_per_arrival: int = 4
+    df: DataFrame, source_dir: str, order_col: str, arrivals: int = 2
 ) -> Iterator[int]:
     """Write slice after slice into ``source_dir``; yield the slice index after each."""
     bounds = arrival_bounds(df, order_col, arrivals)
@@ -48,5 +48,5 @@ def land_arrivals(
             cond = cond & (o < hi)
         if i == 0:
             cond = cond | o.isNull()
-        df.where(cond).repartition(files_per_arrival).write.mode("append").parquet(source_dir)
+        df.where(cond).write.mode("append").parquet(source_dir)
         yield i
