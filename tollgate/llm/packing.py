@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -39,14 +40,14 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 class WordIds(dict):
-    """Token ids (little-endian, 4 bytes each) by a word with its leading space."""
+    """Token ids (4 bytes each) of words that follow a space."""
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def text(self, text: str) -> bytes:
         """Ids of a whole text. Tokens never span a single space before a word, so words are encoded once."""
@@ -56,13 +57,13 @@ class WordIds(dict):
             words = text.split(" ")
         if len(words) < 2 or not words[0] or not words[-1]:
             return self.encode([text])[0]
-        words = [words[0], *[f" {w}" for w in words[1:]]]
+        first, *words = words
         if missing := [w for w in {*words} if w not in self]:
             if len(self) > 500_000:
                 self.clear()
                 missing = [*{*words}]
-            self.update(zip(missing, self.encode(missing), strict=True))
-        return b"".join(map(self.__getitem__, words))
+            self.update(zip(missing, self.encode([f" {w}" for w in missing]), strict=True))
+        return self.encode([first])[0] + b"".join(map(self.__getitem__, words))
 
 
 @cache
