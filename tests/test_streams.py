@@ -9,6 +9,7 @@ import json
 
 import pytest
 from helpers import write_tables
+from pyspark.sql import functions as F
 
 from tollgate.plans import streams
 
@@ -147,6 +148,49 @@ def test_streaming_jobs_match_batch(spark, stream_dir):
     assert summary == {"stored": (5, 3), "quarantined": (7, 2), "retry": (3, 1)}
 
 
+def test_retry_attempts(spark, tmp_path):
+    """A message is settled by its first attempt that isn't to be retried, or by its third."""
+    good, odd = _payload(event_id="a", email="a@example.com"), _payload(event_id="b", email=7)
+    # Made-up deliveries: (number, message, payload, fault of the event store).
+    given = [
+        (1, "passes", good, "busy"), (2, "fails", odd, None), (3, "hot", good, "busy"), (4, "open", good, "busy"),
+        (5, "passes", good, None), (6, "fails", good, "busy"), (7, "bad", _payload(email="none"), "busy"), (8, "fails", odd, None),
+        (9, "passes", good, "busy"), (10, "fails", good, None), (11, "bad", good, None), (12, "open", odd, None),
+        *[(n, "hot", good, "busy") for n in range(13, 60)],
+    ]
+    rows = [(n, T0 + dt.timedelta(minutes=n), json.dumps({"messageId": m, "body": p}), e) for n, m, p, e in given]
+    rows += [rows[0], rows[3], rows[3], (60, T0, json.dumps({"body": good}), None), (61, T0, "no envelope", None)]
+    folder = write_tables(spark, str(tmp_path), {"queue_deliveries": (rows, "delivery_no bigint, received_at timestamp_ntz, record string, store_error string")})
+    got = {r.message_id: tuple(r)[1:] for r in streams.stream_retry_attempts(spark, folder).collect()}
+    at = lambda n: T0 + dt.timedelta(minutes=n)
+    assert got == {
+        "passes": (2, "stored", None, at(5)),
+        "fails": (3, "quarantined", "email_not_string", at(8)),
+        "hot": (3, "quarantined", "store_failed", at(14)),
+        "open": (2, "retry", "email_not_string", at(12)),
+        "bad": (1, "quarantined", "invalid email", at(7)),
+    }
+
+
+def test_cut_off_replica_batch_is_replayed(spark, stream_dir, tmp_path):
+    """A version without its success mark is what a batch leaves when it is cut off."""
+    from tollgate.streaming import jobs
+
+    replica, source = f"{tmp_path}/replica", f"{stream_dir}/replica_changes.parquet"
+    jobs.load_replica(spark.read.parquet(f"{stream_dir}/replica_snapshot.parquet"), replica)
+    half = spark.read.parquet(f"{replica}/version=-1").where("customer_id = 'k1'").withColumn("seq", F.lit(99).cast("bigint"))
+    half.write.partitionBy("bucket").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{replica}/version=0")
+    assert {r.customer_id: r.seq for r in jobs.live_replica(replica, spark).collect()} == {"k1": -1, "k2": -1, "k3": -1}
+    changes = jobs.file_stream(spark, source, spark.read.parquet(source).schema)
+    jobs.upsert_stream(changes, [C], replica, f"{tmp_path}/checkpoint")
+    assert {r.customer_id: r.seq for r in jobs.live_replica(replica, spark).collect()} == {"k1": 1, "k2": 3, "k7": 5, "k4": 8}
+
+
+def test_no_valid_message_gives_no_window(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), {"live_messages": ([MESSAGES[9]], MESSAGE_SCHEMA)})
+    assert streams.live_category_windows(spark, folder).collect() == []
+
+
 def _valid_messages():
     out = {}
     for offset, part, received, value in MESSAGES:

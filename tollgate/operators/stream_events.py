@@ -145,6 +145,56 @@ def retries(routed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_attempts(deliveries: DataFrame) -> DataFrame:
+    """Each queue delivery as an attempt at its message; one that the event store refused is to be retried.
+
+    Deliveries without a message id cannot be counted and are left out.
+    """
+    routed = route_events(decode_envelopes(deliveries)).where(F.col("message_id").isNotNull())
+    refused = (F.col("route") == "stored") & F.col("store_error").isNotNull()
+    return routed.select(
+        "message_id",
+        "delivery_no",
+        "received_at",
+        F.when(refused, F.lit("retry")).otherwise(F.col("route")).alias("route"),
+        F.when(refused, F.lit("store_failed")).otherwise(F.col("reason")).alias("reason"),
+        "record",
+    )
+
+
+def first_attempts(attempts: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` deliveries of each message; copies of a delivery count once.
+
+    The rank filter keeps that many rows a message in every task before the
+    shuffle, so a message that is delivered very often fills no task.
+    """
+    in_order = Window.partitionBy("message_id").orderBy("delivery_no")
+    distinct = attempts.dropDuplicates(["message_id", "delivery_no"])
+    return distinct.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= most).drop("_rank")
+
+
+def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
+    """Per message: attempts up to the one that settled it, outcome, reason, time and record of the last one.
+
+    A message is settled by its first attempt that is not a retry, or else by
+    attempt number ``max_attempts``, which quarantines it.
+    """
+    attempt = F.struct("delivery_no", "route", "reason", "received_at", "record")
+    grouped = first_attempts(attempts, max_attempts).groupBy("message_id").agg(F.sort_array(F.collect_list(attempt)).alias("all"))
+    settled = F.expr("array_position(transform(all, a -> a.route != 'retry'), true)")
+    counted = grouped.withColumn("attempts", F.when(settled > 0, settled).otherwise(F.size("all")).cast("bigint"))
+    last = counted.withColumn("last", F.expr("element_at(all, cast(attempts AS int))"))
+    exhausted = (F.col("last.route") == "retry") & (F.col("attempts") >= max_attempts)
+    return last.select(
+        "message_id",
+        "attempts",
+        F.when(exhausted, F.lit("quarantined")).otherwise(F.col("last.route")).alias("outcome"),
+        "last.reason",
+        F.col("last.received_at").alias("last_attempt_at"),
+        "last.record",
+    )
+
+
 def quarantine_summary(routed: DataFrame) -> DataFrame:
     """Per arrival day, route and reason: records and share of that day's records."""
     per = routed.groupBy(F.to_date("arrived_at").alias("arrival_date"), "route", "reason").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.operators import cdc, live, stream_events as se
 from tollgate.session import run_folder
 from tollgate.sources.tables import read_table, spread
+from tollgate.sources.writers import materialize
 from tollgate.streaming import jobs
 from tollgate.streaming.replay import land_arrivals
 
@@ -35,12 +36,18 @@ def stream_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest payload of each event id to the event store; return the store."""
     store = se.keyed_store(se.stored_events(_routed(spark, data_dir)))
+    store = materialize(store, f"{run_folder(spark, 'keyed_event_store')}/store")
     return store.select("event_id", "customer_id", "email", "amount", "record_offset")
 
 
 def dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.dead_letters(_routed(spark, data_dir))
+    """Write a quarantine entry and an alert for each rejected record; return them side by side."""
+    folder = run_folder(spark, "dead_letter_alerts")
+    letters = materialize(se.dead_letters(_routed(spark, data_dir)), f"{folder}/quarantine")
+    letters.select("record_offset", "shard", "alert_message").write.parquet(f"{folder}/alerts")
+    return letters
 
 
 def stream_retry_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +139,18 @@ def event_stream_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.route_summary(f"{folder}/out", spark)
 
 
+def stream_retry_attempts(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
+    """Count the attempts at each queue message across restarts; those that keep failing are quarantined."""
+    folder = run_folder(spark, "stream_retry_attempts")
+    table = read_table(spark, data_dir, "queue_deliveries")
+    time = table.schema["received_at"].dataType.simpleString()
+    for _ in land_arrivals(table, f"{folder}/source", "delivery_no", ARRIVALS):
+        stream = jobs.file_stream(spark, f"{folder}/source", table.schema)
+        jobs.count_attempts(stream, f"{folder}/out", f"{folder}/checkpoint", max_attempts, time)
+    outcomes = se.message_outcomes(jobs.attempt_log(f"{folder}/out", spark, time), max_attempts)
+    return outcomes.select("message_id", "attempts", "outcome", "reason", "last_attempt_at")
+
+
 def realtime_trim_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim real-time messages as a stream into a Parquet sink; return the sink."""
     folder = run_folder(spark, "realtime_trim_stream")

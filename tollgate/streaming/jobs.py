@@ -137,6 +137,46 @@ def store_view(out_dir: str, spark: SparkSession) -> DataFrame:
     return se.keyed_store(spark.read.parquet(f"{out_dir}/store_log"))
 
 
+ATTEMPT_SCHEMA = (
+    "message_id string, delivery_no bigint, received_at {time}, route string, reason string, record string, batch_id bigint"
+)
+
+
+def count_attempts(
+    deliveries: DataFrame, out_dir: str, checkpoint: str, max_attempts: int = 3, time: str = "timestamp_ntz"
+) -> None:
+    """Log the attempts at each queue message and quarantine what keeps failing.
+
+    Each batch adds at most ``max_attempts`` deliveries a message to the log, which
+    is all that can decide its outcome. Messages that the batch brings into
+    quarantine get an entry and an alert. All outputs overwrite the partition of
+    their batch, so a replayed batch changes nothing.
+    """
+    routed = se.delivery_attempts(deliveries)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(se.first_attempts(batch, max_attempts), f"{out_dir}/attempts", batch_id)
+        log = attempt_log(out_dir, batch.sparkSession, time).where(F.col("batch_id") <= batch_id)
+        touched = log.where(F.col("batch_id") == batch_id).select("message_id").distinct()
+        log = log.join(touched, "message_id", "left_semi")
+        now = se.message_outcomes(log, max_attempts).where("outcome = 'quarantined'")
+        before = se.message_outcomes(log.where(F.col("batch_id") < batch_id), max_attempts).where("outcome = 'quarantined'")
+        fresh = now.join(before, "message_id", "left_anti")
+        _write_batch(fresh.select("message_id", "attempts", F.col("reason").alias("error"), "record"), f"{out_dir}/quarantine", batch_id)
+        _write_batch(fresh.select("message_id", F.col("reason").alias("alert_message")), f"{out_dir}/alerts", batch_id)
+
+    run_available(
+        lambda: routed.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def attempt_log(out_dir: str, spark: SparkSession, time: str = "timestamp_ntz") -> DataFrame:
+    return spark.read.schema(ATTEMPT_SCHEMA.format(time=time)).parquet(f"{out_dir}/attempts")
+
+
 def window_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Per category and minute: running counts and totals, late events included.
 
@@ -154,8 +194,12 @@ def window_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
 
-def final_windows(out_dir: str, spark: SparkSession) -> DataFrame:
-    updates = spark.read.parquet(f"{out_dir}/window_updates")
+WINDOW_UPDATES = "category string, window_start {time}, event_count bigint, total_amount double, batch_id bigint"
+
+
+def final_windows(out_dir: str, spark: SparkSession, time: str = "timestamp_ntz") -> DataFrame:
+    """The latest update of each window; no rows if no valid message came."""
+    updates = spark.read.schema(WINDOW_UPDATES.format(time=time)).parquet(f"{out_dir}/window_updates")
     latest = updates.groupBy("category", "window_start").agg(
         F.max_by(F.struct("event_count", "total_amount"), "batch_id").alias("w")
     )
@@ -169,8 +213,25 @@ def _bucket(col: str = "customer_id", buckets: int = REPLICA_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _version_folders(spark: SparkSession, replica_dir: str, before: int | None) -> list[str]:
+    """Folders of the completely written versions, of earlier batches than ``before`` if given."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(replica_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    numbers = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+    found = [f"{replica_dir}/version={n}" for n in numbers if before is None or n < before]
+    return [f for f in found if path_exists(spark, f"{f}/_SUCCESS")]
+
+
+def _replica(spark: SparkSession, replica_dir: str, before: int | None = None) -> DataFrame:
+    """Replica rows with tombstones: each bucket from the newest version that holds it."""
+    versions = spark.read.option("basePath", replica_dir).parquet(*_version_folders(spark, replica_dir, before))
+    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["bucket", "version"]).drop("version")
+
+
 def load_replica(snapshot: DataFrame, replica_dir: str, buckets: int = REPLICA_BUCKETS) -> None:
-    """Write the full load as the initial replica state, bucketed by key."""
+    """Write the full load as the first version of the replica, bucketed by key."""
     state = snapshot.select(
         "customer_id",
         "email",
@@ -178,7 +239,9 @@ def load_replica(snapshot: DataFrame, replica_dir: str, buckets: int = REPLICA_B
         F.lit(cdc.SNAPSHOT_SEQ).cast("bigint").alias("seq"),
         F.lit(False).alias("deleted"),
     )
-    state.withColumn("bucket", _bucket(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(replica_dir)
+    state.withColumn("bucket", _bucket(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{replica_dir}/version=-1"
+    )
 
 
 def upsert_stream(
@@ -186,24 +249,21 @@ def upsert_stream(
 ) -> None:
     """Merge each batch of changes into the replica by key, in seq order.
 
-    Only the buckets a batch touches are rewritten (dynamic partition
-    overwrite). Deletes stay as tombstones so an older change arriving later
-    cannot revive a key; replaying a batch changes nothing.
+    A batch writes the buckets it touches as a new version and leaves earlier
+    versions as they are. A batch that was cut off left no complete version, so
+    its replay starts from the same rows as the first try. Deletes stay as
+    tombstones so an older change arriving later cannot revive a key.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         entries = batch.where(F.col("table_name").isin(tables)).dropDuplicates(["seq"]).select(*cdc.LOG_COLUMNS)
         incoming = cdc.as_state(entries).withColumn("bucket", _bucket(buckets=buckets)).persist()
         touched = incoming.select("bucket").distinct()
-        current = spark.read.parquet(replica_dir).join(touched, "bucket", "left_semi")
+        current = _replica(batch.sparkSession, replica_dir, batch_id).join(touched, "bucket", "left_semi")
         merged = cdc.merge_changes(current.drop("bucket"), incoming.drop("bucket"))
-        merged = merged.withColumn("bucket", _bucket(buckets=buckets))
-        staged = f"{replica_dir}_staging/{batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(replica_dir)
+        merged.withColumn("bucket", _bucket(buckets=buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{replica_dir}/version={batch_id}"
+        )
         incoming.unpersist()
 
     run_available(
@@ -216,4 +276,4 @@ def upsert_stream(
 
 def live_replica(replica_dir: str, spark: SparkSession) -> DataFrame:
     """Replica rows without tombstones."""
-    return spark.read.parquet(replica_dir).where(~F.col("deleted")).select(*cdc.REPLICA_COLUMNS)
+    return _replica(spark, replica_dir).where(~F.col("deleted")).select(*cdc.REPLICA_COLUMNS)
