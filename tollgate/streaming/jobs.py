@@ -194,12 +194,12 @@ def window_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     )
 
 
-WINDOW_UPDATES = "category string, window_start {time}, event_count bigint, total_amount double, batch_id bigint"
+WINDOW_UPDATES = "category string, window_start timestamp, event_count bigint, total_amount double, batch_id bigint"
 
 
-def final_windows(out_dir: str, spark: SparkSession, time: str = "timestamp_ntz") -> DataFrame:
+def final_windows(out_dir: str, spark: SparkSession) -> DataFrame:
     """The latest update of each window; no rows if no valid message came."""
-    updates = spark.read.schema(WINDOW_UPDATES.format(time=time)).parquet(f"{out_dir}/window_updates")
+    updates = spark.read.schema(WINDOW_UPDATES).parquet(f"{out_dir}/window_updates")
     latest = updates.groupBy("category", "window_start").agg(
         F.max_by(F.struct("event_count", "total_amount"), "batch_id").alias("w")
     )
