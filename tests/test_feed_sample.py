@@ -123,3 +123,14 @@ def test_top_customers(spark, feed_dir):
     rows = feed.top_active_customers(spark, feed_dir).collect()
     assert {r.customer_id for r in rows if r.event_count} == {"k-102", "k-105"}
     assert rows[0].rank == 1 and rows[0].share_percent == 50.0
+
+
+def test_amount_text_is_kept(spark):
+    from tollgate.operators import events
+
+    # Made-up amounts; another amount further inside the line comes first.
+    given = ["49.950", "1e3", '"7.0"', "null", "true", "12345678901234567890.1234567890123", "-0.0", "5"]
+    lines = [("f", i, '{"n": {"amount": 6}, "amount" : %s}' % a) for i, a in enumerate(given)]
+    parsed = events.parse_event_lines(spark.createDataFrame(lines, "source_file string, line_number long, line string"))
+    got = {r.line_number: r.amount_json for r in events.extract_event_fields(parsed).collect()}
+    assert [got[i] for i in range(len(given))] == given

@@ -70,6 +70,9 @@ def extract_event_fields(parsed: DataFrame) -> DataFrame:
     texts = [F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS]
     amount_json = F.expr(
         "CASE WHEN amount_k = 'null' THEN 'null' WHEN amount_k = 'string' THEN to_json(amount_v) "
+        # JSON functions rewrite numbers (49.950 as 49.95), so the token comes from the line: the one with the parsed value.
+        "WHEN amount_k = 'number' THEN coalesce(get(filter(regexp_extract_all(line, '\"amount\"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1), "
+        "t -> try_cast(t AS double) = try_variant_get(amount_v, '$', 'double')), 0), to_json(amount_v)) "
         "WHEN amount_k IS NOT NULL THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
     )
     amount_text = F.expr(
