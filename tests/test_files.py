@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from helpers import CUSTOMER_CODES, CUSTOMER_ROWS, EVENT_CODES, EVENT_LINES
 
+from tollgate.operators.customers import CUSTOMER_FIELDS
 from tollgate.plans import feed
 from tollgate.sources.files import read_customer_csv, read_event_lines
 
@@ -69,3 +71,10 @@ def test_jsonl_export_round_trip(spark, tmp_path):
     raw = [json.loads(line) for p in (tmp_path / "customers_rejected").glob("part-*") for line in p.read_text().splitlines()]
     assert all(list(r) == sorted(r) and list(r["record"]) == sorted(r["record"]) for r in raw)
     assert any(r["record"]["customer_id"] == "" for r in raw)
+
+
+def test_reordered_header_is_refused(spark, tmp_path):
+    names = list(reversed(CUSTOMER_FIELDS))
+    (tmp_path / "c.csv").write_text(",".join(names) + "\n" + ",".join(f"v{i}" for i in range(len(names))) + "\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_customer_csv(spark, f"{tmp_path}/c.csv", f"{tmp_path}/scratch")

@@ -60,11 +60,13 @@ def read_customer_csv(spark: SparkSession, paths: str | list[str], scratch: str)
 
     Quoted fields may hold commas, doubled quotes and line breaks; blank lines
     are skipped and not numbered; empty fields stay empty text (not null).
+    A file whose header names other columns, or another order, fails the read.
     """
     schema = ", ".join(f"{f} string" for f in CUSTOMER_FIELDS)
     raw = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", NULL_SENTINEL)
