@@ -2,16 +2,19 @@
 
 Suffixes are ranked by their first ``LENGTH`` bytes with a difference cover
 modulo 3. Only suffixes at two of three positions are sorted: triples of letters
-get names in sorted order, triples of names get names again, until a name stands
+get names in sorted order, and triples of names get names again, which then stand
 for nearly ``LENGTH`` bytes. The remaining suffixes are merged in by a leading
 byte or two and the name that follows. Suffixes that then stand side by side with
-equal prefixes are repeats.
+equal prefixes are repeats. A letter is a 64-bit hash of ``LETTER`` bytes, so the
+order is not that of an alphabet; equal prefixes stand side by side all the same.
 
 Before that, text that can't repeat, or is known to, is set aside. Each string of
 ``LENGTH`` bytes names its smallest inner hash (a content-defined anchor). Strings
 with an anchor of their own are unique. Neighbouring strings with a common anchor
 form a unit, and units with equal contents repeat as a whole. One unit of each
-content is left to be sorted, where its anchor also stands in other contents.
+content is left over, where its anchor also stands in other contents. What short
+anchors leave over is sifted again with longer ones, which tell more strings apart
+but form more units; the rest is sorted.
 
 Strings are judged on the input, never across documents. ``doc_id`` identifies a
 text: rows that repeat it must repeat the text, and rows without it are left out.
@@ -25,108 +28,167 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.common import mixed, read_documents, stage, text_chunks
 
 LENGTH = 200
-#: Bytes hashed for an anchor. The hash's upper bits are compared, with the position breaking ties.
-ANCHOR = 48
+#: Bytes hashed for an anchor, at first and then for what is left over.
+ANCHORS = (48, 184)
+#: Anchors compare the hash's upper bits, with the position breaking ties.
 _PLACE_BITS = np.uint64(30)
-#: Bytes of a first letter, and the distances (in letters of the level) at which names are combined:
-#: 6, 18, 54, 162 and at last 198 bytes.
-LETTER = 6
-LEVELS = ((2, 4), (6, 12), (18, 36), (12, 12))
-
-
-def units(text: bytes) -> list[tuple[int, int, int, int]]:
-    """``(start, stop, anchor, content)``: runs of string starts with a common anchor, and hashes of both."""
-    if len(text) < LENGTH:
-        return []
-    have = mixed(np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).copy())
-    for shift in (8, 16, 16):
-        have = mixed(have[:-shift] * np.uint64(0x9E3779B97F4A7C15) + have[shift:])
+#: Bytes of a letter, of a triple of letters and of a triple of names.
+LETTER = 22
+TRIPLE, NAMED = 3 * LETTER, 9 * LETTER
+
+
+def string_hashes(data: bytes, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes (8 or more) at each position."""
+    if len(data) < width:
+        return np.empty(0, np.uint64)
+    have, span = mixed(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()), 8
+    while span < width:
+        step = min(span, width - span)
+        have = mixed(have[:-step] * np.uint64(0x9E3779B97F4A7C15) + have[step:])
+        span += step
+    return have
+
+
+class Texts:
+    """The texts of a chunk (``doc_id, base, text``) in one string of bytes, so that arrays span all of them."""
+
+    def __init__(self, chunk: pa.RecordBatch) -> None:
+        parts = chunk.column("text").to_pylist()
+        self.data = b"".join(parts)
+        self.doc, self.base = (chunk.column(c).to_numpy() for c in ("doc_id", "base"))
+        self.sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.offsets = np.cumsum(self.sizes) - self.sizes
+
+    def starts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each start of a string of ``length`` bytes within a text: the text's number, and the place in ``data``."""
+        count = np.maximum(self.sizes - length + 1, 0)
+        owner = np.repeat(np.arange(len(count)), count)
+        return owner, np.arange(len(owner)) + (self.offsets - np.cumsum(count) + count)[owner]
+
+
+def units(texts: Texts, anchor: int) -> list[np.ndarray]:
+    """Text number, first and last place, anchor hash and contents hash of each run of strings with a common anchor."""
+    owner, place = texts.starts(LENGTH)
+    if not len(place):
+        return [np.empty(0, np.int64)] * 5
+    have = string_hashes(texts.data, anchor)
     least = ((have >> _PLACE_BITS) << _PLACE_BITS) | np.arange(len(have), dtype=np.uint64)
-    width, span = LENGTH - ANCHOR + 1, 1
+    width, span = LENGTH - anchor + 1, 1
     while span < width:
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    anchor = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
-    stops = np.append(starts[1:] - 1, len(anchor) - 1)
-    names = have[anchor[starts]].view(np.int64).tolist()
+    at = (least[place] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    first = np.concatenate([[0], np.flatnonzero((np.diff(at) != 0) | (np.diff(owner) != 0)) + 1])
+    starts, stops = place[first], place[np.append(first[1:], len(at)) - 1]
     # The anchor's place within the unit belongs to its content: equal contents then have equal anchors.
-    return [
-        (s, e, name, int.from_bytes(xxhash.xxh3_64_digest(text[s : e + LENGTH]), "big", signed=True))
-        for s, e, name in zip(starts.tolist(), stops.tolist(), names, strict=True)
-    ]
+    contents = [xxhash.xxh3_64_intdigest(texts.data[s : e + LENGTH]) for s, e in zip(starts.tolist(), stops.tolist(), strict=True)]
+    return [owner[first], starts, stops, have[at[first]].view(np.int64), np.array(contents, np.uint64).view(np.int64)]
 
 
-def _all_units(docs: DataFrame) -> DataFrame:
+def _all_units(texts: DataFrame, anchor: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
-                rows = [(d, *u) for d, t in zip(*(chunk.column(c).to_pylist() for c in ("doc_id", "text")), strict=True) for u in units((t or "").encode())]
-                columns = zip(*rows, strict=True) if rows else [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "stop", "anchor", "content"])
+                own = Texts(chunk)
+                owner, starts, stops, names, contents = units(own, anchor)
+                base = own.base[owner]
+                shift = base - own.offsets[owner]
+                columns = [own.doc[owner], base, starts + shift, stops + shift, names, contents]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "base", "start", "stop", "anchor", "content"])
 
-    return docs.mapInArrow(run, "doc_id bigint, start bigint, stop bigint, anchor bigint, content bigint")
+    return texts.mapInArrow(run, "doc_id bigint, base bigint, start bigint, stop bigint, anchor bigint, content bigint")
 
 
-def _letters(stretches: DataFrame) -> DataFrame:
-    """First letters at the sampled positions of ``stretches`` (``stretch, bytes``), with the bytes around a full name."""
+def sift(texts: DataFrame, anchor: int) -> tuple[DataFrame, DataFrame]:
+    """Ranges of starts (``doc_id, start, stop``) in ``texts`` (``doc_id, base, text``): known repeats, and what is left over."""
+    found = stage(_all_units(texts, anchor), "units")
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    contents = found.join(shared, "anchor").groupBy("anchor", "content")
+    contents = stage(contents.agg(F.min(F.struct("doc_id", "base", "start", "stop")).alias("first"), F.count("*").alias("n")), "contents")
+    whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop")
+    several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
+    return whole, contents.join(several, "anchor").select("first.*")
+
+
+def cut_out(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bytes of all strings that start in ``ranges`` (``doc_id, base, start, stop``), in the form of ``texts``."""
+    part = F.substr("text", (F.col("start") - F.col("base") + 1).cast("int"), (F.col("stop") - F.col("start") + LENGTH).cast("int"))
+    return texts.join(ranges, ["doc_id", "base"]).select("doc_id", F.col("start").alias("base"), part.alias("text"))
+
+
+def _triples(texts: DataFrame) -> DataFrame:
+    """Triples of letters at the sampled positions ``at`` and one and two triples further (``part``).
+
+    ``rest0`` to ``rest2`` are the two bytes that a name at ``at`` lacks of the
+    string that starts there, one byte or two bytes earlier; -1 if ``texts``
+    doesn't hold that string.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for stretch, value in zip(batch.column("stretch").to_pylist(), batch.column("bytes").to_pylist(), strict=True):
-                data = np.frombuffer(value, np.uint8).astype(np.int64)
-                at = np.arange(len(data) - LETTER + 1)
-                at = at[at % 3 > 0]
-                name = sum(data[at + k] << (8 * (LETTER - 1 - k)) for k in range(LETTER))
-                around = [np.where((at + k >= 0) & (at + k < len(data)), data[np.clip(at + k, 0, len(data) - 1)], -1) for k in (-2, -1, LENGTH - 2, LENGTH - 1)]
-                columns = [np.full(len(at), stretch), at % 3, at, name, *around]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["stretch", "class", "at", "name", "b2", "b1", "e1", "e2"])
-
-    return stretches.mapInArrow(run, "stretch bigint, class bigint, at bigint, name bigint, b2 bigint, b1 bigint, e1 bigint, e2 bigint")
-
-
-def repeated_strings(stretches: DataFrame) -> DataFrame:
-    """``stretch, start`` of every string of ``LENGTH`` bytes that occurs more than once in ``stretches``."""
-    named = _letters(stretches)
-    in_order = Window.partitionBy("stretch", "class").orderBy("at")
-    for near, far in LEVELS:
-        triples = named.withColumns({"second": F.lead("name", near).over(in_order), "third": F.lead("name", far).over(in_order)})
-        triples = stage(triples.where("third IS NOT NULL"), "triples")
-        names = triples.select("name", "second", "third").distinct().orderBy("name", "second", "third")
-        names = stage(names.withColumn("rank", F.monotonically_increasing_id()), "names")
-        named = triples.join(names, ["name", "second", "third"]).drop("name", "second", "third").withColumnRenamed("rank", "name")
-    # A name covers all of a string but two bytes: both after it, one on either side, or both before it.
-    key = lambda back, one, two: F.struct((F.col("at") - back).alias("start"), F.lit(back).alias("back"), F.col(one).alias("one"), F.col(two).alias("two"))
-    merged = named.select("stretch", "name", F.explode(F.array(key(0, "e1", "e2"), key(1, "b1", "e1"), key(2, "b2", "b1"))).alias("key"))
-    merged = stage(merged.select("stretch", "name", "key.*").where("one >= 0 AND two >= 0"), "merged-suffixes")
-    prefix = ["name", "back", "one", "two"]
+            for chunk in text_chunks(batch, 1_000_000):
+                own = Texts(chunk)
+                owner, place = own.starts(NAMED)
+                at = place - own.offsets[owner]
+                sampled = (at + own.base[owner]) % 3 > 0
+                owner, place, at = owner[sampled], place[sampled], at[sampled]
+                doc, position, size = own.doc[owner], at + own.base[owner], own.sizes[owner]
+                letters, value = string_hashes(own.data, LETTER).view(np.int64), np.frombuffer(own.data, np.uint8).astype(np.int32)
+                byte = lambda k, place=place, value=value: value[np.clip(place + k, 0, len(value) - 1)]
+                rests = [
+                    np.where((at >= back) & (at - back + LENGTH <= size), byte(one) * 256 + byte(two), -1).astype(np.int32)
+                    for back, one, two in ((0, NAMED, NAMED + 1), (1, -1, NAMED), (2, -2, -1))
+                ]
+                for part in range(3) if len(at) else ():
+                    triple = [letters[place + part * TRIPLE + k * LETTER] for k in range(3)]
+                    columns = [doc, position, np.full(len(at), part, np.int32), *triple, *rests]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "at", "part", "one", "two", "three", "rest0", "rest1", "rest2"])
+
+    return texts.mapInArrow(run, "doc_id bigint, at bigint, part int, one bigint, two bigint, three bigint, rest0 int, rest1 int, rest2 int")
+
+
+def name_triples(triples: DataFrame) -> DataFrame:
+    """``triples`` with a ``name`` in place of ``one, two, three``: names ascend as the triples do.
+
+    Triples that occur once are left out: no suffix that holds one can repeat.
+    """
+    triple = ["one", "two", "three"]
+    several = triples.groupBy(triple).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    names = stage(several.orderBy(triple).withColumn("name", F.monotonically_increasing_id()), "names")
+    return triples.join(names, triple).drop(*triple)
+
+
+def repeated_strings(texts: DataFrame) -> DataFrame:
+    """``doc_id, start`` of every string of ``LENGTH`` bytes that occurs more than once in ``texts`` (``doc_id, base, text``)."""
+    named = name_triples(_triples(texts)).groupBy("doc_id", "at")
+    parts = [F.max(F.when(F.col("part") == k, F.col("name"))).alias(c) for k, c in enumerate(("one", "two", "three"))]
+    named = named.agg(*parts, *(F.max(c).alias(c) for c in ("rest0", "rest1", "rest2"))).dropna(subset=["one", "two", "three"])
+    named = name_triples(stage(named, "triples"))
+    keys = F.array(*(F.struct((F.col("at") - k).alias("start"), F.lit(k).alias("back"), F.col(f"rest{k}").alias("rest")) for k in range(3)))
+    merged = named.select("doc_id", "name", F.explode(keys).alias("key")).select("doc_id", "name", "key.*").where("rest >= 0")
+    merged = stage(merged, "merged-suffixes")
+    prefix = ["name", "back", "rest"]
     equal = merged.groupBy(prefix).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return merged.join(equal, prefix).select("stretch", "start").distinct()
+    return merged.join(equal, prefix).select("doc_id", "start").distinct()
 
 
 def repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop``: ranges of starts of strings that occur more than once in ``docs``."""
-    found = stage(_all_units(docs), "units")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    contents = found.join(shared, "anchor").groupBy("anchor", "content")
-    contents = stage(contents.agg(F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n")), "contents")
-    whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop")
-
-    several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    due = contents.join(several, "anchor").select("first.*").withColumn("stretch", F.monotonically_increasing_id())
-    due = stage(due, "due")
-    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    stretches = due.join(docs, "doc_id").select("stretch", F.substr(data, (F.col("start") + 1).cast("int"), (F.col("stop") - F.col("start") + LENGTH).cast("int")).alias("bytes"))
-    single = repeated_strings(stretches).withColumnRenamed("start", "at").join(due, "stretch")
-    single = single.select("doc_id", (F.col("start") + F.col("at")).alias("start")).withColumn("stop", F.col("start"))
-    return whole.union(single)
+    texts = docs.select("doc_id", F.lit(0).cast("bigint").alias("base"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    known = []
+    for anchor in ANCHORS:
+        whole, rest = sift(texts, anchor)
+        known.append(whole)
+        texts = stage(cut_out(texts, stage(rest, "left-over")), "stretches")
+    single = repeated_strings(texts)
+    return known[0].union(known[1]).union(single.select("doc_id", "start", F.col("start").alias("stop")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
