@@ -110,7 +110,8 @@ def sift(texts: DataFrame, anchor: int) -> tuple[DataFrame, DataFrame]:
     """Ranges of starts (``doc_id, start, stop``) in ``texts`` (``doc_id, base, text``): known repeats, and what is left over."""
     found = stage(_all_units(texts, anchor), "units")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    contents = found.join(shared, "anchor").groupBy("anchor", "content")
+    # Written before it is grouped: so a frequent anchor may be joined by several tasks, which also count its contents ahead.
+    contents = stage(found.join(shared, "anchor"), "shared-anchors").groupBy("anchor", "content")
     contents = stage(contents.agg(F.min(F.struct("doc_id", "base", "start", "stop")).alias("first"), F.count("*").alias("n")), "contents")
     whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop")
     several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
