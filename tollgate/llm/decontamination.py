@@ -1,11 +1,11 @@
 """Finding passages of benchmark items in training documents.
 
-Each item contributes seeds: word trigrams, chosen along the item so that every
-stretch of it has one, always the rarest one that any document holds. A
-document that holds a seed is aligned with the item around that place by the
-Smith-Waterman algorithm over words, so copies with changed, added or missing
-words still score. The score is the share of the item that the alignment
-covers, less its edits.
+Every word trigram of an item is a seed: a copy is found as long as three words
+in a row are left of it, whatever other copies there are. Places that hold too
+few of the item's words for the least score are passed over. At the others, the
+document is aligned with the item by the Smith-Waterman algorithm over words, so
+copies with changed, added or missing words still score. The score is the share
+of the item that the alignment covers, less its edits.
 
 Case and ASCII punctuation do not count. Items with fewer than three words, and
 null texts on either side, match nothing. Rows may repeat.
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from tollgate.llm.common import WordHashes, read_documents, read_table, window_hashes
 
 SEED_WORDS = 3
-#: Every stretch of this many trigrams in an item has a seed.
-STRETCH = 8
 #: Least share of an item that an alignment has to cover.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
@@ -57,52 +55,44 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
 
 
 class Items:
-    """Benchmark items of one pass with an index of their trigrams."""
+    """Benchmark items of one pass with a sorted index of their trigrams."""
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         hashes = WordHashes()
         self.words = {i: w for i, t in rows if len(w := word_hashes(t, hashes)) >= SEED_WORDS}
-        self.grams = {i: window_hashes(w, SEED_WORDS) for i, w in self.words.items()}
-        self._index({g for own in self.grams.values() for g in own.tolist()})
-
-    def _index(self, wanted: set[int]) -> None:
-        self.wanted = np.array(sorted(wanted), np.uint64)
+        sizes = np.array([len(w) - SEED_WORDS + 1 for w in self.words.values()], np.int64)
+        grams = np.concatenate([np.empty(0, np.uint64), *(window_hashes(w, SEED_WORDS) for w in self.words.values())])
+        order = np.argsort(grams)
+        self.grams = grams[order]
+        self.item = np.repeat(np.fromiter(self.words, np.int64, len(self.words)), sizes)[order]
+        self.offset = (np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
         self.filter = np.zeros(1 << 22, bool)
-        self.filter[(self.wanted >> np.uint64(42)).astype(np.int64)] = True
-
-    def keep_seeds(self, documents: dict[int, int]) -> None:
-        """Keep the rarest trigram of each stretch, given the number of documents with each."""
-        self.places = defaultdict(list)
-        for i, grams in self.grams.items():
-            # One that no document holds, as where all copies are edited, can't lead to any.
-            count = np.array([documents.get(g, np.inf) for g in grams.tolist()])
-            starts = range(0, max(1, len(grams) - STRETCH + 1))
-            for at in {s + int(count[s : s + STRETCH].argmin()) for s in starts}:
-                self.places[int(grams[at])].append((i, at))
-        self._index({*self.places})
-
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where wanted trigrams start in ``words``, and which."""
+        self.filter[(grams >> np.uint64(42)).astype(np.int64)] = True
+
+    def places(self, words: np.ndarray) -> dict[int, list[int]]:
+        """Where in ``words`` each item would start, by every trigram that they share."""
         grams = window_hashes(words, SEED_WORDS)
         at = np.flatnonzero(self.filter[(grams >> np.uint64(42)).astype(np.int64)])
-        place = np.searchsorted(self.wanted, grams[at])
-        at = at[self.wanted.take(place, mode="clip") == grams[at]] if len(self.wanted) else at
-        return at, grams[at]
+        first = np.searchsorted(self.grams, grams[at])
+        n = np.searchsorted(self.grams, grams[at], "right") - first
+        index = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        near: dict[int, list[int]] = defaultdict(list)
+        for item, start in zip(self.item[index].tolist(), (np.repeat(at, n) - self.offset[index]).tolist(), strict=True):
+            near[item].append(start)
+        return near
 
     def leaks(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
         """``(item, score, start, end)`` of the best alignment of each item found in ``words``."""
-        near: dict[int, list[int]] = defaultdict(list)
-        for at, gram in zip(*(x.tolist() for x in self.hits(words)), strict=True):
-            for item, offset in self.places[gram]:
-                near[item].append(at - offset)
         found = []
-        for item, starts in near.items():
+        for item, starts in self.places(words).items():
             own, best = self.words[item], (0.0, 0, 0)
-            reach = len(own) // 2 + SEED_WORDS
+            reach = len(own)  # an alignment that scores enough has no more words added
             starts.sort()
             cuts = [0, *(k for k in range(1, len(starts)) if starts[k] - starts[k - 1] > reach), len(starts)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 low, high = max(0, starts[a] - reach), starts[b - 1] + len(own) + reach
+                if np.isin(own, words[low:high]).sum() < LEAST_SCORE * len(own):
+                    continue
                 score, end = align(own, words[low:high])
                 if score > best[0]:
                     best = (score, low, low + end)
@@ -113,25 +103,11 @@ class Items:
         return found
 
 
-def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """Items in groups of bounded size, each with its seeds chosen by their counts over all documents."""
+def _passes(benchmark: DataFrame) -> Iterator[Items]:
+    """Items in groups of bounded size."""
     rows = ((r.item_id, r.text) for r in benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator())
     while part := list(islice(rows, ITEMS_PER_PASS)):
-        items = Items(part)
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            hashes, found = WordHashes(), defaultdict(int)
-            for batch in batches:
-                for text in batch.column("text"):
-                    for gram in {*shared.value.hits(word_hashes(text.as_py(), hashes))[1].tolist()}:
-                        found[gram] += 1
-            grams = np.fromiter(found, np.uint64, len(found)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(found.values(), pa.int64())], ["gram", "n"])
-
-        counts = docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-        items.keep_seeds({r.gram % 2**64: r.n for r in counts})  # at most the items' own trigrams
-        yield items
+        yield Items(part)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -139,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id bigint, item_id bigint, score double, start_word int, end_word int"
     out = docs.sparkSession.createDataFrame([], schema)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    for items in _passes(docs, benchmark):
+    for items in _passes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -161,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
-    for items in _passes(docs, benchmark):
+    for items in _passes(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
