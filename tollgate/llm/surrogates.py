@@ -1,7 +1,9 @@
 """Replacing personal data by consistent surrogates, with SQL functions alone.
 
 Mentions of e-mail addresses, phone numbers, IPv4 addresses, payment cards,
-bank accounts (IBAN) and titled person names are found in each text. A mention
+bank accounts (IBAN) and titled person names are found in each text, and the
+surnames of these people also where they stand without a title. Phone numbers
+have an international prefix or an area code. A mention
 consists of parts, such as the mailbox and the domain of an address. Every part
 gets a surrogate drawn from a keyed digest: of the same kind and format, for
 names also of the same script and gender. Surrogates are checked against each
@@ -24,11 +26,19 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|господин|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа|г-жа"
 EMAIL = r"(?<![\p{L}\p{N}._+-])[\p{L}\p{N}._+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IPV4 = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\p{N}])"
-PHONE = r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}" + _END
+PHONE = _START + r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\((?:0|\d{2,4})\)[ .-]?)(?:\d[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}" + _END
 IBAN = _START + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _END
 CARD = _START + r"\d(?:[ -]?\d){12,18}" + _END
-PERSON = _START + rf"(?:{MALE}|{FEMALE}|Dr)\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?"
-MENTION = "|".join([EMAIL, IPV4, PHONE, IBAN, CARD, PERSON])
+#: National numbers: three groups such as 3-3-4 digits, or a leading zero and 9 to 12 digits that are no date.
+LOCAL_PHONE = r"(?=\d)(?<!\d[./-])" + _START + (
+    r"(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|(?!\d\d[ ./-]\d\d?[ ./-]\d{4}(?!\d))0\d(?:[ ./-]?\d){7,10}(?<=\d\d))"
+) + _END
+TITLE = rf"(?:{MALE}|{FEMALE}|Dr)\.? "
+#: Initials, or a word with a capital: also O'Brien, McDonald, Smith-Jones, al-Rashid.
+_NAME = r"(?:(?:\p{Lu}\.-?)++|(?:\p{Ll}{1,3}['’-])?\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+|-[\p{L}\p{M}]++)*+)"
+_PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|los|y|zu|ter|ten|bin|ibn|al|el) )*+"
+PERSON = _START + TITLE + _PARTICLES + _NAME + f"(?: {_PARTICLES}{_NAME})*+"
+MENTION = "|".join([EMAIL, IPV4, PHONE, IBAN, CARD, LOCAL_PHONE, PERSON])
 
 #: One syllable for each hexadecimal digit of a digest.
 LATIN = "la ri no ve ta mi so ke da lo ne vi ro sa te mo"
@@ -39,6 +49,7 @@ def _kind(mention: Column) -> Column:
     whole = lambda pattern: mention.rlike(f"^(?:{pattern})$")
     return (
         F.when(mention.contains("@"), "email").when(mention.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(mention.rlike(r"^[+(]"), "phone")
+        .when(mention.rlike(r"^\d(\D?\d){0,11}$"), "phone")
         .when(whole(r"[A-Z]{2}\d{2}[A-Z0-9 ]+"), "iban").when(mention.rlike(r"^\d"), "card").otherwise("person")
     )
 
@@ -47,19 +58,34 @@ def _parts(kind: Column, mention: Column) -> Column:
     """What surrogates are drawn for: ``(kind, value)``, equal for all spellings of the same thing."""
     part = lambda kind, value: F.struct(F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"), value.alias("value"))
     low, digits = F.lower(mention), F.regexp_replace(mention, r"\D", "")
-    names = F.slice(F.split(mention, " "), 2, 2)
+    names = _names(mention)
     script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     surname = part(F.concat(F.lit("surname_"), script), F.lower(F.element_at(names, -1)))
-    given = part(F.concat(F.lit("given_"), _gender(mention), F.lit("_"), script), F.lower(F.element_at(names, 1)))
+    given_kind = F.concat(F.lit("given_"), _gender(mention), F.lit("_"), script)
+    given = F.transform(F.slice(names, 1, F.size(names) - 1), lambda name: part(given_kind, F.lower(name)))
     return (
         F.when(kind == "email", F.array(part("mailbox", low), part("domain", F.substring_index(low, "@", -1))))
-        .when(kind == "person", F.when(F.size(names) > 1, F.array(given, surname)).otherwise(F.array(surname)))
+        .when(kind == "person", F.concat(given, F.array(surname)))
         .when(kind == "iban", F.array(part("iban", F.replace(mention, F.lit(" "), F.lit("")))))
         .when(kind == "ip", F.array(part("ip", mention)))
         .otherwise(F.array(part(kind, digits)))
     )
 
 
+def _names(person: Column) -> Column:
+    """The words of a person's name without the title, the surname last."""
+    return F.split(F.regexp_replace(person, f"^{TITLE}", ""), " ")
+
+
+def _pattern(mentions: Column) -> Column:
+    """What to look for in a text with these mentions: also its people's surnames alone."""
+    people = F.filter(mentions, lambda m: m.rlike(f"^{TITLE}"))
+    surnames = F.filter(F.transform(people, lambda m: F.element_at(_names(m), -1)), lambda name: name.rlike(r"^[\p{L}\p{M}'’-]{2,}$"))
+    # In falling order, so that a longer surname comes before one that it begins with.
+    alone = F.concat(F.lit(f"|{_START}(?:"), F.array_join(F.sort_array(F.array_distinct(surnames), asc=False), "|"), F.lit(f"){_END}"))
+    return F.concat(F.lit(MENTION), F.when(F.size(surnames) > 0, alone).otherwise(""))
+
+
 def _gender(mention: Column) -> Column:
     return F.when(mention.rlike(f"^(?:{FEMALE})[. ]"), "female").when(mention.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("any")
 
@@ -137,19 +163,24 @@ def _written(kind: Column, mention: Column, s: Column) -> Column:
 
     formatted = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), place), "")
     gender, cyrillic = _gender(mention), mention.rlike(r"\p{IsCyrillic}")
-    surname = F.concat(F.initcap(F.element_at(s, -1)), F.when(~cyrillic, "r").when(gender == "female", "ва").otherwise("в"))
+    feminine = (gender == "female") | mention.rlike("^[^ ]+[ая]$")  # a surname alone shows it by its ending
+    surname = F.concat(F.initcap(F.element_at(s, -1)), F.when(~cyrillic, "r").when(feminine, "ва").otherwise("в"))
     ending = F.when(gender == "female", F.when(cyrillic, "на").otherwise("na")).when(gender == "male", F.when(cyrillic, "н").otherwise("n")).otherwise("")
-    given = F.when(F.size(s) > 1, F.concat(F.initcap(s[0]), ending))
+    given = F.transform(F.slice(s, 1, F.size(s) - 1), lambda name: F.concat(F.initcap(name), ending))
+    title = F.regexp_extract(mention, f"^{TITLE}", 0)
     return (
         F.when(kind == "email", F.concat_ws("@", s[0], s[1])).when(kind == "ip", s[0])
-        .when(kind == "person", F.concat_ws(" ", F.substring_index(mention, " ", 1), given, surname)).otherwise(formatted)
+        .when(kind == "person", F.concat(title, F.concat_ws(" ", given, surname))).otherwise(formatted)
     )
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_mentions``, the number of replacements."""
-    found = F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))
-    marked = docs.withColumn("_mentions", F.coalesce(found, F.array().cast("array<string>"))).withColumn("_blob", F.sha2("text", 256))
+    none = F.array().cast("array<string>")
+    marked = docs.withColumn("_mentions", F.coalesce(F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)), none))
+    marked = marked.withColumn("_pattern", _pattern(F.col("_mentions"))).withColumn("_blob", F.sha2("text", 256))
+    more = F.when(F.col("_pattern") != MENTION, F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+    marked = stage(marked.withColumn("_mentions", F.coalesce(more, "_mentions")), "marked-texts")  # searched once, read three times
     # Mentions are looked up by content, so that copies and rows without a key need no care.
     mentions = stage(marked.where(F.size("_mentions") > 0).select("_blob", F.explode(F.array_distinct("_mentions")).alias("mention")).distinct(), "mentions")
     kinds = mentions.select("mention").distinct().withColumn("is", _kind(F.col("mention")))
@@ -160,7 +191,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     written = named.select("mention", _written(F.col("is"), F.col("mention"), F.col("s")).alias("written"))
     maps = mentions.join(written, "mention").groupBy("_blob").agg(F.map_from_entries(F.collect_list(F.struct("mention", "written"))).alias("_written"))
 
-    between = F.split("text", MENTION, -1)
+    between = F.split("text", F.col("_pattern"), -1)
     replaced = F.zip_with(between, "_mentions", lambda gap, m: F.concat(gap, F.coalesce(F.element_at("_written", F.coalesce(m, F.lit(""))), F.lit(""))))
     others = [c for c in docs.columns if c != "text"]
     count = F.size("_mentions").alias("n_mentions")
