@@ -187,3 +187,29 @@ def test_one_unreadable_file_does_not_stop_the_others(spark, tmp_path):
         "031": ("quarantined", "schema_validation_failed"),
         "032": ("quarantined", "schema_validation_failed"),
     }
+
+
+def test_a_quote_opens_a_field_only_at_its_start(spark):
+    from pyspark.sql import functions as F
+
+    from tollgate.operators.deliveries import csv_fields, csv_records
+
+    text = 'a,5" pipe,b\r\n"x, ""y""\n",,"z"w\n\nlast,"open,\nend'
+    df = spark.createDataFrame([(bytearray(text.encode()),)], "content binary")
+    got = df.select(F.transform(csv_records(F.col("content")), csv_fields).alias("r")).first().r
+    assert got == [["a", '5" pipe', "b"], ['x, "y"\n', "", "zw"], [""], ["last", "open,\nend"]]
+
+
+def test_deferred_and_unreadable_ledger_rows(spark, tmp_path):
+    first, second = "customers_20260803_batch040.csv", "customers_20260803_batch041.csv"
+    objects = _delivery(first, GOOD, 0) + _delivery(second, GOOD, 1)
+    ledger = [
+        (first, _digest("other"), "deferred", "delivery_not_complete", dt.datetime(2026, 8, 1), "run-1"),
+        (second, _digest(GOOD), "validated", "all_checks_passed", dt.datetime(2026, 8, 1), "run-1"),
+        (second, "", "quarantined", "checksum_file_missing", dt.datetime(2026, 8, 2), "run-2"),
+    ]
+    folder = _zone(spark, str(tmp_path), objects)
+    write_tables(spark, folder, {"delivery_ledger": (ledger, LEDGER_SCHEMA)})
+    classes = {r.file_name: r.classification for r in deliveries.delivery_classify(spark, folder).collect()}
+    assert classes == {first: "new", second: "duplicate"}
+    assert deliveries.delivery_replay(spark, folder).collect() == []  # the newest row of the second one is not validated

@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from helpers import CUSTOMER_CODES, EVENT_CODES, sample_feed
+from helpers import CUSTOMER_CODES, CUSTOMER_ROWS, CUSTOMER_SCHEMA, EVENT_CODES, EVENT_LINE_SCHEMA, sample_feed, write_tables
 
 from tollgate.plans import feed
 
@@ -134,3 +134,24 @@ def test_amount_text_is_kept(spark):
     parsed = events.parse_event_lines(spark.createDataFrame(lines, "source_file string, line_number long, line string"))
     got = {r.line_number: r.amount_json for r in events.extract_event_fields(parsed).collect()}
     assert [got[i] for i in range(len(given))] == given
+
+
+def test_country_totals_that_do_not_fit_are_null(spark):
+    from tollgate.operators import reports
+
+    values = {"DK": ["1e17", "2"], "SE": ["1e30", "2"], "NO": ["10.005", "0.01", "0.01"], "FR": ["1e15", "1"]}
+    rows = [(country, value, []) for country, own in values.items() for value in own]
+    found = reports.customer_country_summary(spark.createDataFrame(rows, "country_code string, lifetime_value string, codes array<string>"))
+    assert {r.country_code: tuple(r)[1:] for r in found.collect()} == {
+        "DK": (2, None, None), "SE": (2, None, None), "NO": (3, Decimal("3.34"), Decimal("10.03")),
+        "FR": (2, Decimal("500000000000000.50"), Decimal("1000000000000001.00")),
+    }
+
+
+def test_control_totals_add_rounded_amounts_of_every_type(spark, tmp_path):
+    # made-up events: a priced page view and two purchases whose amounts round up
+    line = '{"event_id": "%s", "customer_id": "k-100", "event_type": "%s", "event_timestamp": "2026-04-01", "source": "web", "amount": %s}'
+    events = [("e.jsonl", i + 1, line % e) for i, e in enumerate([("a", "page_view", "3"), ("b", "purchase", "1.005"), ("c", "purchase", "1.005")])]
+    folder = write_tables(spark, str(tmp_path), {"feed_customers": (CUSTOMER_ROWS[:1], CUSTOMER_SCHEMA), "feed_event_lines": (events, EVENT_LINE_SCHEMA)})
+    totals = {r.dataset: r for r in feed.control_totals(spark, folder).collect()}
+    assert totals["events"].source_amount == totals["events"].curated_amount == Decimal("5.02") and totals["events"].balanced

@@ -5,6 +5,7 @@ from __future__ import annotations
 import brute
 from pyspark.sql import functions as F
 
+from tollgate.functions.numeric import rounded_percent
 from tollgate.functions import is_plain_number, iso_timestamp_utc, json_kind, plain_decimal, strict_json, strip_text, trim_control
 
 ODD_TEXT = [
@@ -118,3 +119,10 @@ def test_strict_json_classification(spark):
             kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(v), "number")
             expected.append(kind)
     assert got == expected
+
+
+def test_percentages_round_by_their_exact_value(spark):
+    pairs = [(23, 160), (1, 8), (1, 3), (2, 3), (0, 5), (7, 7), *((k, n) for n in (160, 800, 20000, 32000) for k in range(1, n, 97))]
+    df = spark.createDataFrame([(i, a / b * 100) for i, (a, b) in enumerate(pairs)], "i int, v double")
+    got = {r.i: r.p for r in df.select("i", rounded_percent(F.col("v")).alias("p")).collect()}
+    assert got == {i: round(a / b * 100, 2) for i, (a, b) in enumerate(pairs)} and got[0] == 14.37

@@ -267,3 +267,13 @@ def test_key_history_hot_key_across_ranges(spark):
     assert got[("hot", 199)] is None
     assert got[("k1", -1)] == T0 + dt.timedelta(hours=9) and ("k1", 300) not in got
     assert got[("k0", -1)] is None
+
+
+def test_messages_at_the_same_place_are_not_earlier(spark):
+    from tollgate.operators.live import late_messages
+
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    # made-up messages: two partitions deliver offset 1 at the same moment
+    rows = [(1, 0, at(0), "a", at(60)), (1, 1, at(0), "b", at(0)), (2, 0, at(1), "c", at(0)), (2, 1, at(1), "d", at(90)), (2, 2, at(1), "e", at(61))]
+    df = spark.createDataFrame(rows, "msg_offset bigint, partition_id int, received_at timestamp, event_id string, event_time timestamp")
+    assert [r.event_id for r in late_messages(df, partitions=3).collect()] == ["c"]

@@ -47,6 +47,23 @@ def plain_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Col
     return F.when(is_plain_number(c), c.try_cast(f"decimal({precision},{scale})"))
 
 
+def rounded_percent(value: Column) -> Column:
+    """A double from 0 to 100, rounded to 2 decimals by its exact binary value.
+
+    ``round`` works on the shortest decimal text of a double, so a value just
+    below a midpoint, such as 14.374999999999998, can go the wrong way. Here the
+    fraction is a whole number of 2^-60 steps. Only a value that lies exactly
+    midway goes to the even digit.
+    """
+    steps = F.lit(1 << 60).cast("decimal(20,0)")
+    whole = F.floor(value)
+    hundredfold = ((value - whole) * F.lit(float(1 << 60))).cast("bigint").cast("decimal(20,0)") * F.lit(100)
+    rest = hundredfold % steps
+    cents = ((hundredfold - rest) / steps).cast("bigint")
+    up = (rest * 2 > steps) | ((rest * 2 == steps) & (cents % 2 == 1))
+    return (whole * 100 + cents + up.cast("bigint")) / F.lit(100.0)
+
+
 def plain_double(col: Column | str) -> Column:
     """The text as a double when it is a plain number, else null."""
     if isinstance(col, str):

@@ -64,7 +64,11 @@ def control_totals(
     curated_c: DataFrame,
     curated_e: DataFrame,
 ) -> DataFrame:
-    """Per dataset: source rows = excluded + curated, equal keys and equal money."""
+    """Per dataset: source rows = excluded + curated, equal keys and equal money.
+
+    Money counts for every accepted row, and each value is rounded to 2
+    decimals before it is added, as in the curated tables.
+    """
 
     def side(dataset, raw, validated, curated, key, src_amount, cur_amount):
         src = raw.agg(F.count(F.lit(1)).alias("source_rows"))
@@ -82,15 +86,15 @@ def control_totals(
 
     c = side(
         "customers", customer_input, customers, curated_c, "customer_id",
-        F.expr(decimal_sql(strip_sql(ident("lifetime_value")), 38, 10)), F.col("lifetime_value"),
+        F.expr(decimal_sql(strip_sql(ident("lifetime_value")), 28, 2)), F.col("lifetime_value"),
     )
     e = side(
         "events", event_input, events, curated_e, "event_id",
-        F.when(F.col("event_type") == "purchase", F.col("_amount_text").try_cast("decimal(38,10)")), F.col("amount"),
+        F.col("_amount_text").try_cast("decimal(28,2)"), F.col("amount"),
     )
     both = c.unionByName(e)
-    src_amt = F.coalesce(F.col("source_amount"), F.lit(0)).cast("decimal(28,2)")
-    cur_amt = F.coalesce(F.col("curated_amount"), F.lit(0)).cast("decimal(28,2)")
+    src_amt = F.coalesce(F.col("source_amount"), F.lit(0)).try_cast("decimal(28,2)")
+    cur_amt = F.coalesce(F.col("curated_amount"), F.lit(0)).try_cast("decimal(28,2)")
     return both.select(
         "dataset",
         F.col("source_rows").cast("bigint"),

@@ -24,6 +24,10 @@ MARKER_SUFFIX = ".complete"
 HEX_DIGEST = r"\A[0-9a-f]{64}\z"
 # Private-use characters that stand for CSV separators outside double quotes.
 RECORD_END, FIELD_END = "\uf8fe", "\uf8ff"
+# A field, quoted from its start or not, with the comma or line end after it.
+FIELD_WITH_END = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\n]*+(?:,|\n|\z)'
+# A quoted field: what its quotes hold, and what follows them.
+QUOTED_FIELD = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?+(.*)\z'
 DATASET = "customers"
 
 DECISION_ORDER = [
@@ -148,28 +152,32 @@ def utf8_text(content: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """Fields of one record of ``csv_records``: outer quotes removed, "" unescaped."""
-    parts = F.split(record, FIELD_END)
-    return F.transform(
-        parts,
-        lambda p: F.when(
-            p.startswith('"') & p.endswith('"') & (F.length(p) >= 2),
-            F.regexp_replace(p.substr(F.lit(2), F.length(p) - 2), '""', '"'),
-        ).otherwise(p),
-    )
+
+    def value(p: Column) -> Column:
+        quoted = F.replace(F.regexp_extract(p, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(p.startswith('"'), F.concat(quoted, F.regexp_extract(p, QUOTED_FIELD, 2))).otherwise(p)
+
+    return F.transform(F.split(record, FIELD_END), value)
 
 
 def csv_records(content: Column) -> Column:
     """CSV records of UTF-8 content; LF or CRLF line ends, which may also stand inside double quotes.
 
-    Split on the quotes, every other piece lies outside of them: only there are
-    commas and line ends separators. Work is linear in the length of the content.
+    The text is cut into fields, each with the comma or line end after it. A
+    quote opens a field only at its start; elsewhere it is a character like any
+    other. Work is linear in the length of the content.
     """
 
-    def piece(text: Column, i: Column) -> Column:
-        outside = F.translate(F.regexp_replace(text, r"\r?\n", RECORD_END), ",", FIELD_END)
-        return F.when(i % 2 == 0, outside).otherwise(text)
+    def marked(field: Column) -> Column:
+        cut = field.substr(F.lit(1), F.length(field) - 1)
+        return (
+            F.when(field.endswith(","), F.concat(cut, F.lit(FIELD_END)))
+            .when(field.endswith("\n"), F.concat(F.regexp_replace(cut, r"\r\z", ""), F.lit(RECORD_END)))
+            .otherwise(field)
+        )
 
-    return F.split(F.array_join(F.transform(F.split(utf8_text(content), '"'), piece), '"'), RECORD_END)
+    fields = F.regexp_extract_all(utf8_text(content), F.lit(FIELD_WITH_END), F.lit(0))
+    return F.split(F.array_join(F.transform(fields, marked), ""), RECORD_END)
 
 
 def expected_columns(contract_fields: DataFrame, dataset: str = DATASET, version: int = 1) -> DataFrame:
@@ -254,12 +262,18 @@ def decide(files: DataFrame) -> DataFrame:
     ).withColumn("sha256", F.when(F.col("status") == "validated", F.col("actual_sha256")))
 
 
-def newest_ledger(ledger: DataFrame) -> DataFrame:
-    """Per file name, the sha256 of its newest ledger row that has one (ties by run id).
+def claiming(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that claim their file name.
 
-    A delivery without a readable digest claims nothing: the repaired one that follows is new.
+    A delivery without a readable digest, or one that was deferred, claims
+    nothing: the repaired or completed one that follows is new.
     """
-    return ledger.where("sha256 != ''").groupBy("file_name").agg(
+    return ledger.where("sha256 != '' AND status != 'deferred'")
+
+
+def newest_ledger(ledger: DataFrame) -> DataFrame:
+    """Per file name, the digest and status of its newest ledger row (ties by run id)."""
+    return ledger.groupBy("file_name").agg(
         F.max_by("sha256", F.struct("processed_at", "run_id")).alias("ledger_sha256"),
         F.max_by("status", F.struct("processed_at", "run_id")).alias("ledger_status"),
     )
@@ -278,7 +292,7 @@ def classify(decided: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(F.col("modified_at").alias("claim_at"), F.col("declared_sha256").alias("claim_sha")),
                       F.col("modified_at")).alias("_claim"))
     )
-    out = decided.join(newest_ledger(ledger), "file_name", "left").join(claimers, "file_name", "left")
+    out = decided.join(newest_ledger(claiming(ledger)), "file_name", "left").join(claimers, "file_name", "left")
     claimed = F.coalesce(
         F.col("ledger_sha256"), F.when(F.col("modified_at") > F.col("_claim.claim_at"), F.col("_claim.claim_sha"))
     )

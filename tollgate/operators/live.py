@@ -63,20 +63,23 @@ def late_messages(valid: DataFrame, lag_minutes: int = 10, partitions: int | Non
     """Messages whose event time is below the watermark at their arrival.
 
     The watermark at a message is the largest event time of the messages
-    strictly earlier in arrival order ``(received_at, msg_offset,
-    partition_id)``, minus ``lag_minutes``. A running maximum over a global
+    strictly earlier in arrival order ``(received_at, msg_offset)``, minus
+    ``lag_minutes``; messages of two partitions may arrive at the same place
+    and are not earlier than each other. A running maximum over a global
     order is a prefix scan: the frame is range-partitioned in arrival order
     (balanced by sampling, so no single hot hour or key lands in one task),
     each range computes its own running maximum, and the maxima of earlier
     ranges (one row per range) are combined and joined back.
     """
-    order = ["received_at", "msg_offset", "partition_id"]
+    order = ["received_at", "msg_offset"]
     if partitions is None:
         partitions = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = valid.repartitionByRange(partitions, *order).withColumn("_range", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max("event_time").over(within))
+    within = Window.partitionBy("_range").orderBy(*order, "partition_id").rowsBetween(Window.unboundedPreceding, -1)
+    same_place = Window.partitionBy("_range", *order).orderBy("partition_id")
+    local = ranged.withColumn("_rows_max", F.max("event_time").over(within))
+    local = local.withColumn("_local_max", F.first("_rows_max").over(same_place))
     range_max = ranged.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prefix = range_max.withColumn("_before", F.max("_range_max").over(earlier)).select("_range", "_before")

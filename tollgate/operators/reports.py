@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tollgate.functions import plain_decimal
+from tollgate.functions.numeric import rounded_percent
 
 
 def _accepted(df: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def _accepted(df: DataFrame) -> DataFrame:
 
 
 def _rate(numerator, denominator):
-    """numerator / denominator * 100 in exact decimals, halves to even, 0 on empty."""
-    ratio = F.try_divide(numerator.cast("decimal(38,0)") * F.lit(100), denominator.cast("decimal(38,0)"))
-    return F.coalesce(F.bround(ratio, 2), F.lit(0)).cast("double")
+    """numerator / denominator * 100 in doubles, rounded to 2 decimals; 0 on empty."""
+    ratio = F.try_divide(numerator.cast("double"), denominator.cast("double")) * F.lit(100.0)
+    return F.coalesce(rounded_percent(ratio), F.lit(0.0))
 
 
 def event_orphans(events: DataFrame) -> DataFrame:
@@ -145,17 +146,29 @@ def rejection_reason_summary(customers: DataFrame, events: DataFrame) -> DataFra
 
 
 def customer_country_summary(customers: DataFrame) -> DataFrame:
-    """Per country of accepted customers: count, average and total lifetime value."""
-    value = plain_decimal("lifetime_value", 28, 8)
-    return (
+    """Per country of accepted customers: count, average and total lifetime value.
+
+    ``lifetime_value`` is text or a decimal. An average or total that doesn't
+    fit its column, or that a value too large to be added belongs to, is null.
+    """
+    value = plain_decimal(F.col("lifetime_value").cast("string"), 38, 10)
+    grouped = (
         _accepted(customers)
+        .select("country_code", value.alias("_value"))
         .groupBy("country_code")
         .agg(
             F.count(F.lit(1)).alias("customer_count"),
-            F.round(F.avg(value), 2).cast("decimal(18,2)").alias("average_lifetime_value"),
-            F.round(F.sum(value), 2).cast("decimal(18,2)").alias("total_lifetime_value"),
+            F.when(F.count("_value") == F.count(F.lit(1)), F.try_sum("_value")).alias("_total"),
         )
     )
+    # Typed so that the quotient keeps 16 decimals, far more than the rounding needs.
+    average = F.col("_total").try_cast("decimal(32,10)") / F.col("customer_count").cast("decimal(20,0)")
+    return grouped.select(
+        "country_code",
+        "customer_count",
+        F.round(average, 2).try_cast("decimal(18,2)").alias("average_lifetime_value"),
+        F.round("_total", 2).try_cast("decimal(18,2)").alias("total_lifetime_value"),
+    )
 
 
 def event_type_summary(events: DataFrame) -> DataFrame:
