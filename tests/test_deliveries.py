@@ -213,3 +213,48 @@ def test_deferred_and_unreadable_ledger_rows(spark, tmp_path):
     classes = {r.file_name: r.classification for r in deliveries.delivery_classify(spark, folder).collect()}
     assert classes == {first: "new", second: "duplicate"}
     assert deliveries.delivery_replay(spark, folder).collect() == []  # the newest row of the second one is not validated
+
+
+def test_a_folder_is_processed_as_it_lies(spark, tmp_path):
+    folder, name = tmp_path / "drop", "customers_20260803_batch05%d.csv"
+    wrong = GOOD + "d-9,pim@post.example,NL,true,2026-08-03\n"
+    files = {f"b/{name % 0}": GOOD, f"a/deep/{name % 0}": wrong, f"b/{name % 1}": GOOD, f"b/{name % 2}": GOOD}
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(text)
+        (folder / f"{path}.sha256").write_text(_digest(text))
+        (folder / f"{path}.complete").touch()
+    latin = (HEADER + "d-50,zoé@post.example,FR,true,2026-08-03\n").encode("latin-1")
+    (folder / f"b/{name % 1}").write_bytes(latin)
+    (folder / f"b/{name % 1}.sha256").write_text(hashlib.sha256(latin).hexdigest())
+    (folder / f"b/{name % 2}.sha256").write_bytes(b"\xff\xfe")
+    (folder / "notes").write_text("")
+    before = {p: p.read_bytes() for p in folder.rglob("*") if p.is_file()}
+    ledger, contract = spark.createDataFrame(LEDGER, LEDGER_SCHEMA), spark.createDataFrame(CONTRACT, CONTRACT_SCHEMA)
+    rows = deliveries.run_drop_folder(str(folder), ledger, contract, f"{tmp_path}/out").collect()
+    assert {r.file_path: (r.outcome, r.reason) for r in rows} == {
+        f"a/deep/{name % 0}": ("validated", "all_checks_passed"),
+        f"b/{name % 0}": ("conflict", None),
+        f"b/{name % 1}": ("quarantined", "schema_validation_failed"),
+        f"b/{name % 2}": ("quarantined", "invalid_checksum_file"),
+        "notes": ("quarantined", "invalid_filename"),
+    }
+    assert {p: p.read_bytes() for p in folder.rglob("*") if p.is_file()} == before
+    assert spark.read.parquet(f"{tmp_path}/out/ledger_append").count() == 4
+
+
+def test_columns_that_no_longer_keep_their_type(spark, tmp_path):
+    text = "updated_at,customer_id,consent,country,customer_id\n2026-08-01,1,TRUE,,x\n\nsoon,2, false ,FR,y\n2026-08-02,3\n"
+    objects = _delivery("customers_20260803_batch060.csv", text, 0) + _delivery("customers_20260803_batch061.csv", "consent\n", 1)
+    types = {"customer_id": "string", "email": "email", "country": "string", "consent": "boolean", "updated_at": "timestamp"}
+    contract = [("customers", 1, i, f, t, f != "country", None) for i, (f, t) in enumerate(types.items(), 1)]
+    folder = _zone(spark, str(tmp_path), objects)
+    write_tables(spark, folder, {"contract_fields": (contract, CONTRACT_SCHEMA)})
+    rows = {(r.file_name[-6:-4], r.field_name): tuple(r)[3:] for r in deliveries.delivery_type_drift(spark, folder).collect()}
+    assert rows == {
+        ("60", "updated_at"): ("timestamp", "string", 0, 1, True),
+        ("60", "customer_id"): ("string", "decimal", 0, 0, False),
+        ("60", "consent"): ("boolean", "boolean", 1, 0, True),
+        ("60", "country"): ("string", "string", 2, 0, False),
+        ("61", "consent"): ("boolean", None, 0, 0, False),
+    }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from helpers import CUSTOMER_CODES, CUSTOMER_ROWS, EVENT_CODES, EVENT_LINES
 
 from tollgate.operators.customers import CUSTOMER_FIELDS
@@ -73,8 +72,12 @@ def test_jsonl_export_round_trip(spark, tmp_path):
     assert any(r["record"]["customer_id"] == "" for r in raw)
 
 
-def test_reordered_header_is_refused(spark, tmp_path):
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     names = list(reversed(CUSTOMER_FIELDS))
-    (tmp_path / "c.csv").write_text(",".join(names) + "\n" + ",".join(f"v{i}" for i in range(len(names))) + "\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_customer_csv(spark, f"{tmp_path}/c.csv", f"{tmp_path}/scratch")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a b+c.csv").write_text("\ufeff" + ",".join(["extra", *names]) + "\n" + ",".join(["x", *(f"v-{n}" for n in names)]) + "\n")
+    (tmp_path / "in/short.csv").write_text('email,customer_id\n" padded ",k-1\nonly\n')
+    rows = {(r.source_file, r.line_number): r for r in read_customer_csv(spark, f"{tmp_path}/in", f"{tmp_path}/scratch").collect()}
+    assert [rows["a b+c.csv", 2][f] for f in CUSTOMER_FIELDS] == [f"v-{f}" for f in CUSTOMER_FIELDS]
+    assert [(rows["short.csv", n].email, rows["short.csv", n].customer_id, rows["short.csv", n].status) for n in (2, 3)] == [(" padded ", "k-1", ""), ("only", "", "")]
+    assert len(rows) == 3

@@ -18,6 +18,8 @@ Rules, in the order their codes are emitted:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,13 +85,14 @@ def _present(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def flag_customer_duplicates(norm: DataFrame) -> DataFrame:
+def flag_customer_duplicates(norm: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``flag``: MISSING_CUSTOMER_ID, DUPLICATE_CUSTOMER_ID or null.
 
     Expects normalised records. The first record of an id claims it even when
-    it is rejected for other reasons.
+    it is rejected for other reasons. An id counts as repeated only where the
+    columns ``within`` are equal too.
     """
-    key = F.when(_present("customer_id"), F.col("customer_id"))
+    key = F.when(_present("customer_id"), F.struct(*within, "customer_id") if within else F.col("customer_id"))
     flagged = flag_first(norm, key, ORDER, out="_first")
     return flagged.withColumn(
         "flag",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tollgate.functions import iso_timestamp_utc, strip_text
+from tollgate.functions.numeric import number_sql
 from tollgate.functions.temporal import iso_sql
 from tollgate.functions.text import strip_sql
 
@@ -279,22 +280,22 @@ def newest_ledger(ledger: DataFrame) -> DataFrame:
     )
 
 
-def classify(decided: DataFrame, ledger: DataFrame) -> DataFrame:
+def classify(decided: DataFrame, ledger: DataFrame, order: str = "modified_at") -> DataFrame:
     """Add claimed_sha256 and classification (new, duplicate, conflict or null).
 
     The claim of a name is its newest ledger digest; without one, the declared
     digest of the earliest version with a readable digest that is not deferred.
     Later versions are compared with the claim; the claimer itself is new.
+    ``order`` is the column that tells which version of a name is earlier.
     """
     claimers = (
         decided.where(F.col("declared_sha256").isNotNull() & (F.col("status") != "deferred"))
         .groupBy("file_name")
-        .agg(F.min_by(F.struct(F.col("modified_at").alias("claim_at"), F.col("declared_sha256").alias("claim_sha")),
-                      F.col("modified_at")).alias("_claim"))
+        .agg(F.min_by(F.struct(F.col(order).alias("claim_at"), F.col("declared_sha256").alias("claim_sha")), order).alias("_claim"))
     )
     out = decided.join(newest_ledger(claiming(ledger)), "file_name", "left").join(claimers, "file_name", "left")
     claimed = F.coalesce(
-        F.col("ledger_sha256"), F.when(F.col("modified_at") > F.col("_claim.claim_at"), F.col("_claim.claim_sha"))
+        F.col("ledger_sha256"), F.when(F.col(order) > F.col("_claim.claim_at"), F.col("_claim.claim_sha"))
     )
     out = out.withColumn("claimed_sha256", claimed)
     classification = (
@@ -342,6 +343,57 @@ def schema_drift(headers: DataFrame) -> DataFrame:
     return headers.select("file_name", "modified_at", F.inline(F.concat(added, removed)))
 
 
+#: Types a delivered value can have, the narrowest first, and the SQL condition on a stripped value ``v``.
+VALUE_TYPES = {
+    "boolean": "lower(v) IN ('true', 'false')",
+    "decimal": number_sql("v"),
+    "timestamp": f"{iso_sql('v')} IS NOT NULL",
+    "email": "contains(v, '@') AND NOT startswith(v, '@') AND NOT endswith(v, '@')",
+    "string": "true",
+}
+
+
+def type_drift(files: DataFrame, contract_fields: DataFrame, dataset: str = DATASET, version: int = 1) -> DataFrame:
+    """The type that each delivered column really has, against the contract's.
+
+    One row per data version and contract field that its header names, wherever
+    the column stands. ``observed_type`` is the narrowest type that all values
+    fit. A column breaks the contract if a value doesn't fit the declared type, or
+    if a required field misses values. Values are counted where they are read:
+    the shuffle carries one row per task, file and field.
+    """
+    keys = ["file_name", "data_key", "modified_at", "field_name", "declared_type", "required"]
+    declared = contract_fields.where((F.col("dataset") == dataset) & (F.col("version") == version)).agg(
+        F.collect_list(F.struct("field_name", F.col("field_type").alias("declared_type"), "required")).alias("declared")
+    )
+    header = csv_fields(F.get(csv_records(F.col("content")), 0))
+    files = files.withColumn("header", header).crossJoin(declared)
+    files = files.withColumn("declared", F.expr("filter(declared, d -> array_contains(header, d.field_name))"))
+    columns = files.select("file_name", "data_key", "modified_at", F.inline("declared"))
+    rows = record_rows(files).select("file_name", "data_key", "modified_at", "fields", "header", F.inline("declared"))
+    place = F.expr("get(fields, CAST(array_position(header, field_name) AS INT) - 1)")
+    values = rows.select(*keys, F.coalesce(strip_text(place), F.lit("")).alias("v"))
+    counts = values.groupBy(*keys).agg(
+        F.count_if(F.col("v") == "").alias("missing_values"),
+        F.count_if(F.col("v") != "").alias("present"),
+        *[F.count_if(F.expr(f"v != '' AND ({rule})")).alias(f"fit_{name}") for name, rule in VALUE_TYPES.items()],
+    )
+    found = columns.join(counts, keys, "left").fillna(0)
+    observed = F.coalesce(*[F.when(F.col(f"fit_{name}") == F.col("present"), F.lit(name)) for name in VALUE_TYPES])
+    fitting = F.coalesce(*[F.when(F.col("declared_type") == name, F.col(f"fit_{name}")) for name in VALUE_TYPES], F.col("present"))
+    found = found.withColumn("unfit_values", F.col("present") - fitting)
+    return found.select(
+        "file_name",
+        "modified_at",
+        "field_name",
+        "declared_type",
+        F.when(F.col("present") > 0, observed).alias("observed_type"),
+        "missing_values",
+        "unfit_values",
+        ((F.col("unfit_values") > 0) | (F.col("required") & (F.col("missing_values") > 0))).alias("breaking"),
+    )
+
+
 def audit_summary(ledger: DataFrame) -> DataFrame:
     """Ledger decisions per UTC day, status and reason."""
     return ledger.groupBy(

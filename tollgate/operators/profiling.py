@@ -4,7 +4,8 @@ Values are brought to one long frame ``(dataset, source_file, column_name,
 text, kind)`` - an unpivot for customers, an explode of the object's map for
 events - and every profile is a grouped aggregate over it. Missing means
 absent, null or empty text; text forms are strings as normalised and other
-JSON values as compact JSON text.
+JSON values as compact JSON text. Profiles need normalised records and parsed
+lines, not the result of their validation.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ def customer_values(customers: DataFrame) -> DataFrame:
         F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).alias("text")) for f in CUSTOMER_FIELDS])
     )
     return customers.select(
-        F.lit("customers").alias("dataset"), "source_file", F.col("_row_id").alias("_rid"), pairs.alias("p")
+        F.lit("customers").alias("dataset"), "source_file", pairs.alias("p")
     ).select(
-        "dataset", "source_file", "_rid", "p.column_name", "p.text", F.lit("string").alias("kind")
+        "dataset", "source_file", "p.column_name", "p.text", F.lit("string").alias("kind")
     )
 
 
@@ -41,7 +42,7 @@ def event_values(events: DataFrame) -> DataFrame:
     objects = with_parsed(events.where(F.col("parse_status") == "object"))
     entries = F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
     long = objects.select(
-        F.lit("events").alias("dataset"), "source_file", F.col("_row_id").alias("_rid"), "line",
+        F.lit("events").alias("dataset"), "source_file", "line",
         entries.alias("column_name", "value"),
     )
     kind = json_kind("value")
@@ -54,7 +55,7 @@ def event_values(events: DataFrame) -> DataFrame:
         .when(kind == "number", F.coalesce(raw, F.to_json(F.col("value"))))
         .otherwise(F.to_json(F.col("value")))
     )
-    return long.select("dataset", "source_file", "_rid", "column_name", text.alias("text"), kind.alias("kind"))
+    return long.select("dataset", "source_file", "column_name", text.alias("text"), kind.alias("kind"))
 
 
 def profiled_rows(customers: DataFrame, events: DataFrame) -> DataFrame:

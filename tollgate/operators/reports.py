@@ -118,20 +118,18 @@ def reconciliation(customer_input: DataFrame, event_input: DataFrame, customers:
     )
 
 
-def rejected_codes(customers: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per (rejected row, code): dataset, source_file, error_code."""
+def rejected_codes(customers: DataFrame, events: DataFrame, *keep: str) -> DataFrame:
+    """One row per (rejected row, code): dataset, the columns ``keep``, error_code."""
 
     def one(dataset: str, df: DataFrame) -> DataFrame:
-        return df.where(F.size("codes") > 0).select(
-            F.lit(dataset).alias("dataset"), "source_file", F.explode("codes").alias("error_code")
-        )
+        return df.where(F.size("codes") > 0).select(F.lit(dataset).alias("dataset"), *keep, F.explode("codes").alias("error_code"))
 
     return one("customers", customers).unionByName(one("events", events))
 
 
 def rejections_by_file(customers: DataFrame, events: DataFrame) -> DataFrame:
     return (
-        rejected_codes(customers, events)
+        rejected_codes(customers, events, "source_file")
         .groupBy("dataset", "source_file", "error_code")
         .agg(F.count(F.lit(1)).alias("rejection_count"))
     )

@@ -13,12 +13,12 @@ import datetime as dt
 import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import deliveries as dl
 from tollgate.session import run_folder
+from tollgate.sources.files import read_drop_folder
 from tollgate.sources.tables import read_table, spread
 from tollgate.sources.writers import materialize
 
@@ -40,12 +40,14 @@ class DropZone:
         ledger: DataFrame,
         contracts: DataFrame,
         decided: DataFrame | None = None,
+        order: str = "modified_at",
     ):
         self.spark = spark
         self.objects = objects
         self.ledger = ledger
         self.contracts = contracts
         self.decided = decided
+        self.order = order
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "DropZone":
@@ -100,10 +102,13 @@ class DropZone:
     @cached_property
     def classified(self) -> DataFrame:
         """Classification of the versions still to process (all, unless ``decided`` is given)."""
-        out = dl.classify(self.decisions, self.ledger)
-        if self.decided is not None:
-            out = out.join(self.decided, VERSION_KEY, "left_anti")
-        return out
+        return dl.classify(self.decisions, self.ledger, self.order)
+
+    def settle(self, folder: str) -> "DropZone":
+        """Write the classified decisions, without file contents, so that every later step reads the same ones."""
+        columns = [c for c in self.classified.columns if c not in ("content", "sidecar_text", "expected", "actual")]
+        self.__dict__["classified"] = materialize(self.classified.select(*columns), f"{folder}/decisions")
+        return self
 
     def landed(self) -> DataFrame:
         return self.classified.where(
@@ -147,6 +152,11 @@ def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.schema_drift(zone.headers)
 
 
+def delivery_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    zone = DropZone.read(spark, data_dir)
+    return dl.type_drift(zone.files, zone.contracts)
+
+
 def delivery_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = DropZone.read(spark, data_dir)
     return zone.decisions.select("file_name", "modified_at", "status", "reason", "error_count", "sha256")
@@ -192,8 +202,8 @@ def _landed_bytes(landed: DataFrame, objects: DataFrame, kind: str) -> DataFrame
 
 
 def delivery_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    zone = DropZone.read(spark, data_dir)
-    index = land(zone, run_folder(spark, "delivery_landing"))
+    folder = run_folder(spark, "delivery_landing")
+    index = land(DropZone.read(spark, data_dir).settle(folder), folder)
     return index.select("file_name", "modified_at", "object_kind", "landing_key", "size")
 
 
@@ -220,8 +230,8 @@ def route(zone: DropZone, folder: str) -> DataFrame:
 
 
 def delivery_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    zone = DropZone.read(spark, data_dir)
-    return route(zone, run_folder(spark, "delivery_routing")).select("file_name", "modified_at", "status", "stage_key")
+    folder = run_folder(spark, "delivery_routing")
+    return route(DropZone.read(spark, data_dir).settle(folder), folder).select("file_name", "modified_at", "status", "stage_key")
 
 
 def promote(zone: DropZone, routes: DataFrame, folder: str) -> DataFrame:
@@ -248,8 +258,8 @@ def promote(zone: DropZone, routes: DataFrame, folder: str) -> DataFrame:
 
 
 def delivery_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    zone = DropZone.read(spark, data_dir)
     folder = run_folder(spark, "delivery_promotion")
+    zone = DropZone.read(spark, data_dir).settle(folder)
     return promote(zone, route(zone, folder), folder)
 
 
@@ -283,34 +293,46 @@ def ledger_rows(outcomes: DataFrame, ledger: DataFrame, run_id: str, processed_a
 
 def batch_run(zone: DropZone, folder: str, run_id: str, processed_at: dt.datetime) -> DataFrame:
     """Classify, land, route, promote, then append decisions to the ledger (last)."""
-    classified = zone.classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        land(zone, folder)
-        routes = route(zone, folder)
-        promote(zone, routes, folder)
-        outcome = F.when(F.col("classification").isin("duplicate", "conflict"), F.col("classification")).otherwise(
-            F.col("status")
-        )
-        outcomes = classified.select(
-            "file_name",
-            "modified_at",
-            outcome.alias("outcome"),
-            F.when(~F.col("classification").isin("duplicate", "conflict") | F.col("classification").isNull(), F.col("reason")).alias("reason"),
-            F.when(outcome == "validated", F.col("actual_sha256")).alias("sha256"),
-            "declared_sha256",
-        )
-        outcomes = materialize(outcomes, f"{folder}/outcomes")
-        ledger_rows(outcomes, zone.ledger, run_id, processed_at).write.mode("append").parquet(f"{folder}/ledger_append")
-        return outcomes.drop("declared_sha256")
-    finally:
-        classified.unpersist()
+    zone.settle(folder)
+    land(zone, folder)
+    routes = route(zone, folder)
+    promote(zone, routes, folder)
+    outcome = F.when(F.col("classification").isin("duplicate", "conflict"), F.col("classification")).otherwise(F.col("status"))
+    outcomes = zone.classified.select(
+        "file_name",
+        "modified_at",
+        outcome.alias("outcome"),
+        F.when(~F.col("classification").isin("duplicate", "conflict") | F.col("classification").isNull(), F.col("reason")).alias("reason"),
+        F.when(outcome == "validated", F.col("actual_sha256")).alias("sha256"),
+        "declared_sha256",
+        "data_key",
+        "size",
+    )
+    outcomes = materialize(outcomes, f"{folder}/outcomes")
+    ledger_rows(outcomes, zone.ledger, run_id, processed_at).write.mode("append").parquet(f"{folder}/ledger_append")
+    return outcomes
+
+
+def run_now(zone: DropZone, folder: str) -> DataFrame:
+    """A batch run under a new run id, at the present time."""
+    return batch_run(zone, folder, f"run-{uuid.uuid4().hex[:12]}", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 def delivery_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    zone = DropZone.read(spark, data_dir)
-    run_id = f"run-{uuid.uuid4().hex[:12]}"
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return batch_run(zone, run_folder(spark, "delivery_batch_run"), run_id, now)
+    outcomes = run_now(DropZone.read(spark, data_dir), run_folder(spark, "delivery_batch_run"))
+    return outcomes.select("file_name", "modified_at", "outcome", "reason", "sha256")
+
+
+def run_drop_folder(source: str, ledger: DataFrame, contracts: DataFrame, folder: str) -> DataFrame:
+    """A batch run over the files below the folder ``source``, which stays as it is; one row per data file.
+
+    Sidecars and markers lie beside their data file. Files of one name in
+    several folders are taken in the order of their paths. Landed, routed,
+    archived and curated files and the new ledger rows are written under ``folder``.
+    """
+    spark = ledger.sparkSession
+    zone = DropZone(spark, read_drop_folder(spark, source), ledger, contracts, order="data_key")
+    return run_now(zone, folder).select(F.col("data_key").alias("file_path"), "size", "outcome", "reason", "sha256")
 
 
 def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Partner feed evaluation jobs: customers (CSV records) and events (JSON Lines).
 
 ``FeedRun`` reads both feeds once and validates them; the functions below are
-the jobs built on it. Jobs that write several outputs persist the validated
-frames so every output comes from one evaluation.
+the jobs built on it. Jobs with several outputs write the validated frames first,
+so every output comes from one evaluation.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ import datetime as dt
 import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import customers as cust
 from tollgate.operators import events as ev
-from tollgate.functions import strip_text
+from tollgate.functions import iso_timestamp_utc, plain_decimal, strip_text
 from tollgate.operators import curation, profiling, reports
 from tollgate.session import run_folder
 from tollgate.sources.files import read_customer_csv, read_event_lines
@@ -90,16 +89,12 @@ class FeedRun:
     def events(self) -> DataFrame:
         return ev.validate_events(self.event_input, self.accepted_ids, staged=self.events_staged)
 
-    def persist(self) -> "FeedRun":
-        """Keep both validated frames for a job with several outputs."""
-        self.customers.persist(StorageLevel.MEMORY_AND_DISK)
-        self.events.persist(StorageLevel.MEMORY_AND_DISK)
+    def settle(self) -> "FeedRun":
+        """Write both validated frames, for a job with several outputs."""
+        self.__dict__["customers"] = materialize(self.customers, f"{self.folder}/customers_validated")
+        self.__dict__["events"] = materialize(self.events, f"{self.folder}/events_validated")
         return self
 
-    def release(self) -> None:
-        self.customers.unpersist()
-        self.events.unpersist()
-
 
 # Scans and normalisation -----------------------------------------------------
 
@@ -241,22 +236,22 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    return profiling.column_profile(run.customers, run.events)
+    return profiling.column_profile(run.customers_staged, run.events_staged)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    return profiling.column_profile(run.customers, run.events, approx_rsd=0.01)
+    return profiling.column_profile(run.customers_staged, run.events_staged, approx_rsd=0.01)
 
 
 def feed_missing_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    return profiling.missing_by_file(run.customers, run.events)
+    return profiling.missing_by_file(run.customers_staged, run.events_staged)
 
 
 def feed_profile_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    return profiling.profile_extended(run.customers, run.events)
+    return profiling.profile_extended(run.customers_staged, run.events_staged)
 
 
 def rejections_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +289,7 @@ def top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Curated targets and checks ---------------------------------------------------
 
 
-def _run_identity() -> tuple[str, dt.datetime]:
+def run_identity() -> tuple[str, dt.datetime]:
     """A run id and start time, fixed once per job run."""
     now = dt.datetime.now(dt.timezone.utc)
     return f"run-{uuid.uuid4().hex[:12]}", now
@@ -303,7 +298,7 @@ def _run_identity() -> tuple[str, dt.datetime]:
 def curated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the curated customer table for one run."""
     run = FeedRun(spark, data_dir)
-    run_id, run_ts = _run_identity()
+    run_id, run_ts = run_identity()
     folder = run_folder(spark, "curated_customers")
     return materialize(curation.curated_customers(run.customers, run_id, run_ts), f"{folder}/validated_customers")
 
@@ -311,15 +306,15 @@ def curated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the curated event table for one run."""
     run = FeedRun(spark, data_dir)
-    run_id, run_ts = _run_identity()
+    run_id, run_ts = run_identity()
     folder = run_folder(spark, "curated_events")
     return materialize(curation.curated_events(run.events, run_id, run_ts), f"{folder}/validated_events")
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate both feeds, then compare the curated tables with the source totals."""
-    run = FeedRun(spark, data_dir).persist()
-    run_id, run_ts = _run_identity()
+    run = FeedRun(spark, data_dir).settle()
+    run_id, run_ts = run_identity()
     folder = run_folder(spark, "control_totals")
     cur_c = materialize(curation.curated_customers(run.customers, run_id, run_ts), f"{folder}/validated_customers")
     cur_e = materialize(curation.curated_events(run.events, run_id, run_ts), f"{folder}/validated_events")
@@ -327,7 +322,6 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         curation.control_totals(run.customer_input, run.event_input, run.customers, run.events, cur_c, cur_e),
         f"{folder}/control_totals",
     )
-    run.release()
     return result
 
 
@@ -341,22 +335,22 @@ def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 # End-to-end evaluation --------------------------------------------------------
 
 
-def evaluation_report(run: FeedRun) -> DataFrame:
+def evaluation_report(customer_input: DataFrame, event_input: DataFrame, customers: DataFrame, events: DataFrame) -> DataFrame:
     """The one-row run report: counts, coverage, balance and recommendation."""
-    c = run.customers.agg(
+    c = customers.agg(
         F.count(F.lit(1)).alias("customer_input"),
         F.count_if(F.size("codes") == 0).alias("customer_accepted"),
         F.count_if(F.size("codes") > 0).alias("customer_rejected"),
     )
-    e = run.events.agg(
+    e = events.agg(
         F.count(F.lit(1)).alias("event_lines"),
         F.count_if(F.col("parse_status") == "object").alias("event_parsed"),
         F.count_if(F.size("codes") == 0).alias("event_accepted"),
         F.count_if(F.size("codes") > 0).alias("event_rejected"),
     )
-    raw_c = run.customer_input.agg(F.count(F.lit(1)).alias("_raw_customers"))
-    raw_e = run.event_input.agg(F.count(F.lit(1)).alias("_raw_lines"))
-    cov = reports.feed_coverage(run.customers, run.events)
+    raw_c = customer_input.agg(F.count(F.lit(1)).alias("_raw_customers"))
+    raw_e = event_input.agg(F.count(F.lit(1)).alias("_raw_lines"))
+    cov = reports.feed_coverage(customers, events)
     wide = c.crossJoin(e).crossJoin(raw_c).crossJoin(raw_e).crossJoin(cov)
     recommendation = (
         F.when((F.col("customer_accepted") == 0) | (F.col("event_accepted") == 0), F.lit("stop"))
@@ -387,20 +381,15 @@ def evaluate_feeds(run: FeedRun, folder: str) -> DataFrame:
     Outputs under ``folder``: accepted and rejected sets of both datasets,
     column profiles, rejection counts per dataset, and the run report (JSON).
     """
-    run.persist()
-    try:
-        write_customer_sets(cust.with_outcome(run.customers), folder)
-        events = ev.with_parsed(run.events.where(F.size("codes") > 0))
-        events = events.select("*", F.when(F.col("parse_status") == "object", F.to_json(F.col("_v"))).alias("record"))
-        write_event_sets(run.events.where(F.size("codes") == 0).withColumn("record", F.lit(None).cast("string")).unionByName(events.drop("_v")), folder)
-        profiling.column_profile(run.customers, run.events).write.mode("overwrite").parquet(f"{folder}/profile")
-        counts = reports.rejected_codes(run.customers, run.events).groupBy("dataset", "error_code").count()
-        counts.write.mode("overwrite").parquet(f"{folder}/rejection_counts")
-        report = materialize(evaluation_report(run), f"{folder}/report")
-        report.write.mode("overwrite").json(f"{folder}/report_json")
-        return report
-    finally:
-        run.release()
+    customers, events = evaluated_customers(run, folder), evaluated_events(run, folder)
+    write_customer_sets(customers, folder)
+    write_event_sets(events, folder)
+    profiling.column_profile(run.customers_staged, run.events_staged).write.mode("overwrite").parquet(f"{folder}/profile")
+    counts = reports.rejected_codes(customers, events).groupBy("dataset", "error_code").count()
+    counts.write.mode("overwrite").parquet(f"{folder}/rejection_counts")
+    report = materialize(evaluation_report(run.customer_input, run.event_input, customers, events), f"{folder}/report")
+    report.write.mode("overwrite").json(f"{folder}/report_json")
+    return report
 
 
 def partner_feed_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,18 +402,34 @@ def evaluate_files(spark: SparkSession, customer_csv: str | list[str], event_jso
     return evaluate_feeds(FeedRun.from_files(spark, customer_csv, event_jsonl), out)
 
 
-def reload_evaluated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected sets written by ``evaluate_feeds``, as validated-shaped frames."""
-    ca = spark.read.parquet(f"{folder}/customers_accepted").withColumn("codes", F.array().cast("array<string>"))
-    cr = spark.read.parquet(f"{folder}/customers_rejected")
-    cr = cr.select("source_file", "line_number", "record.*", F.col("error_codes").alias("codes"))
-    customers = ca.unionByName(cr)
-    ea = spark.read.parquet(f"{folder}/events_accepted").withColumn("codes", F.array().cast("array<string>"))
-    er = spark.read.parquet(f"{folder}/events_rejected").select(
-        "source_file", "line_number", F.col("error_codes").alias("codes")
-    )
-    events = ea.unionByName(er, allowMissingColumns=True)
-    return customers, events
+def reload_evaluated(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """What ``evaluate_feeds`` wrote, as typed tables.
+
+    ``accepted_customers`` and ``accepted_events`` have times, booleans and
+    decimals in place of text; ``rejected_customers`` and ``rejected_events``
+    hold line numbers and error codes; ``source_counts`` has the number of input
+    rows of each dataset.
+    """
+    read = lambda name: spark.read.parquet(f"{folder}/{name}")
+    customers = read("customers_accepted").withColumns({
+        "signup_timestamp": iso_timestamp_utc("signup_timestamp"),
+        "marketing_consent": F.col("marketing_consent") == "true",
+        "lifetime_value": plain_decimal("lifetime_value", 38, 10),
+    })
+    inputs = F.array(*[F.struct(F.lit(d).alias("dataset"), F.col(c).alias("input_count")) for d, c in (("customers", "customer_input"), ("events", "event_lines"))])
+    return {
+        "accepted_customers": customers,
+        "accepted_events": read("events_accepted").withColumn("event_timestamp", iso_timestamp_utc("event_timestamp")),
+        "rejected_customers": read("customers_rejected").select("line_number", "error_codes"),
+        "rejected_events": read("events_rejected").select("line_number", "error_codes"),
+        "source_counts": read("report").select(F.inline(inputs)),
+    }
+
+
+def judged(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Reloaded sets of one dataset in the shape that reports take: accepted rows have no ``codes``."""
+    accepted = accepted.withColumn("codes", F.array().cast("array<string>"))
+    return accepted.unionByName(rejected.select("line_number", F.col("error_codes").alias("codes")), allowMissingColumns=True)
 
 
 QUALITY_REPORTS = {
@@ -441,7 +446,9 @@ def feed_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
     folder = run_folder(spark, "feed_quality_reports")
     evaluate_feeds(run, folder)
-    customers, events = reload_evaluated(spark, folder)
+    sets = reload_evaluated(spark, folder)
+    customers = judged(sets["accepted_customers"], sets["rejected_customers"])
+    events = judged(sets["accepted_events"], sets["rejected_events"])
     built = {
         "customer_country_summary": reports.customer_country_summary(customers),
         "event_type_summary": reports.event_type_summary(events),
@@ -454,8 +461,7 @@ def feed_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         table = materialize(built[name], f"{folder}/reports/{name}")
         export_csv(table, f"{folder}/csv/{name}", keys)
         counts.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
-    summary = reports.reconciliation(run.customer_input, run.event_input, customers, events)
-    summary.write.mode("overwrite").json(f"{folder}/summary")
+    spark.read.parquet(f"{folder}/reports/pipeline_reconciliation").write.mode("overwrite").json(f"{folder}/summary")
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
@@ -464,12 +470,11 @@ def feed_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_jsonl_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four accepted/rejected sets as JSON Lines and count the lines written."""
-    run = FeedRun(spark, data_dir).persist()
+    run = FeedRun(spark, data_dir).settle()
     folder = run_folder(spark, "feed_jsonl_export")
     outputs = jsonl_sets(run)
     for name, df in outputs.items():
         df.write.mode("overwrite").text(f"{folder}/{name}")
-    run.release()
     counted = None
     for name in outputs:
         dataset, outcome = name.split("_")

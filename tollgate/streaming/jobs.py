@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import cdc, live, stream_events as se
+from tollgate.sources.state import path_exists
 
 DEFAULT_MAX_FILES = 2
 
@@ -77,13 +78,6 @@ ROUTE_COLUMNS = ["record_offset", "shard", "arrived_at", "route", "reason", "eve
 RETRY_SCHEMA = "record_offset bigint, shard string, retry_id string, reason string, batch_id bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def route_stream(stream: DataFrame, out_dir: str, checkpoint: str, max_attempts: int | None = None) -> None:
     """The event router: decode, validate, then per micro-batch write the
     route log, the keyed store log, quarantine entries, alerts and retries.
