@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -47,6 +48,31 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a ``stage`` whose tables last until the end of the block.
+
+    Shuffle files of the queries that run meanwhile go as soon as each has
+    ended, instead of whenever the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, written = spark.conf.get(setting, "false"), []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        written.append(f"{run_folder(spark, name)}/table")
+        df.write.parquet(written[-1])
+        return spark.read.schema(df.schema).parquet(written[-1])
+
+    spark.conf.set(setting, "true")
+    try:
+        yield write
+    finally:
+        spark.conf.set(setting, before)
+        for name in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class WordHashes(dict):
     """64-bit hashes by word (bytes), computed once per word and worker."""
 

@@ -23,7 +23,7 @@ A null text is empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import mixed, read_documents, stage, text_chunks
+from tollgate.llm.common import mixed, read_documents, stage, temporary_tables, text_chunks
 
 LENGTH = 200
 #: Bytes hashed for an anchor, at first and then for what is left over.
@@ -106,16 +106,23 @@ def _all_units(texts: DataFrame, anchor: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, base bigint, start bigint, stop bigint, anchor bigint, content bigint")
 
 
-def sift(texts: DataFrame, anchor: int) -> tuple[DataFrame, DataFrame]:
-    """Ranges of starts (``doc_id, start, stop``) in ``texts`` (``doc_id, base, text``): known repeats, and what is left over."""
-    found = stage(_all_units(texts, anchor), "units")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    # Written before it is grouped: so a frequent anchor may be joined by several tasks, which also count its contents ahead.
-    contents = stage(found.join(shared, "anchor"), "shared-anchors").groupBy("anchor", "content")
-    contents = stage(contents.agg(F.min(F.struct("doc_id", "base", "start", "stop")).alias("first"), F.count("*").alias("n")), "contents")
-    whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "stop")
-    several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    return whole, contents.join(several, "anchor").select("first.*")
+def sift(texts: DataFrame, anchor: int, keep: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Ranges of starts in ``texts`` (``doc_id, base, text``): known repeats (``doc_id, start, stop``), and what is left over, as texts.
+
+    Both are written by ``keep``. The side that names a frequent anchor is written
+    before each join, so that the anchor's rows may be joined by several tasks.
+    """
+    with temporary_tables(texts.sparkSession) as write:
+        found = write(_all_units(texts, anchor), "units")
+        shared = write(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
+        # Written before it is grouped, so that the tasks that join an anchor also count its contents ahead.
+        several = write(found.join(shared, "anchor"), "shared-units").groupBy("anchor", "content")
+        contents = write(several.agg(F.min(F.struct("doc_id", "base", "start", "stop")).alias("first"), F.count("*").alias("n")), "contents")
+        repeated = write(contents.where("n > 1").select("anchor", "content"), "repeated-contents")
+        whole = keep(found.join(repeated, ["anchor", "content"]).select("doc_id", "start", "stop"), "known-repeats")
+        open_anchors = write(contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor"), "open-anchors")
+        rest = write(contents.join(open_anchors, "anchor").select("first.*"), "left-over")
+        return whole, keep(cut_out(texts, rest), "stretches")
 
 
 def cut_out(texts: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -155,48 +162,46 @@ def _triples(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id bigint, at bigint, part int, one bigint, two bigint, three bigint, rest0 int, rest1 int, rest2 int")
 
 
-def name_triples(triples: DataFrame) -> DataFrame:
+def name_triples(triples: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``triples`` with a ``name`` in place of ``one, two, three``: names ascend as the triples do.
 
     Triples that occur once are left out: no suffix that holds one can repeat.
     """
     triple = ["one", "two", "three"]
     several = triples.groupBy(triple).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    names = stage(several.orderBy(triple).withColumn("name", F.monotonically_increasing_id()), "names")
+    names = write(several.orderBy(triple).withColumn("name", F.monotonically_increasing_id()), "names")
     return triples.join(names, triple).drop(*triple)
 
 
-def repeated_strings(texts: DataFrame) -> DataFrame:
+def repeated_strings(texts: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``doc_id, start`` of every string of ``LENGTH`` bytes that occurs more than once in ``texts`` (``doc_id, base, text``)."""
-    named = name_triples(_triples(texts)).groupBy("doc_id", "at")
+    named = name_triples(_triples(texts), write).groupBy("doc_id", "at")
     parts = [F.max(F.when(F.col("part") == k, F.col("name"))).alias(c) for k, c in enumerate(("one", "two", "three"))]
     named = named.agg(*parts, *(F.max(c).alias(c) for c in ("rest0", "rest1", "rest2"))).dropna(subset=["one", "two", "three"])
-    named = name_triples(stage(named, "triples"))
+    named = name_triples(write(named, "triples"), write)
     keys = F.array(*(F.struct((F.col("at") - k).alias("start"), F.lit(k).alias("back"), F.col(f"rest{k}").alias("rest")) for k in range(3)))
     merged = named.select("doc_id", "name", F.explode(keys).alias("key")).select("doc_id", "name", "key.*").where("rest >= 0")
-    merged = stage(merged, "merged-suffixes")
+    merged = write(merged, "merged-suffixes")
     prefix = ["name", "back", "rest"]
-    equal = merged.groupBy(prefix).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    equal = write(merged.groupBy(prefix).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "equal-prefixes")
     return merged.join(equal, prefix).select("doc_id", "start").distinct()
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, stop``: ranges of starts of strings that occur more than once in ``docs``."""
+    """``doc_id, starts, stops``: ranges of starts of strings that occur more than once in ``docs``."""
     texts = docs.select("doc_id", F.lit(0).cast("bigint").alias("base"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
-    known = []
-    for anchor in ANCHORS:
-        whole, rest = sift(texts, anchor)
-        known.append(whole)
-        texts = stage(cut_out(texts, stage(rest, "left-over")), "stretches")
-    single = repeated_strings(texts)
-    return known[0].union(known[1]).union(single.select("doc_id", "start", F.col("start").alias("stop")))
+    with temporary_tables(docs.sparkSession) as write:
+        first, texts = sift(texts, ANCHORS[0], write)
+        second, texts = sift(texts, ANCHORS[1], write)
+        single = repeated_strings(texts, write).select("doc_id", "start", F.col("start").alias("stop"))
+        cuts = first.union(second).union(single).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+        return stage(cuts, "cuts")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: what remains of each text, and how much was cut in how many places."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    cuts = repeats(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    joined = docs.join(stage(cuts, "cuts"), "doc_id", "left")
+    joined = docs.join(repeats(docs), "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
