@@ -8,7 +8,8 @@ copies with changed, added or missing words still score. The score is the share
 of the item that the alignment covers, less its edits.
 
 Case and ASCII punctuation do not count. Items with fewer than three words, and
-null texts on either side, match nothing. Rows may repeat.
+null texts on either side, match nothing. Rows may repeat, and rows that share an
+``item_id`` or have none are searched one by one.
 """
 
 from __future__ import annotations
@@ -59,7 +60,9 @@ class Items:
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         hashes = WordHashes()
-        self.words = {i: w for i, t in rows if len(w := word_hashes(t, hashes)) >= SEED_WORDS}
+        # By row, since several rows may share an item's id, or have none.
+        self.words = {k: w for k, (_, t) in enumerate(rows) if len(w := word_hashes(t, hashes)) >= SEED_WORDS}
+        self.ids = [i for i, _ in rows]
         sizes = np.array([len(w) - SEED_WORDS + 1 for w in self.words.values()], np.int64)
         grams = np.concatenate([np.empty(0, np.uint64), *(window_hashes(w, SEED_WORDS) for w in self.words.values())])
         order = np.argsort(grams)
@@ -99,7 +102,7 @@ class Items:
             score, low, end = best
             if score >= LEAST_SCORE * len(own):
                 back = align(own[::-1], words[low:end][::-1])[1]
-                found.append((item, score / len(own), end - back, end))
+                found.append((self.ids[item], score / len(own), end - back, end))
         return found
 
 

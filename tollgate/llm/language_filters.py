@@ -21,12 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tollgate.llm.common import read_documents, text_chunks
 
 UNDETERMINED = "und"
 WIDTH = 4
-#: At most this many labelled texts are learned from; they are picked by a hash of the text.
+#: At most this many distinct labelled texts are learned from, equally many of each language that has them;
+#: they are picked by a hash of the text.
 LEARN_FROM = 12_000
 #: Slots of the filter table, as a power of two, and look-ups per n-gram.
 SLOT_BITS = 20
@@ -38,6 +40,7 @@ LEAST_COUNT, LEAST_SHARE = 3, 0.1
 
 class Filters(NamedTuple):
     languages: list[str]
+    #: For each group of 64 languages, a word per slot with a bit for each of them.
     masks: np.ndarray
     #: Share of random n-grams that each language's filter wrongly holds.
     false_rate: np.ndarray
@@ -55,10 +58,11 @@ def _folded() -> np.ndarray:
 
 def ngram_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all n-grams whose second character is a letter, the text each is of, and letters per text."""
-    joined = "".join("\n" * (WIDTH - 1) + (t or "") for t in texts)
+    # Every text stands between blanks, so its n-grams don't depend on the texts beside it.
+    joined = "".join("\n" * (WIDTH - 1) + (t or "") for t in [*texts, ""])
     sizes = np.fromiter((len(t or "") + WIDTH - 1 for t in texts), np.int64, len(texts))
     points = _folded()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    owner = np.repeat(np.arange(len(texts)), sizes)
+    owner = np.append(np.repeat(np.arange(len(texts)), sizes), np.zeros(WIDTH - 1, np.int64))
     letters = np.bincount(owner[points > 0], minlength=len(texts))
     if len(points) < WIDTH:
         return np.empty(0, np.uint32), np.empty(0, np.int64), letters
@@ -75,6 +79,12 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
     return [(codes * k) >> np.uint32(32 - SLOT_BITS) for k in LOOKUPS]
 
 
+def _bits(masks: np.ndarray, language: int) -> np.ndarray:
+    """One language's bit in each column of ``masks``."""
+    own = masks[language // 64]
+    return (own >> own.dtype.type(language % 64)) & own.dtype.type(1)
+
+
 def learn(labelled: DataFrame) -> Filters:
     """Build the filters from ``(text, lang)`` rows; at most ``LEARN_FROM`` of them are read."""
 
@@ -89,15 +99,18 @@ def learn(labelled: DataFrame) -> Filters:
                     ["lang", "code", "n"],
                 )
 
-    sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sample = sample.orderBy(F.xxhash64("text"), "lang").limit(LEARN_FROM)
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("hash"))
+    hashes = known.select("lang", "hash").distinct()
+    share = max(1, LEARN_FROM // max(1, hashes.select("lang").distinct().count()))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashes.withColumn("place", place).where(F.col("place") <= share).select("lang", "hash").limit(LEARN_FROM)
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
     counts = sample.mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") >= LEAST_COUNT).toArrow()
     lang, code, n = (found.column(c).to_numpy() for c in ("lang", "code", "n"))
     languages = sorted(set(lang))
-    if len(languages) > 64:
-        raise ValueError("one mask holds 64 languages")
-    masks = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << max(1, len(languages))) - 1))
+    word = np.min_scalar_type((1 << min(64, max(1, len(languages)))) - 1)
+    masks = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), word)
     codes, at = np.unique(code, return_inverse=True)
     share = np.zeros((len(languages), len(codes)))
     for k, name in enumerate(languages):
@@ -106,8 +119,8 @@ def learn(labelled: DataFrame) -> Filters:
     for k in range(len(languages)):
         held = codes[(share[k] > 0) & (share[k] >= LEAST_SHARE * share.max(axis=0))].astype(np.uint32)
         for slots in _slots(held):
-            masks[slots] |= masks.dtype.type(1 << k)
-    filled = np.array([((masks >> masks.dtype.type(k)) & masks.dtype.type(1)).mean() for k in range(len(languages))])
+            masks[k // 64][slots] |= word.type(1 << k % 64)
+    filled = np.array([_bits(masks, k).mean() for k in range(len(languages))])
     return Filters(languages, masks, filled ** len(LOOKUPS))
 
 
@@ -118,12 +131,12 @@ def identify(texts: list[str | None], filters: Filters) -> tuple[list[str], np.n
     if not filters.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     first, *rest = _slots(codes)
-    masks = filters.masks[first]
+    masks = filters.masks[:, first]
     for slots in rest:
-        masks &= filters.masks[slots]
+        masks &= filters.masks[:, slots]
     share = np.empty((len(filters.languages), len(texts)))
     for k, false in enumerate(filters.false_rate):
-        held = np.bincount(owner, weights=(masks >> masks.dtype.type(k)) & masks.dtype.type(1), minlength=len(texts))
+        held = np.bincount(owner, weights=_bits(masks, k), minlength=len(texts))
         share[k] = (held / total - false) / (1 - false)
     best = share.argmax(axis=0)
     names = [filters.languages[k] if n else UNDETERMINED for k, n in zip(best, letters, strict=True)]
@@ -132,7 +145,7 @@ def identify(texts: list[str | None], filters: Filters) -> tuple[list[str], np.n
 
 def predict(docs: DataFrame, filters: Filters, key: str = "doc_id") -> DataFrame:
     """``(key, lang_pred, score)`` for every row of ``docs``, from its whole text alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 64 MB at most, by SLOT_BITS
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 MB for each 64 languages, by SLOT_BITS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +158,12 @@ def predict(docs: DataFrame, filters: Filters, key: str = "doc_id") -> DataFrame
 
 
 def with_language(docs: DataFrame, filters: Filters, least_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language is determined with more than ``least_score``."""
+    """The rows of ``docs``, with all their columns, whose language is determined with more than ``least_score``.
+
+    Filters that learned no language tell nothing about a text, so all rows stay.
+    """
+    if not filters.languages:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +175,16 @@ def with_language(docs: DataFrame, filters: Filters, least_score: float = 0.0) -
     return docs.mapInArrow(keep, docs.schema)
 
 
+def least_score(labelled: DataFrame, filters: Filters) -> float:
+    """Half the score that all but one in a hundred labelled texts reach; 0 without labelled texts.
+
+    Texts in a learned language lie well above it, and strings of random letters below.
+    """
+    scores = predict(labelled.where("text IS NOT NULL AND lang IS NOT NULL"), filters, "lang").where("lang_pred = lang")
+    found = scores.approxQuantile("score", [0.01], 0.001)
+    return found[0] / 2 if found else 0.0
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest is held out."""
     docs = read_documents(spark, data_dir)
