@@ -14,8 +14,9 @@ from tollgate.llm.common import read_documents, read_table, stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told, by filters learned from the labelled ones."""
-    return language_filters.with_language(docs, language_filters.learn(docs))
+    """Documents in a language that the labelled ones teach; all of them if none is labelled."""
+    filters = language_filters.learn(docs)
+    return language_filters.with_language(docs, filters, language_filters.least_score(docs, filters))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
