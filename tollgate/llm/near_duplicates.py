@@ -141,16 +141,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _linked_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+def _linked_in_blocks(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between different components of a cluster, enough of them to join what belongs together.
 
-    Clusters are cut into blocks of bounded size; each pair of blocks is one
+    Clusters (``cluster, doc_id, component``) are cut into blocks of bounded size
+    before sketches and sets are joined to them; each pair of blocks is one
     group, in which documents that share a band are compared on their full sets.
     """
-    totals = members.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"), F.count("*").alias("n"))
-    blocks = F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.col("n") / BLOCK_DOCUMENTS)).cast("int")
-    dealt = members.join(totals.select("cluster", blocks.alias("blocks")), "cluster")
-    dealt = dealt.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")).withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    members = stage(members.join(sketches.select("doc_id", "n_shingles"), "doc_id"), "members")
+    blocks = F.ceil(F.greatest(8 * F.sum("n_shingles") / BLOCK_BYTES, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
+    # Written first, so that the join can split a large cluster.
+    sizes = stage(members.groupBy("cluster").agg(blocks.alias("blocks")), "cluster-blocks")
+    dealt = members.drop("n_shingles").join(sizes, "cluster").withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    dealt = dealt.join(sketches, "doc_id").join(sets, "doc_id").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     dealt = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
     def compare(group: pa.Table) -> pa.Table:
@@ -207,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stage(_full_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id"), width), "full-sets")
 
     # First, every bucket's members against its smallest document.
-    hubs = buckets.groupBy("key").agg(F.min("doc_id").alias("hub"))
+    hubs = stage(buckets.groupBy("key").agg(F.min("doc_id").alias("hub")), "hubs")
     pairs = buckets.join(hubs, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = stage(_confirmed(_likely(pairs, sketches, percent), sets, percent), "links")
     labels = stage(components(links), "labels")
@@ -220,7 +223,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     clusters = components(open_links).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
     members = clusters.join(labels, F.col("doc_id") == F.col("node"), "left")
     members = members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = _linked_in_blocks(members.join(sketches, "doc_id").join(sets, "doc_id"), percent)
+    more = _linked_in_blocks(members, sketches, sets, percent)
     labels = stage(components(links.union(stage(more, "block-links"))), "labels")
 
     named = copies.join(labels, F.col("first_id") == F.col("node"), "left")
