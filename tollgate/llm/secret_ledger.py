@@ -4,6 +4,8 @@ Every version of every text is addressed by the SHA-256 of its content. The
 ledger remembers which rules each content was scanned with, so a run scans
 only contents that a rule (in its present version) has not seen, and findings
 are joined back to every row that holds the content. Copies are scanned once.
+``scan_with_ledger`` keeps the ledger in a folder from run to run; findings of
+rule versions that are no longer in use stay there, but don't count.
 
 A null text counts as empty and has no findings. Rows may repeat; each gets
 its findings. Offsets are code points, ends exclusive.
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.common import read_documents, stage
+from tollgate.session import run_folder
+from tollgate.sources.state import path_exists
 
 
 class Rule(NamedTuple):
@@ -46,15 +50,20 @@ RULES = (
     ),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16, "AKIA"),
     Rule("hex", 1, r"[0-9a-f]{32,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?", hint="PRIVATE KEY"),
+    # Up to its END line, with any header lines; where that is missing, as far as lines of key data go.
+    Rule(
+        "private_key", 2,
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:\s+[A-Za-z0-9+/=]{20,})*)",
+        hint="PRIVATE KEY",
+    ),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint=r"eyJ"),
     Rule("service_token", 1, r"(?:ghp|gho|ghs|glpat|xoxb|xoxp|sk_live)[-_][A-Za-z0-9_-]{16,}", hint=r"(?:gh[pos]|glpat|xox[bp]|sk_live)[-_]"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
-SPANS = "array<struct<start:int,priority:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,priority:int,end:int,kind:string,rule:string>>"
 LEDGER_SCHEMA = f"blob string, rules array<string>, spans {SPANS}"
-_SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("priority", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
+_SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("priority", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("rule", pa.string())]))
 
 
 def find_spans(text: str, rules: Iterable[tuple[int, Rule]]) -> list[dict]:
@@ -65,7 +74,7 @@ def find_spans(text: str, rules: Iterable[tuple[int, Rule]]) -> list[dict]:
             continue
         for m in re.finditer(rule.pattern, text, re.ASCII):
             if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                found.append({"start": m.start(), "priority": priority, "end": m.end(), "kind": rule.kind})
+                found.append({"start": m.start(), "priority": priority, "end": m.end(), "kind": rule.kind, "rule": rule.name})
     return sorted(found, key=lambda s: (s["start"], s["priority"]))
 
 
@@ -102,10 +111,28 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ..
     fresh = stage(contents.mapInArrow(scan_batches, LEDGER_SCHEMA), "secret-ledger")
     if ledger is None:
         return fresh, fresh.select("blob", "spans")
-    known = ledger.select("blob", "rules", "spans").unionByName(fresh)
-    valid = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in rules]))
-    current = known.where(F.arrays_overlap("rules", F.array(*map(F.lit, names))))
-    return fresh, current.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(valid)))).alias("spans"))
+    # Only what rules of today found counts, in today's order of rules.
+    current = F.array(*map(F.lit, names))
+    valid = F.transform(
+        F.filter("spans", lambda s: F.array_contains(current, s["rule"])),
+        lambda s: s.withField("priority", (F.array_position(current, s["rule"]) - 1).cast("int")),
+    )
+    known = ledger.select("blob", "spans").union(fresh.select("blob", "spans")).join(docs.select(blob_of("text").alias("blob")).distinct(), "blob", "left_semi")
+    findings = known.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(valid)))).alias("spans"))
+    return fresh, stage(findings, "secret-findings")
+
+
+def scan_with_ledger(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Findings per content of ``docs``, ``(blob, spans)``; the ledger in the folder ``path`` is read and brought up to date.
+
+    The folder must be one that all executors reach. A run that is cut off
+    leaves whole rows or none, and rows that come twice do no harm.
+    """
+    spark = docs.sparkSession
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path) if path_exists(spark, path) else None
+    fresh, findings = scan(docs, ledger, rules)
+    fresh.write.mode("append").parquet(path)
+    return findings
 
 
 def blob_of(text: str) -> F.Column:
@@ -131,10 +158,13 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     return joined.withColumn("text", text).select(*docs.columns)
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in each document: counts per base kind, a digest of the base findings, all findings as text."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: counts per base kind, a digest of the base findings, all findings as text.
+
+    Give the folder ``ledger`` to scan only what earlier runs with it have not; without it, the run starts a new one.
+    """
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    _, findings = scan(docs)
+    findings = scan_with_ledger(docs, ledger or f"{run_folder(spark, 'ledger')}/contents")
     label = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     of_kind = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
