@@ -49,7 +49,8 @@ MALE_NAMES = (
     "Juan Carlos José Luis Miguel Pedro Pierre Michel Jacques François Hans Klaus Jürgen Wolfgang Stefan Mohammed Ahmed Omar Raj Hiroshi "
     "Иван Александр Сергей Дмитрий Андрей Алексей Михаил Владимир Николай Павел"
 )
-GIVEN = "(?:" + "|".join([*FEMALE_NAMES.split(), *MALE_NAMES.split()]) + ")"
+# The capital is looked for first, as few words have one.
+GIVEN = r"(?=\p{Lu})(?:" + "|".join([*FEMALE_NAMES.split(), *MALE_NAMES.split()]) + ")"
 #: Initials, or a word with a capital: also O'Brien, McDonald, Smith-Jones, al-Rashid. No mailbox of an address.
 _NAME = r"(?![\p{L}\p{N}._+-]*+@)(?:(?:\p{Lu}\.-?)++|(?:\p{Ll}{1,3}['’-])?\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+|-[\p{L}\p{M}]++)*+)"
 _PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|los|y|zu|ter|ten|bin|ibn|al|el) )*+"
