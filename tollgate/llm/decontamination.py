@@ -1,43 +1,47 @@
 """Finding passages of benchmark items in training documents.
 
-Every word trigram of an item is a seed: a copy is found as long as three words
-in a row are left of it, whatever other copies there are. Places that hold too
-few of the item's words for the least score are passed over. At the others, the
-document is aligned with the item by the Smith-Waterman algorithm over words, so
-copies with changed, added or missing words still score. The score is the share
-of the item that the alignment covers, less its edits.
+Word trigrams of the items are looked up in the documents and counted there. The
+rare ones become seeds, which join documents to items: all trigrams that are not
+common, and the rarest of each stretch of an item, so that an item copied very
+often keeps seeds too. Around each seed the document is aligned with the item by
+the Smith-Waterman algorithm over words, so copies with changed, added or missing
+words still score. The score is the share of the item that the alignment covers,
+less its edits.
 
 Case and ASCII punctuation do not count. Items with fewer than three words, and
-null texts on either side, match nothing. Rows may repeat, and rows that share an
-``item_id`` or have none are searched one by one.
+null texts on either side, match nothing. Texts that occur several times, in
+documents or items, are searched once; each of their rows gets the result. Rows
+that share an ``item_id`` or have none are searched one by one. A document's words
+must fit in a task's memory; documents and items are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import WordHashes, read_documents, read_table, window_hashes
+from tollgate.llm.common import read_documents, read_table, stage, text_chunks, window_hashes, word_hashes
 
 SEED_WORDS = 3
 #: Least share of an item that an alignment has to cover.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, 0.5
-#: Items looked for in one pass over the documents.
-ITEMS_PER_PASS = 50_000
+#: A trigram is common if it occurs more than ``COMMON`` times and more than once in ``COMMON_TEXTS`` texts.
+COMMON, COMMON_TEXTS = 100, 10_000
+#: Of this many neighbouring trigrams of an item, the rarer half are seeds even if they are common.
+STRETCH = 8
 
 _PLAIN = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def word_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
-    return hashes.of((text or "").lower().encode().translate(_PLAIN).split())
+def plain_words(text: str) -> np.ndarray:
+    """A hash for each word of a text."""
+    return word_hashes().of(text.lower().encode().translate(_PLAIN).split())
 
 
 def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
@@ -55,102 +59,135 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-class Items:
-    """Benchmark items of one pass with a sorted index of their trigrams."""
-
-    def __init__(self, rows: list[tuple[int, str]]) -> None:
-        hashes = WordHashes()
-        # By row, since several rows may share an item's id, or have none.
-        self.words = {k: w for k, (_, t) in enumerate(rows) if len(w := word_hashes(t, hashes)) >= SEED_WORDS}
-        self.ids = [i for i, _ in rows]
-        sizes = np.array([len(w) - SEED_WORDS + 1 for w in self.words.values()], np.int64)
-        grams = np.concatenate([np.empty(0, np.uint64), *(window_hashes(w, SEED_WORDS) for w in self.words.values())])
-        order = np.argsort(grams)
-        self.grams = grams[order]
-        self.item = np.repeat(np.fromiter(self.words, np.int64, len(self.words)), sizes)[order]
-        self.offset = (np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
-        self.filter = np.zeros(1 << 22, bool)
-        self.filter[(grams >> np.uint64(42)).astype(np.int64)] = True
-
-    def places(self, words: np.ndarray) -> dict[int, list[int]]:
-        """Where in ``words`` each item would start, by every trigram that they share."""
-        grams = window_hashes(words, SEED_WORDS)
-        at = np.flatnonzero(self.filter[(grams >> np.uint64(42)).astype(np.int64)])
-        first = np.searchsorted(self.grams, grams[at])
-        n = np.searchsorted(self.grams, grams[at], "right") - first
-        index = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        near: dict[int, list[int]] = defaultdict(list)
-        for item, start in zip(self.item[index].tolist(), (np.repeat(at, n) - self.offset[index]).tolist(), strict=True):
-            near[item].append(start)
-        return near
-
-    def leaks(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
-        """``(item, score, start, end)`` of the best alignment of each item found in ``words``."""
-        found = []
-        for item, starts in self.places(words).items():
-            own, best = self.words[item], (0.0, 0, 0)
-            reach = len(own)  # an alignment that scores enough has no more words added
-            starts.sort()
-            cuts = [0, *(k for k in range(1, len(starts)) if starts[k] - starts[k - 1] > reach), len(starts)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                low, high = max(0, starts[a] - reach), starts[b - 1] + len(own) + reach
-                if np.isin(own, words[low:high]).sum() < LEAST_SCORE * len(own):
-                    continue
-                score, end = align(own, words[low:high])
-                if score > best[0]:
-                    best = (score, low, low + end)
-            score, low, end = best
+def _key(text: Column) -> Column:
+    """What equal texts share."""
+    return F.unhex(F.md5(text))
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [plain_words(t) for t in batch.column("text").to_pylist()]
+        grams = [window_hashes(w, SEED_WORDS) for w in words]
+        lists = [pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())) for values in (words, grams)]
+        yield pa.RecordBatch.from_arrays([batch.column("item"), *lists], ["item", "words", "grams"])
+
+
+def _marks(grams: DataFrame) -> np.ndarray:
+    """A bit for each value of the first 26 bits of a trigram's hash, set where an item has such a trigram.
+
+    These are 8 MB at most, whatever the number of items.
+    """
+    bit = "shiftleft(1L, int(shiftrightunsigned(gram, 38) & 63))"
+    cells = grams.groupBy(F.expr("int(shiftrightunsigned(gram, 44))").alias("cell")).agg(F.expr(f"bit_or({bit})").alias("bits"))
+    found = cells.toArrow()
+    marks = np.zeros(1 << 20, np.uint64)
+    marks[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return marks
+
+
+def _shared_trigrams(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    """For each different text that may share trigrams with an item: ``text_key, grams, places``."""
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = shared.value
+        for chunk in (c for b in batches for c in text_chunks(b)):
+            keys, grams, places = [], [], []
+            for key, text in zip(chunk.column("text_key"), chunk.column("text"), strict=True):
+                own = window_hashes(plain_words(text.as_py()), SEED_WORDS)
+                bits = marks[(own >> np.uint64(44)).astype(np.int64)] >> (own >> np.uint64(38) & np.uint64(63))
+                at = np.flatnonzero(bits & np.uint64(1))
+                if len(at):
+                    keys.append(key.as_py())
+                    grams.append(own[at].view(np.int64))
+                    places.append(at.astype(np.int32))
+            columns = [pa.array(keys, pa.binary()), pa.array(grams, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "grams", "places"])
+
+    texts = docs.where("text IS NOT NULL").select(_key(F.col("text")).alias("text_key"), "text")
+    found = texts.mapInArrow(find, "text_key binary, grams array<bigint>, places array<int>")
+    return found.dropDuplicates(["text_key"])
+
+
+def _seeds(items: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rare trigrams of each item: ``gram, item, offset, size``."""
+    counts = shared.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
+    texts = shared.agg(F.count("*").alias("texts"))
+    grams = items.select("item", F.size("words").alias("size"), F.posexplode("grams").alias("offset", "gram"))
+    stretch = Window.partitionBy("item", F.floor(F.col("offset") / STRETCH)).orderBy("n", "offset")
+    ranked = grams.join(counts, "gram").withColumn("rank", F.row_number().over(stretch)).crossJoin(F.broadcast(texts))
+    rare = (F.col("n") <= F.greatest(F.lit(COMMON), F.col("texts") / COMMON_TEXTS)) | (F.col("rank") <= STRETCH // 2)
+    return ranked.where(rare).select("gram", "item", "offset", "size")
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words at the places where each text may hold an item."""
+    for chunk in (c for b in batches for c in text_chunks(b)):
+        rows = []
+        for key, text, places in zip(chunk.column("text_key"), chunk.column("text"), chunk.column("places"), strict=True):
+            words = plain_words(text.as_py()).view(np.int64)
+            rows += [(key.as_py(), p["item"], max(0, p["low"]), words[max(0, p["low"]) : p["high"]]) for p in places.as_py()]
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        kinds = (pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.int64()))
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, ["text_key", "item", "low", "near"])
+
+
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The alignments that score enough."""
+    for batch in batches:
+        rows = []
+        for key, item, low, near, words in zip(*(batch.column(c) for c in ("text_key", "item", "low", "near", "words")), strict=True):
+            own, near = words.values.to_numpy(), near.values.to_numpy()
+            if np.isin(own, near).sum() < LEAST_SCORE * len(own):
+                continue
+            score, end = align(own, near)
             if score >= LEAST_SCORE * len(own):
-                back = align(own[::-1], words[low:end][::-1])[1]
-                found.append((self.ids[item], score / len(own), end - back, end))
-        return found
-
-
-def _passes(benchmark: DataFrame) -> Iterator[Items]:
-    """Items in groups of bounded size."""
-    rows = ((r.item_id, r.text) for r in benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().toLocalIterator())
-    while part := list(islice(rows, ITEMS_PER_PASS)):
-        yield Items(part)
+                start = end - align(own[::-1], near[:end][::-1])[1]
+                rows.append((key.as_py(), item.as_py(), score / len(own), low.as_py() + start, low.as_py() + end))
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        kinds = (pa.binary(), pa.binary(), pa.float64(), pa.int32(), pa.int32())
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, ["text_key", "item", "score", "start_word", "end_word"])
+
+
+def _text_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The best alignment of each item found in a text: ``text_key, item, score, start_word, end_word``."""
+    texts = benchmark.where("text IS NOT NULL").select(_key(F.col("text")).alias("item"), "text").dropDuplicates(["item"])
+    items = texts.mapInArrow(_item_words, "item binary, words array<bigint>, grams array<bigint>")
+    items = stage(items.where(F.size("words") >= SEED_WORDS), "benchmark_items")
+    shared = stage(_shared_trigrams(docs, _marks(items.select(F.explode("grams").alias("gram")))), "benchmark_trigrams")
+    seeds = stage(_seeds(items, shared), "benchmark_seeds")
+
+    # An alignment that scores enough has no more words added than the item has, so the places where
+    # an item would start are taken together in bands of its length, with as much again on both sides.
+    hits = shared.select("text_key", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select("text_key", "hit.*")
+    band = F.floor((F.col("places") - F.col("offset")) / F.col("size")).cast("int")
+    near = hits.join(seeds, hits["grams"] == seeds["gram"]).select("text_key", "item", "size", band.alias("band")).distinct()
+    place = F.struct("item", ((F.col("band") - 1) * F.col("size")).alias("low"), ((F.col("band") + 3) * F.col("size")).alias("high"))
+    places = stage(near.groupBy("text_key").agg(F.collect_list(place).alias("places")), "benchmark_places")
+
+    texts = docs.where("text IS NOT NULL").select(_key(F.col("text")).alias("text_key"), "text").join(places, "text_key")
+    windows = texts.mapInArrow(_windows, "text_key binary, item binary, low int, near array<bigint>")
+    windows = windows.dropDuplicates(["text_key", "item", "low"]).join(items.select("item", "words"), "item")
+    found = windows.mapInArrow(_aligned, "text_key binary, item binary, score double, start_word int, end_word int")
+    best = F.max_by(F.struct("score", "start_word", "end_word"), F.struct("score", -F.col("start_word"), -F.col("end_word")))
+    return stage(found.groupBy("text_key", "item").agg(best.alias("best")).select("text_key", "item", "best.*"), "benchmark_leaks")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item found in it: ``doc_id, item_id, score, start_word, end_word``."""
-    schema = "doc_id bigint, item_id bigint, score double, start_word int, end_word int"
-    out = docs.sparkSession.createDataFrame([], schema)
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    for items in _passes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-
-        def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
-            for batch in batches:
-                rows = [
-                    (doc.as_py(), *leak)
-                    for doc, text in zip(batch.column("doc_id"), batch.column("text"), strict=True)
-                    for leak in shared.value.leaks(word_hashes(text.as_py(), hashes))
-                ]
-                columns = zip(*rows, strict=True) if rows else [[]] * 5
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
-                names = ["doc_id", "item_id", "score", "start_word", "end_word"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-        out = out.union(docs.mapInArrow(find, schema))
-    return out
+    leaks = _text_leaks(docs, benchmark)
+    ids = benchmark.select("item_id", _key(F.col("text")).alias("item")).distinct()
+    rows = docs.select(F.col("doc_id").cast("bigint"), _key(F.col("text")).alias("text_key"))
+    found = rows.join(leaks, "text_key").join(ids, "item")
+    return found.select("doc_id", F.col("item_id").cast("bigint"), "score", "start_word", "end_word")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
-    for items in _passes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
-
-        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            hashes = WordHashes()
-            for batch in batches:
-                clean = [not shared.value.leaks(word_hashes(t.as_py(), hashes)) for t in batch.column("text")]
-                yield batch.filter(pa.array(clean, pa.bool_()))
-
-        docs = docs.mapInArrow(keep, docs.schema)
-    return docs
+    leaked = _text_leaks(docs, benchmark).select("text_key").distinct()
+    return docs.join(leaked, _key(docs["text"]) == leaked["text_key"], "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
