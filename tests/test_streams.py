@@ -12,6 +12,7 @@ from helpers import write_tables
 from pyspark.sql import functions as F
 
 from tollgate.plans import streams
+from tollgate.streaming import jobs
 
 RECORD_SCHEMA = "record_offset bigint, shard string, arrived_at timestamp_ntz, channel string, record string"
 T0 = dt.datetime(2026, 3, 1, 9, 0)
@@ -171,6 +172,16 @@ def test_retry_attempts(spark, tmp_path):
         "bad": (1, "quarantined", "invalid email", at(7)),
     }
 
+    # Deliveries that come in any order, one file and batch after the other, settle messages alike.
+    source, out = f"{tmp_path}/files", f"{tmp_path}/out"
+    table = spark.read.parquet(f"{folder}/queue_deliveries.parquet")
+    for part in (F.col("delivery_no") >= 14, F.col("delivery_no").between(5, 13), F.col("delivery_no") < 5):
+        table.where(part).coalesce(1).write.mode("append").parquet(source)
+        jobs.count_attempts(jobs.file_stream(spark, source, table.schema), out, f"{tmp_path}/checkpoint")
+    assert {r.message_id: tuple(r)[1:] for r in jobs.latest_outcomes(out, spark).collect()} == got
+    alerts = [r.message_id for r in spark.read.parquet(f"{out}/alerts").collect()]
+    assert sorted(alerts) == ["bad", "fails", "hot"] == sorted(r.message_id for r in spark.read.parquet(f"{out}/quarantine").collect())
+
 
 def test_cut_off_replica_batch_is_replayed(spark, stream_dir, tmp_path):
     """A version without its success mark is what a batch leaves when it is cut off."""

@@ -4,11 +4,15 @@ Records arrive in three envelope forms: a log record ``{eventID, kinesis:
 {data}}`` whose ``data`` is base64 of the payload, and queue messages
 ``{messageId, body}`` or ``{MessageId, ReceiptHandle, Body}`` holding the
 payload text. These functions are stateless column logic, so the same code
-runs on a batch frame and on a streaming frame.
+runs on a batch frame and on a streaming frame; only ``message_outcomes`` keeps
+state and takes a stream.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -162,36 +166,67 @@ def delivery_attempts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def first_attempts(attempts: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` deliveries of each message; copies of a delivery count once.
-
-    The rank filter keeps that many rows a message in every task before the
-    shuffle, so a message that is delivered very often fills no task.
-    """
-    in_order = Window.partitionBy("message_id").orderBy("delivery_no")
-    distinct = attempts.dropDuplicates(["message_id", "delivery_no"])
-    return distinct.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= most).drop("_rank")
+ATTEMPT = "reason string, received_at {time}, record string"
+#: Times keep their microseconds on the way through JSON.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
-    """Per message: attempts up to the one that settled it, outcome, reason, time and record of the last one.
+    """For a stream of attempts: the outcome of each message that a batch brings deliveries for.
 
     A message is settled by its first attempt that is not a retry, or else by
-    attempt number ``max_attempts``, which quarantines it.
+    attempt number ``max_attempts``, which quarantines it. Its state is its first
+    ``max_attempts`` deliveries by number, which is all that can decide the outcome,
+    so neither the borders of batches nor copies of a delivery matter.
+    ``newly_quarantined`` tells whether this batch brought it into quarantine.
     """
-    attempt = F.struct("delivery_no", "route", "reason", "received_at", "record")
-    grouped = first_attempts(attempts, max_attempts).groupBy("message_id").agg(F.sort_array(F.collect_list(attempt)).alias("all"))
-    settled = F.expr("array_position(transform(all, a -> a.route != 'retry'), true)")
-    counted = grouped.withColumn("attempts", F.when(settled > 0, settled).otherwise(F.size("all")).cast("bigint"))
-    last = counted.withColumn("last", F.expr("element_at(all, cast(attempts AS int))"))
-    exhausted = (F.col("last.route") == "retry") & (F.col("attempts") >= max_attempts)
-    return last.select(
+    time = attempts.schema["received_at"].dataType.simpleString()
+
+    # Both functions stand on their own, so executors need not have this package.
+    def leading(frames):
+        """Leave out deliveries that others of the same task precede, so a busy message fills no task."""
+        for frame in frames:
+            first = frame.drop_duplicates(["message_id", "delivery_no"]).sort_values("delivery_no")
+            yield first.groupby("message_id").head(max_attempts)
+
+    def settle(first):
+        for n, (_, route, attempt) in enumerate(first, 1):
+            if route != "retry":
+                return n, route, attempt
+        return len(first), "quarantined" if len(first) >= max_attempts else "retry", first[-1][2]
+
+    def update(key, frames, state):
+        before = json.loads(state.get[0]) if state.exists else []
+        first = before
+        for frame in frames:
+            rows = zip(frame["delivery_no"].tolist(), frame["route"], frame["attempt"], strict=True)
+            known = {row[0]: row for row in [*rows, *first]}
+            first = [known[n] for n in sorted(known)[:max_attempts]]
+        state.update((json.dumps(first),))
+        n, outcome, attempt = settle(first)
+        newly = outcome == "quarantined" and not (before and settle(before)[1] == "quarantined")
+        yield pd.DataFrame([(key[0], n, outcome, attempt, newly)], columns=["message_id", "attempts", "outcome", "attempt", "newly_quarantined"])
+
+    packed = attempts.select(
         "message_id",
-        "attempts",
-        F.when(exhausted, F.lit("quarantined")).otherwise(F.col("last.route")).alias("outcome"),
-        "last.reason",
-        F.col("last.received_at").alias("last_attempt_at"),
-        "last.record",
+        F.coalesce("delivery_no", F.lit(-(2**63))).alias("delivery_no"),
+        "route",
+        F.to_json(F.struct("reason", "received_at", "record"), _TIMES).alias("attempt"),
+    )
+    outcomes = (
+        packed.mapInPandas(leading, packed.schema)
+        .groupBy("message_id")
+        .applyInPandasWithState(
+            update,
+            "message_id string, attempts bigint, outcome string, attempt string, newly_quarantined boolean",
+            "first string",
+            "update",
+            "NoTimeout",
+        )
+    )
+    last = F.from_json("attempt", ATTEMPT.format(time=time), _TIMES)
+    return outcomes.withColumn("last", last).select(
+        "message_id", "attempts", "outcome", "last.reason", F.col("last.received_at").alias("last_attempt_at"), "last.record", "newly_quarantined"
     )
 
 

@@ -146,9 +146,8 @@ def stream_retry_attempts(spark: SparkSession, data_dir: str, max_attempts: int
     time = table.schema["received_at"].dataType.simpleString()
     for _ in land_arrivals(table, f"{folder}/source", "delivery_no", ARRIVALS):
         stream = jobs.file_stream(spark, f"{folder}/source", table.schema)
-        jobs.count_attempts(stream, f"{folder}/out", f"{folder}/checkpoint", max_attempts, time)
-    outcomes = se.message_outcomes(jobs.attempt_log(f"{folder}/out", spark, time), max_attempts)
-    return outcomes.select("message_id", "attempts", "outcome", "reason", "last_attempt_at")
+        jobs.count_attempts(stream, f"{folder}/out", f"{folder}/checkpoint", max_attempts)
+    return jobs.latest_outcomes(f"{folder}/out", spark, time)
 
 
 def realtime_trim_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,44 +131,42 @@ def store_view(out_dir: str, spark: SparkSession) -> DataFrame:
     return se.keyed_store(spark.read.parquet(f"{out_dir}/store_log"))
 
 
-ATTEMPT_SCHEMA = (
-    "message_id string, delivery_no bigint, received_at {time}, route string, reason string, record string, batch_id bigint"
-)
+def count_attempts(deliveries: DataFrame, out_dir: str, checkpoint: str, max_attempts: int = 3) -> None:
+    """Count the attempts at each queue message and quarantine what keeps failing.
 
-
-def count_attempts(
-    deliveries: DataFrame, out_dir: str, checkpoint: str, max_attempts: int = 3, time: str = "timestamp_ntz"
-) -> None:
-    """Log the attempts at each queue message and quarantine what keeps failing.
-
-    Each batch adds at most ``max_attempts`` deliveries a message to the log, which
-    is all that can decide its outcome. Messages that the batch brings into
-    quarantine get an entry and an alert. All outputs overwrite the partition of
-    their batch, so a replayed batch changes nothing.
+    Each batch logs the outcomes of the messages that it brings deliveries for;
+    what earlier batches brought lies in checkpointed state. Messages that the
+    batch brings into quarantine get an entry and an alert. All outputs overwrite
+    the partition of their batch, so a replayed batch changes nothing.
     """
-    routed = se.delivery_attempts(deliveries)
+    outcomes = se.message_outcomes(se.delivery_attempts(deliveries), max_attempts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(se.first_attempts(batch, max_attempts), f"{out_dir}/attempts", batch_id)
-        log = attempt_log(out_dir, batch.sparkSession, time).where(F.col("batch_id") <= batch_id)
-        touched = log.where(F.col("batch_id") == batch_id).select("message_id").distinct()
-        log = log.join(touched, "message_id", "left_semi")
-        now = se.message_outcomes(log, max_attempts).where("outcome = 'quarantined'")
-        before = se.message_outcomes(log.where(F.col("batch_id") < batch_id), max_attempts).where("outcome = 'quarantined'")
-        fresh = now.join(before, "message_id", "left_anti")
+        batch = batch.persist()
+        _write_batch(batch.select(*OUTCOME_COLUMNS), f"{out_dir}/outcomes", batch_id)
+        fresh = batch.where("newly_quarantined")
         _write_batch(fresh.select("message_id", "attempts", F.col("reason").alias("error"), "record"), f"{out_dir}/quarantine", batch_id)
         _write_batch(fresh.select("message_id", F.col("reason").alias("alert_message")), f"{out_dir}/alerts", batch_id)
+        batch.unpersist()
 
     run_available(
-        lambda: routed.writeStream.foreachBatch(per_batch)
+        lambda: outcomes.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def attempt_log(out_dir: str, spark: SparkSession, time: str = "timestamp_ntz") -> DataFrame:
-    return spark.read.schema(ATTEMPT_SCHEMA.format(time=time)).parquet(f"{out_dir}/attempts")
+OUTCOME_COLUMNS = ["message_id", "attempts", "outcome", "reason", "last_attempt_at"]
+
+
+def latest_outcomes(out_dir: str, spark: SparkSession, time: str = "timestamp_ntz") -> DataFrame:
+    """The latest outcome of each message; no rows if no delivery could be counted."""
+    schema = f"message_id string, attempts bigint, outcome string, reason string, last_attempt_at {time}, batch_id bigint"
+    logged = spark.read.schema(schema).parquet(f"{out_dir}/outcomes")
+    latest = logged.groupBy("message_id").agg(F.max_by(F.struct(*OUTCOME_COLUMNS[1:]), "batch_id").alias("o"))
+    return latest.select("message_id", "o.*")
 
 
 def window_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
