@@ -155,3 +155,9 @@ def test_control_totals_add_rounded_amounts_of_every_type(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), {"feed_customers": (CUSTOMER_ROWS[:1], CUSTOMER_SCHEMA), "feed_event_lines": (events, EVENT_LINE_SCHEMA)})
     totals = {r.dataset: r for r in feed.control_totals(spark, folder).collect()}
     assert totals["events"].source_amount == totals["events"].curated_amount == Decimal("5.02") and totals["events"].balanced
+
+
+def test_first_occurrences_are_never_broadcast(spark, feed_dir, capsys):
+    feed.event_duplicate_flags(spark, feed_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

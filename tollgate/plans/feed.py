@@ -133,8 +133,7 @@ def customer_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    fields = ev.extract_event_fields(ev.parse_event_lines(run.event_input))
-    flagged = ev.flag_event_duplicates(fields)
+    flagged = ev.flag_event_duplicates(run.events_staged)
     return flagged.where(F.col("parse_status") == "object").select("source_file", "line_number", "event_id", "flag")
 
 
