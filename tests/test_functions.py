@@ -126,3 +126,14 @@ def test_percentages_round_by_their_exact_value(spark):
     df = spark.createDataFrame([(i, a / b * 100) for i, (a, b) in enumerate(pairs)], "i int, v double")
     got = {r.i: r.p for r in df.select("i", rounded_percent(F.col("v")).alias("p")).collect()}
     assert got == {i: round(a / b * 100, 2) for i, (a, b) in enumerate(pairs)} and got[0] == 14.37
+
+
+def test_plain_times_are_utc_in_any_session_zone(spark):
+    texts = ["2026-01-02T03:04:05", "2026-01-02 03:04:05Z", "2026-01-02T03:04:05+00:00", "2026-02-30T03:04:05", "2026-01-02T03:04:60Z"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.unix_seconds(iso_timestamp_utc("t")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.s for r in rows] == [1767323045] * 3 + [None] * 2

@@ -41,7 +41,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     so the parse runs once per line rather than once per derived column.
     """
     parsed = computed_once(lines, strict_json(F.col("line")).alias("_v"))
-    parsed = computed_once(parsed, json_kind("_v").alias("_kind"), object_keys(F.col("_v")).alias("_keys"))
+    parsed = computed_once(parsed, json_kind("_v").alias("_kind"))
     status = (
         F.when(F.col("_v").isNull(), F.lit("MALFORMED_JSON"))
         .when(F.col("_kind") != "object", F.lit("EVENT_NOT_AN_OBJECT"))
@@ -50,8 +50,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "*",
         status.alias("parse_status"),
-        F.when(F.col("_kind") == "object", F.array_join(F.col("_keys"), ",")).alias("field_names"),
-    ).drop("_keys")
+        F.when(F.col("_kind") == "object", F.array_join(object_keys("_v"), ",")).alias("field_names"),
+    )
 
 
 def extract_event_fields(parsed: DataFrame) -> DataFrame:
@@ -202,7 +202,8 @@ def stage_events(lines: DataFrame) -> DataFrame:
     The result holds text, flags and the raw line, not variants, so it can be
     written cheaply; ``with_parsed`` restores the parsed object from the line.
     """
-    return line_facts(extract_event_fields(parse_event_lines(lines))).drop(*VARIANT_COLUMNS)
+    parsed = parse_event_lines(lines).drop("field_names")
+    return line_facts(extract_event_fields(parsed)).drop(*VARIANT_COLUMNS)
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
