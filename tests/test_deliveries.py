@@ -175,6 +175,29 @@ def test_a_repaired_delivery_is_validated_the_next_day(spark, tmp_path):
     assert sorted((str(r.run_date), r.outcome) for r in rows) == [("2026-08-03", "quarantined"), ("2026-08-04", "validated")]
 
 
+def test_daily_runs_are_one_job_over_all_days(spark, tmp_path, monkeypatch):
+    late, claimed, other = ("customers_20260803_batch02%d.csv" % i for i in (1, 2, 3))
+    objects = _delivery(late, GOOD, 0, marker=False) + _delivery(claimed, GOOD, 1) + _delivery(other, GOOD, 24, sidecar=False)
+    objects += [(f"incoming/{late}.complete", 0, dt.datetime(2026, 8, 5, 9), bytearray())]
+    objects += _delivery(claimed, CRLF, 25, marker=False) + _delivery(other, GOOD, 72, sidecar=False) + _delivery(late, GOOD, 73)
+    folders, batch_run = [], deliveries.batch_run
+    monkeypatch.setattr(deliveries, "batch_run", lambda zone, folder, *run: folders.append(folder) or batch_run(zone, folder, *run))
+    rows = deliveries.delivery_daily_runs(spark, _zone(spark, str(tmp_path), objects)).collect()
+    assert sorted((r.run_date.day, r.file_name, r.outcome) for r in rows) == [
+        (3, late, "deferred"), (3, claimed, "validated"),
+        (4, late, "deferred"), (4, claimed, "conflict"), (4, other, "quarantined"),
+        (5, late, "validated"),
+        (6, late, "duplicate"), (6, other, "quarantined"),
+    ]
+    assert len(folders) == 1
+    added = spark.read.parquet(f"{folders[0]}/ledger_append").collect()
+    assert sorted((r.file_name, r.run_id, str(r.processed_at)) for r in added) == [
+        (late, "daily-2026-08-05", "2026-08-06 00:00:00"),
+        (claimed, "daily-2026-08-03", "2026-08-04 00:00:00"),
+        (other, "daily-2026-08-04", "2026-08-05 00:00:00"),
+    ]
+
+
 def test_one_unreadable_file_does_not_stop_the_others(spark, tmp_path):
     wide = HEADER + ",".join(['"a,b"'] * 20_000) + "\n"
     objects = _delivery("customers_20260803_batch030.csv", GOOD, 0) + _delivery("customers_20260803_batch031.csv", wide, 1)
