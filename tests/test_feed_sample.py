@@ -161,3 +161,8 @@ def test_first_occurrences_are_never_broadcast(spark, feed_dir, capsys):
     feed.event_duplicate_flags(spark, feed_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_quality_gate_judges_each_feed_once(spark, feed_dir):
+    read = feed.feed_quality_gate(spark, feed_dir).inputFiles()
+    assert read and not [f for f in read if "_staged/" in f]

@@ -54,11 +54,10 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def extract_event_fields(parsed: DataFrame) -> DataFrame:
+def event_field_texts(parsed: DataFrame) -> DataFrame:
     """For object lines, pull each known field as variant, kind and normalised text.
 
-    Adds ``<f>_v``, ``<f>_k`` and ``<f>`` (normalised text) for the event fields,
-    and ``amount_json`` (JSON text of amount as given).
+    Adds ``<f>_v``, ``<f>_k`` and ``<f>`` (normalised text) for the event fields.
     """
     is_obj = F.col("parse_status") == "object"
     df = computed_once(parsed, *[F.when(is_obj, json_field(F.col("_v"), f)).alias(f"{f}_v") for f in EVENT_FIELDS])
@@ -68,6 +67,14 @@ def extract_event_fields(parsed: DataFrame) -> DataFrame:
         *[F.try_variant_get(F.col(f"{f}_v"), "$", "string").alias(f"{f}_s") for f in EVENT_FIELDS],
     )
     texts = [F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS]
+    amount_text = F.expr(
+        "CASE WHEN amount_k = 'number' THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
+    )
+    return computed_once(df, *texts, amount_text.alias("_amount_text"))
+
+
+def extract_event_fields(parsed: DataFrame) -> DataFrame:
+    """``event_field_texts`` with ``amount_json``, the JSON text of the amount as given."""
     amount_json = F.expr(
         "CASE WHEN amount_k = 'null' THEN 'null' WHEN amount_k = 'string' THEN to_json(amount_v) "
         # JSON functions rewrite numbers (49.950 as 49.95), so the token comes from the line: the one with the parsed value.
@@ -75,10 +82,7 @@ def extract_event_fields(parsed: DataFrame) -> DataFrame:
         "t -> try_cast(t AS double) = try_variant_get(amount_v, '$', 'double')), 0), to_json(amount_v)) "
         "WHEN amount_k IS NOT NULL THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
     )
-    amount_text = F.expr(
-        "CASE WHEN amount_k = 'number' THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
-    )
-    return computed_once(df, *texts, amount_json.alias("amount_json"), amount_text.alias("_amount_text"))
+    return event_field_texts(parsed).withColumn("amount_json", amount_json)
 
 
 def field_text_sql(f: str) -> str:
@@ -183,6 +187,8 @@ def event_rule_codes(df: DataFrame) -> DataFrame:
 
 
 VARIANT_COLUMNS = ["_v", *[f"{f}_v" for f in EVENT_FIELDS]]
+# Steps on the way to the kind and normalised text of a value.
+INTERIM_COLUMNS = ["_kind", *[f"{f}_s" for f in EVENT_FIELDS]]
 
 
 def line_facts(fields: DataFrame) -> DataFrame:
@@ -203,7 +209,7 @@ def stage_events(lines: DataFrame) -> DataFrame:
     written cheaply; ``with_parsed`` restores the parsed object from the line.
     """
     parsed = parse_event_lines(lines).drop("field_names")
-    return line_facts(extract_event_fields(parsed)).drop(*VARIANT_COLUMNS)
+    return line_facts(event_field_texts(parsed)).drop(*VARIANT_COLUMNS, *INTERIM_COLUMNS)
 
 
 def with_parsed(df: DataFrame) -> DataFrame:

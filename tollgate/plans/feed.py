@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,10 +90,11 @@ class FeedRun:
     def events(self) -> DataFrame:
         return ev.validate_events(self.event_input, self.accepted_ids, staged=self.events_staged)
 
-    def settle(self) -> "FeedRun":
-        """Write both validated frames, for a job with several outputs."""
-        self.__dict__["customers"] = materialize(self.customers, f"{self.folder}/customers_validated")
-        self.__dict__["events"] = materialize(self.events, f"{self.folder}/events_validated")
+    def settle(self, customer_columns: Sequence[str] = ("*",), event_columns: Sequence[str] = ("*",)) -> "FeedRun":
+        """Write both validated frames, or the columns that matter, for a job that reads them more than once."""
+        customers = materialize(self.customers.select(*customer_columns), f"{self.folder}/customers_validated")
+        self.__dict__["customers"] = customers
+        self.__dict__["events"] = materialize(self.events.select(*event_columns), f"{self.folder}/events_validated")
         return self
 
 
@@ -326,6 +328,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
+    run.settle(["customer_id", "codes"], ["customer_id", "has_customer_ref", "customer_known", "codes"])
     coverage = reports.feed_coverage(run.customers, run.events)
     recon = reports.reconciliation(run.customer_input, run.event_input, run.customers, run.events)
     return curation.quality_gate(run.customers, run.events, coverage, recon)
