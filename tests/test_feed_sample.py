@@ -166,3 +166,8 @@ def test_first_occurrences_are_never_broadcast(spark, feed_dir, capsys):
 def test_the_quality_gate_judges_each_feed_once(spark, feed_dir):
     read = feed.feed_quality_gate(spark, feed_dir).inputFiles()
     assert read and not [f for f in read if "_staged/" in f]
+
+
+def test_top_customers_come_from_one_count(spark, feed_dir):
+    read = feed.top_active_customers(spark, feed_dir).inputFiles()
+    assert read and all("/activity/" in f for f in read)

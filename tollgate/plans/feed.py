@@ -284,7 +284,10 @@ def approx_event_type_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FeedRun(spark, data_dir)
-    return reports.top_active_customers(reports.customer_activity_summary(run.customers, run.events))
+    # The top and the total both read the activity, so it is written first.
+    run.settle(["customer_id", "country_code", "codes"], ["customer_id", "event_type", "amount", "codes"])
+    activity = materialize(reports.customer_activity_summary(run.customers, run.events), f"{run.folder}/activity")
+    return reports.top_active_customers(activity)
 
 
 # Curated targets and checks ---------------------------------------------------
