@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from helpers import CUSTOMER_CODES, CUSTOMER_ROWS, CUSTOMER_SCHEMA, EVENT_CODES, EVENT_LINE_SCHEMA, sample_feed, write_tables
 
-from tollgate.plans import feed
+from tollgate.plans import feed, publishing
 
 
 @pytest.fixture(scope="module")
@@ -171,3 +171,12 @@ def test_the_quality_gate_judges_each_feed_once(spark, feed_dir):
 def test_top_customers_come_from_one_count(spark, feed_dir):
     read = feed.top_active_customers(spark, feed_dir).inputFiles()
     assert read and all("/activity/" in f for f in read)
+
+
+def test_events_are_matched_with_the_written_customers(spark, feed_dir, tmp_path):
+    run = feed.FeedRun(spark, feed_dir)
+    feed.evaluate_feeds(run, str(tmp_path / "evaluated"))
+    assert all("/customers_evaluated/" in f for f in run.accepted_ids.inputFiles())
+    run = feed.FeedRun(spark, feed_dir)
+    publishing.release_events(run, str(tmp_path / "released"))
+    assert all("/customers_validated/" in f for f in run.accepted_ids.inputFiles())

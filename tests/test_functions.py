@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions.numeric import rounded_percent
 from tollgate.functions import is_plain_number, iso_timestamp_utc, json_kind, plain_decimal, strict_json, strip_text, trim_control
+from tollgate.functions.temporal import iso_sql
 
 ODD_TEXT = [
     "  padded  ",
@@ -137,3 +138,7 @@ def test_plain_times_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.s for r in rows] == [1767323045] * 3 + [None] * 2
+
+
+def test_an_iso_time_is_split_once():
+    assert iso_sql("t").count("regexp_replace") == 1

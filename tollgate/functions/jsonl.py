@@ -23,26 +23,38 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wrapped_json(line: Column | str) -> Column:
+    """The variant of a list of the line's value and the sentinel; null if that isn't JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), _c(line), F.lit(',"\\u0000"]')))
+
+
 def strict_json(line: Column | str) -> Column:
     """The variant of a line holding exactly one strict JSON value, else null."""
-    text = _c(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0000"]')))
+    return unwrapped_json(wrapped_json(line))
+
+
+def unwrapped_json(wrapped: Column) -> Column:
+    """The value in a result of ``wrapped_json``, null unless it stood alone in its line."""
     second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.try_variant_get(wrapped, "$[2]", "variant")
     ok = (second == F.lit("\u0000")) & third.isNull()
     return F.when(F.coalesce(ok, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def kind_sql(x: str) -> str:
-    """SQL text of the JSON kind of variant expression ``x``."""
-    s = f"schema_of_variant({x})"
+def type_kind_sql(s: str) -> str:
+    """SQL text of the JSON kind for ``s``, the ``schema_of_variant`` of a value."""
     return (
-        f"(CASE WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
-        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'VOID' THEN 'null' "
+        f"(CASE WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
         f"WHEN {s} IS NOT NULL THEN 'number' END)"
     )
 
 
+def kind_sql(x: str) -> str:
+    """SQL text of the JSON kind of variant expression ``x``."""
+    return type_kind_sql(f"schema_of_variant({x})")
+
+
 def json_kind(v: Column | str) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null stays null."""
     if isinstance(v, str):

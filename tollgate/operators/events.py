@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions import json_field, json_kind, object_keys, strict_json
+from tollgate.functions import object_keys
+from tollgate.functions.jsonl import type_kind_sql
 from tollgate.functions.sqltext import ident, in_list
 from tollgate.functions.temporal import iso_sql
 from tollgate.functions.text import strip_sql
-from tollgate.operators.ordering import computed_once, flag_first
+from tollgate.operators.ordering import computed_once, flag_first, parsed_once
 
 EVENT_FIELDS = ["event_id", "customer_id", "event_type", "event_timestamp", "source", "amount"]
 TEXT_FIELDS = ["event_id", "customer_id", "event_type", "event_timestamp", "source"]
@@ -40,17 +41,16 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     Each step is its own projection that refers to the previous one's columns,
     so the parse runs once per line rather than once per derived column.
     """
-    parsed = computed_once(lines, strict_json(F.col("line")).alias("_v"))
-    parsed = computed_once(parsed, json_kind("_v").alias("_kind"))
+    parsed = parsed_once(lines, F.col("line"), "_v")
+    # The first character tells an object from other values, without a look at all its fields.
+    is_object = F.ltrim("line", F.lit(" \t\r\n")).startswith("{")
     status = (
         F.when(F.col("_v").isNull(), F.lit("MALFORMED_JSON"))
-        .when(F.col("_kind") != "object", F.lit("EVENT_NOT_AN_OBJECT"))
+        .when(~is_object, F.lit("EVENT_NOT_AN_OBJECT"))
         .otherwise(F.lit("object"))
     )
-    return parsed.select(
-        "*",
-        status.alias("parse_status"),
-        F.when(F.col("_kind") == "object", F.array_join(object_keys("_v"), ",")).alias("field_names"),
+    return parsed.withColumn("parse_status", status).withColumn(
+        "field_names", F.when(F.col("parse_status") == "object", F.array_join(object_keys("_v"), ","))
     )
 
 
@@ -59,18 +59,23 @@ def event_field_texts(parsed: DataFrame) -> DataFrame:
 
     Adds ``<f>_v``, ``<f>_k`` and ``<f>`` (normalised text) for the event fields.
     """
-    is_obj = F.col("parse_status") == "object"
-    df = computed_once(parsed, *[F.when(is_obj, json_field(F.col("_v"), f)).alias(f"{f}_v") for f in EVENT_FIELDS])
+    fields = ", ".join(f"{f}: variant" for f in EVENT_FIELDS)
+    # One pass over the object takes all fields.
+    picked = F.when(F.col("parse_status") == "object", F.try_variant_get("_v", "$", f"struct<{fields}>"))
+    df = computed_once(parsed, picked.alias("_fields"))
+    df = df.select("*", *[F.col(f"_fields.{f}").alias(f"{f}_v") for f in EVENT_FIELDS]).drop("_fields")
+    df = computed_once(df, *[F.schema_of_variant(f"{f}_v").alias(f"{f}_t") for f in EVENT_FIELDS])
     df = computed_once(
         df,
-        *[json_kind(f"{f}_v").alias(f"{f}_k") for f in EVENT_FIELDS],
+        *[F.expr(type_kind_sql(f"{f}_t")).alias(f"{f}_k") for f in EVENT_FIELDS],
         *[F.try_variant_get(F.col(f"{f}_v"), "$", "string").alias(f"{f}_s") for f in EVENT_FIELDS],
-    )
-    texts = [F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS]
+    ).drop(*[f"{f}_t" for f in EVENT_FIELDS])
     amount_text = F.expr(
         "CASE WHEN amount_k = 'number' THEN coalesce(get_json_object(line, '$.amount'), to_json(amount_v)) END"
     )
-    return computed_once(df, *texts, amount_text.alias("_amount_text"))
+    # In two steps: the JVM compiles only methods of moderate size.
+    df = computed_once(df, *[F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS[:3]])
+    return computed_once(df, *[F.expr(field_text_sql(f)).alias(f) for f in TEXT_FIELDS[3:]], amount_text.alias("_amount_text"))
 
 
 def extract_event_fields(parsed: DataFrame) -> DataFrame:
@@ -101,10 +106,9 @@ def field_text_sql(f: str) -> str:
 def falsy_sql(f: str) -> str:
     """SQL text: field ``f`` is absent, null, empty text, zero, false or an empty container."""
     return (
-        f"({f}_v IS NULL OR {f}_k = 'null' OR ({f}_k = 'string' AND {f} = '') "
-        f"OR ({f}_k = 'number' AND coalesce(try_variant_get({f}_v, '$', 'double') = 0, false)) "
-        f"OR ({f}_k = 'boolean' AND coalesce(NOT try_variant_get({f}_v, '$', 'boolean'), false)) "
-        f"OR ({f}_k IN ('array', 'object') AND coalesce(to_json({f}_v) IN ('[]', '{{}}'), false)))"
+        f"({f} IS NULL OR CASE {f}_k WHEN 'string' THEN {f} = '' "
+        f"WHEN 'number' THEN coalesce(try_variant_get({f}_v, '$', 'double') = 0, false) "
+        f"ELSE {f} IN ('false', '[]', '{{}}') END)"
     )
 
 
@@ -188,7 +192,7 @@ def event_rule_codes(df: DataFrame) -> DataFrame:
 
 VARIANT_COLUMNS = ["_v", *[f"{f}_v" for f in EVENT_FIELDS]]
 # Steps on the way to the kind and normalised text of a value.
-INTERIM_COLUMNS = ["_kind", *[f"{f}_s" for f in EVENT_FIELDS]]
+INTERIM_COLUMNS = [f"{f}_s" for f in EVENT_FIELDS]
 
 
 def line_facts(fields: DataFrame) -> DataFrame:
@@ -216,7 +220,7 @@ def with_parsed(df: DataFrame) -> DataFrame:
     """Ensure the parsed object ``_v`` is present (parsed again from ``line`` if needed)."""
     if "_v" in df.columns:
         return df
-    return computed_once(df, strict_json(F.col("line")).alias("_v"))
+    return parsed_once(df, F.col("line"), "_v")
 
 
 def validate_events(lines: DataFrame, accepted_ids: DataFrame, staged: DataFrame | None = None) -> DataFrame:

@@ -92,12 +92,15 @@ class FeedRun:
 
     def settle(self, customer_columns: Sequence[str] = ("*",), event_columns: Sequence[str] = ("*",)) -> "FeedRun":
         """Write both validated frames, or the columns that matter, for a job that reads them more than once."""
-        customers = materialize(self.customers.select(*customer_columns), f"{self.folder}/customers_validated")
-        self.__dict__["customers"] = customers
+        self.settle_customers(customer_columns)
         self.__dict__["events"] = materialize(self.events.select(*event_columns), f"{self.folder}/events_validated")
         return self
 
 
+    def settle_customers(self, columns: Sequence[str] = ("*",)) -> None:
+        """Write the validated customers, which the validation of events reads too."""
+        self.__dict__["customers"] = materialize(self.customers.select(*columns), f"{self.folder}/customers_validated")
+
 # Scans and normalisation -----------------------------------------------------
 
 
@@ -176,7 +179,10 @@ def write_event_sets(evaluated: DataFrame, folder: str) -> None:
 def evaluated_customers(run: FeedRun, folder: str) -> DataFrame:
     """The customer evaluation written once; every later output reads this table."""
     cols = [*cust.SPLIT_COLUMNS, "first_name", "last_name", "codes"]
-    return materialize(cust.with_outcome(run.customers).select(*cols), f"{folder}/customers_evaluated")
+    evaluated = materialize(cust.with_outcome(run.customers).select(*cols), f"{folder}/customers_evaluated")
+    # The events are matched with what was written instead of another validation.
+    run.__dict__["accepted_ids"] = cust.accepted_customers(evaluated).select("customer_id")
+    return evaluated
 
 
 def evaluated_events(run: FeedRun, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ def release_events(run: FeedRun, path: str) -> DataFrame:
     waited, with the date of their release (null while they wait).
     """
     state = JobState(run.spark, path)
+    run.settle_customers(["customer_id", "source_file", "codes"])
     brought = cust.accepted_customers(run.customers).select("customer_id", publishing.file_date(F.col("source_file")).alias("delivered_on"))
     delivered = state.read("delivered", KNOWN_SCHEMA).unionByName(brought).groupBy("customer_id").agg(F.min("delivered_on").alias("delivered_on"))
     delivered = materialize(delivered, f"{state.new}/delivered")
