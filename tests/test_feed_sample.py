@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from helpers import CUSTOMER_CODES, CUSTOMER_ROWS, CUSTOMER_SCHEMA, EVENT_CODES, EVENT_LINE_SCHEMA, sample_feed, write_tables
 
+from tollgate.operators import profiling
 from tollgate.plans import feed, publishing
 
 
@@ -173,6 +174,13 @@ def test_top_customers_come_from_one_count(spark, feed_dir):
     assert read and all("/activity/" in f for f in read)
 
 
+def test_profile_takes_the_values_once(spark, feed_dir):
+    run = feed.FeedRun(spark, feed_dir)
+    for profile in (profiling.profile_extended, profiling.column_profile):
+        plan = profile(run.customers_staged, run.events_staged)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Generate explode(") == 2  # one for each feed
+
+
 def test_events_are_matched_with_the_written_customers(spark, feed_dir, tmp_path):
     run = feed.FeedRun(spark, feed_dir)
     feed.evaluate_feeds(run, str(tmp_path / "evaluated"))
