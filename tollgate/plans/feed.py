@@ -19,6 +19,7 @@ from tollgate.operators import customers as cust
 from tollgate.operators import events as ev
 from tollgate.functions import iso_timestamp_utc, plain_decimal, strip_text
 from tollgate.operators import curation, profiling, reports
+from tollgate.operators.ordering import computed_once, parsed_once
 from tollgate.session import run_folder
 from tollgate.sources.files import read_customer_csv, read_event_lines
 from tollgate.sources.tables import read_table, spread
@@ -96,11 +97,11 @@ class FeedRun:
         self.__dict__["events"] = materialize(self.events.select(*event_columns), f"{self.folder}/events_validated")
         return self
 
-
     def settle_customers(self, columns: Sequence[str] = ("*",)) -> None:
         """Write the validated customers, which the validation of events reads too."""
         self.__dict__["customers"] = materialize(self.customers.select(*columns), f"{self.folder}/customers_validated")
 
+
 # Scans and normalisation -----------------------------------------------------
 
 
@@ -188,9 +189,11 @@ def evaluated_customers(run: FeedRun, folder: str) -> DataFrame:
 def evaluated_events(run: FeedRun, folder: str) -> DataFrame:
     """The event evaluation written once, with the original object as JSON text."""
     events = ev.with_outcome(run.events)
-    record = F.when((F.col("parse_status") == "object") & (F.col("outcome") == "rejected"), F.to_json(F.col("_v")))
+    # Only the rejected objects are parsed again.
+    rejected = F.when((F.col("parse_status") == "object") & (F.col("outcome") == "rejected"), F.col("line"))
+    record = F.to_json(F.col("_record"))
     cols = [*ev.SPLIT_COLUMNS, "codes", "parse_status", "has_customer_ref", "customer_known", record.alias("record")]
-    return materialize(ev.with_parsed(events).select(*cols), f"{folder}/events_evaluated")
+    return materialize(parsed_once(events, rejected, "_record").select(*cols), f"{folder}/events_evaluated")
 
 
 def customer_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
