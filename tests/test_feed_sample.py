@@ -188,3 +188,8 @@ def test_events_are_matched_with_the_written_customers(spark, feed_dir, tmp_path
     run = feed.FeedRun(spark, feed_dir)
     publishing.release_events(run, str(tmp_path / "released"))
     assert all("/customers_validated/" in f for f in run.accepted_ids.inputFiles())
+
+
+def test_export_takes_the_members_of_an_event_once(spark):
+    text = str(feed.normalized_object_json())
+    assert "_entries" in text and "(_v" not in text

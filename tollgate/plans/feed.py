@@ -513,7 +513,8 @@ def jsonl_sets(run: FeedRun) -> dict[str, DataFrame]:
             {"ignoreNullFields": "false"},
         ).alias("value")
     )
-    e = ev.with_parsed(run.events).select("*", normalized_object_json().alias("_record"))
+    entries = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    e = computed_once(ev.with_parsed(run.events), entries.alias("_entries")).withColumn("_record", normalized_object_json())
     events_accepted = e.where(F.size("codes") == 0).select(F.col("_record").alias("value"))
     events_rejected = e.where(F.size("codes") > 0).select(
         F.concat(
@@ -541,8 +542,8 @@ def _quoted(text):
 
 
 def normalized_object_json():
-    """The normalised event object as JSON text with sorted keys; null for non-objects."""
-    entries = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    """The normalised event object, with its members in ``_entries``, as JSON text with sorted keys; null for non-objects."""
+    entries = F.col("_entries")
     lowered = F.array(*[F.lit(k) for k in ev.LOWERED_FIELDS])
 
     def member(k):
