@@ -6,6 +6,7 @@ import base64
 import collections
 import datetime as dt
 import json
+import os
 
 import pytest
 from helpers import write_tables
@@ -288,3 +289,12 @@ def test_messages_at_the_same_place_are_not_earlier(spark):
     rows = [(1, 0, at(0), "a", at(60)), (1, 1, at(0), "b", at(0)), (2, 0, at(1), "c", at(0)), (2, 1, at(1), "d", at(90)), (2, 2, at(1), "e", at(61))]
     df = spark.createDataFrame(rows, "msg_offset bigint, partition_id int, received_at timestamp, event_id string, event_time timestamp")
     assert [r.event_id for r in late_messages(df, partitions=3).collect()] == ["c"]
+
+
+def test_a_batch_takes_a_file_for_each_core(spark, tmp_path):
+    source, out, files = f"{tmp_path}/source", f"{tmp_path}/out", max(3, spark.sparkContext.defaultParallelism)
+    numbers = spark.range(100).repartition(files)
+    numbers.write.parquet(source)
+    jobs.ingest(jobs.file_stream(spark, source, numbers.schema), out, f"{tmp_path}/checkpoint")
+    assert spark.read.parquet(out).count() == 100
+    assert len([f for f in os.listdir(f"{tmp_path}/checkpoint/commits") if f.isdigit()]) <= -(-files // max(2, spark.sparkContext.defaultParallelism))

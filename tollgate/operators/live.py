@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tollgate.functions import iso_timestamp_utc, json_field, json_kind, strict_json, trim_control
-from tollgate.operators.ordering import computed_once
+from tollgate.functions import iso_timestamp_utc, json_field, json_kind, trim_control
+from tollgate.operators.ordering import computed_once, parsed_once
 
 # A date-time needs a time part; the date rules are those of iso_timestamp_utc.
 DATE_TIME_FORM = r"\A[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T ][0-9]{2}"
@@ -25,7 +25,7 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     """Messages whose trimmed value is an object with string category,
     ISO date-time event_time and numeric amount; adds event_id, event_time,
     category and amount."""
-    parsed = computed_once(messages, strict_json(trim_control(F.col("value"))).alias("_m"))
+    parsed = parsed_once(messages, trim_control(F.col("value")), "_m")
     fields = computed_once(
         parsed,
         json_kind(F.col("_m")).alias("_kind"),

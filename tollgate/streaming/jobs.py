@@ -21,8 +21,14 @@ def run_available(query_builder: Callable[[], "object"]) -> None:
         raise q.exception()
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
-    """A streaming frame over a Parquet source folder, in bounded batches."""
+def file_stream(spark: SparkSession, source_dir: str, schema, max_files: int | None = None) -> DataFrame:
+    """A streaming frame over a Parquet source folder, in bounded batches.
+
+    By default a batch takes one file for each core, so that all of them have work
+    and the number of batches, each of which commits its state, stays small.
+    """
+    if max_files is None:
+        max_files = max(DEFAULT_MAX_FILES, spark.sparkContext.defaultParallelism)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
 
