@@ -72,19 +72,42 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("item"), *lists], ["item", "words", "grams"])
 
 
-def _marks(grams: DataFrame) -> np.ndarray:
-    """A bit for each value of the first 26 bits of a trigram's hash, set where an item has such a trigram.
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A bit for each value of the first 26 bits of a 64-bit hash, set where the only column of ``hashes`` has such a hash.
 
-    These are 8 MB at most, whatever the number of items.
+    These are 8 MB at most, whatever the number of hashes.
     """
-    bit = "shiftleft(1L, int(shiftrightunsigned(gram, 38) & 63))"
-    cells = grams.groupBy(F.expr("int(shiftrightunsigned(gram, 44))").alias("cell")).agg(F.expr(f"bit_or({bit})").alias("bits"))
+    hashes = hashes.toDF("hash")
+    bit = "shiftleft(1L, int(shiftrightunsigned(hash, 38) & 63))"
+    cells = hashes.groupBy(F.expr("int(shiftrightunsigned(hash, 44))").alias("cell")).agg(F.expr(f"bit_or({bit})").alias("bits"))
     found = cells.toArrow()
     marks = np.zeros(1 << 20, np.uint64)
     marks[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return marks
 
 
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash (unsigned) may be one of those that ``marks`` was made of."""
+    bits = marks[(hashes >> np.uint64(44)).astype(np.int64)] >> (hashes >> np.uint64(38) & np.uint64(63))
+    return bits & np.uint64(1) != 0
+
+
+def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``text_key, text`` of the rows whose text is among ``keys``, and of few others.
+
+    Most texts hold no item. Left out here, they need not be moved by a join.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_marks(keys.select(F.xxhash64("text_key"))))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _marked(shared.value, batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["text_key", "text"]).filter(pa.array(found))
+
+    texts = docs.where("text IS NOT NULL").select(_key(F.col("text")).alias("text_key"), "text")
+    return texts.withColumn("hash", F.xxhash64("text_key")).mapInArrow(pick, "text_key binary, text string")
+
+
 def _shared_trigrams(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     """For each different text that may share trigrams with an item: ``text_key, grams, places``."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
@@ -95,8 +118,7 @@ def _shared_trigrams(docs: DataFrame, marks: np.ndarray) -> DataFrame:
             keys, grams, places = [], [], []
             for key, text in zip(chunk.column("text_key"), chunk.column("text"), strict=True):
                 own = window_hashes(plain_words(text.as_py()), SEED_WORDS)
-                bits = marks[(own >> np.uint64(44)).astype(np.int64)] >> (own >> np.uint64(38) & np.uint64(63))
-                at = np.flatnonzero(bits & np.uint64(1))
+                at = np.flatnonzero(_marked(marks, own))
                 if len(at):
                     keys.append(key.as_py())
                     grams.append(own[at].view(np.int64))
@@ -167,8 +189,7 @@ def _text_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     place = F.struct("item", ((F.col("band") - 1) * F.col("size")).alias("low"), ((F.col("band") + 3) * F.col("size")).alias("high"))
     places = stage(near.groupBy("text_key").agg(F.collect_list(place).alias("places")), "benchmark_places")
 
-    texts = docs.where("text IS NOT NULL").select(_key(F.col("text")).alias("text_key"), "text").join(places, "text_key")
-    windows = texts.mapInArrow(_windows, "text_key binary, item binary, low int, near array<bigint>")
+    windows = _texts_of(docs, places).join(places, "text_key").mapInArrow(_windows, "text_key binary, item binary, low int, near array<bigint>")
     windows = windows.dropDuplicates(["text_key", "item", "low"]).join(items.select("item", "words"), "item")
     found = windows.mapInArrow(_aligned, "text_key binary, item binary, score double, start_word int, end_word int")
     best = F.max_by(F.struct("score", "start_word", "end_word"), F.struct("score", -F.col("start_word"), -F.col("end_word")))
