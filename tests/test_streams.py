@@ -184,6 +184,22 @@ def test_retry_attempts(spark, tmp_path):
     assert sorted(alerts) == ["bad", "fails", "hot"] == sorted(r.message_id for r in spark.read.parquet(f"{out}/quarantine").collect())
 
 
+def test_messages_share_states(spark, tmp_path):
+    """Each state costs a call, so their number must not grow with the messages."""
+    odd = _payload(event_id="b", email=7)
+    # Made-up deliveries: message m-i comes i % 4 + 1 times and never passes.
+    given = [(f"m-{i}", k) for k in range(4) for i in range(40) if k <= i % 4]
+    rows = [(n, T0 + dt.timedelta(minutes=n), json.dumps({"messageId": m, "body": odd}), None) for n, (m, _) in enumerate(given)]
+    table = spark.createDataFrame(rows, "delivery_no bigint, received_at timestamp_ntz, record string, store_error string")
+    source, out, checkpoint = f"{tmp_path}/files", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    for part in ("delivery_no >= 50", "delivery_no < 50"):
+        table.where(part).coalesce(1).write.mode("append").parquet(source)
+        jobs.count_attempts(jobs.file_stream(spark, source, table.schema), out, checkpoint, groups=3)
+    got = {r.message_id: (r.attempts, r.outcome) for r in jobs.latest_outcomes(out, spark).collect()}
+    assert got == {f"m-{i}": (min(i % 4 + 1, 3), "quarantined" if i % 4 > 1 else "retry") for i in range(40)}
+    assert spark.read.format("statestore").load(checkpoint).count() == 3
+
+
 def test_cut_off_replica_batch_is_replayed(spark, stream_dir, tmp_path):
     """A version without its success mark is what a batch leaves when it is cut off."""
     from tollgate.streaming import jobs

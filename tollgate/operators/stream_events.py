@@ -171,7 +171,11 @@ ATTEMPT = "reason string, received_at {time}, record string"
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
+#: Messages are spread over so many groups, each with one state.
+STATE_GROUPS = 1 << 10
+
+
+def message_outcomes(attempts: DataFrame, max_attempts: int, groups: int = STATE_GROUPS) -> DataFrame:
     """For a stream of attempts: the outcome of each message that a batch brings deliveries for.
 
     A message is settled by its first attempt that is not a retry, or else by
@@ -179,6 +183,10 @@ def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
     ``max_attempts`` deliveries by number, which is all that can decide the outcome,
     so neither the borders of batches nor copies of a delivery matter.
     ``newly_quarantined`` tells whether this batch brought it into quarantine.
+
+    Messages share a state by the hash of their id, since each call for a state takes
+    milliseconds. A batch rewrites the states it touches, so a stream of very many
+    messages needs more ``groups``; their number is fixed once a stream has begun.
     """
     time = attempts.schema["received_at"].dataType.simpleString()
 
@@ -196,16 +204,21 @@ def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
         return len(first), "quarantined" if len(first) >= max_attempts else "retry", first[-1][2]
 
     def update(key, frames, state):
-        before = json.loads(state.get[0]) if state.exists else []
-        first = before
+        known = json.loads(state.get[0]) if state.exists else {}
+        before = {}
         for frame in frames:
-            rows = zip(frame["delivery_no"].tolist(), frame["route"], frame["attempt"], strict=True)
-            known = {row[0]: row for row in [*rows, *first]}
-            first = [known[n] for n in sorted(known)[:max_attempts]]
-        state.update((json.dumps(first),))
-        n, outcome, attempt = settle(first)
-        newly = outcome == "quarantined" and not (before and settle(before)[1] == "quarantined")
-        yield pd.DataFrame([(key[0], n, outcome, attempt, newly)], columns=["message_id", "attempts", "outcome", "attempt", "newly_quarantined"])
+            for message, *row in zip(frame["message_id"], frame["delivery_no"].tolist(), frame["route"], frame["attempt"], strict=True):
+                first = known.get(message, [])
+                before.setdefault(message, first)
+                if all(row[0] != other[0] for other in first):
+                    known[message] = sorted([*first, row])[:max_attempts]
+        state.update((json.dumps(known),))
+        rows = []
+        for message, earlier in before.items():
+            n, outcome, attempt = settle(known[message])
+            newly = outcome == "quarantined" and not (earlier and settle(earlier)[1] == "quarantined")
+            rows.append((message, n, outcome, attempt, newly))
+        yield pd.DataFrame(rows, columns=["message_id", "attempts", "outcome", "attempt", "newly_quarantined"])
 
     packed = attempts.select(
         "message_id",
@@ -215,11 +228,12 @@ def message_outcomes(attempts: DataFrame, max_attempts: int) -> DataFrame:
     )
     outcomes = (
         packed.mapInPandas(leading, packed.schema)
-        .groupBy("message_id")
+        .withColumn("state_group", F.pmod(F.xxhash64("message_id"), F.lit(groups)))
+        .groupBy("state_group")
         .applyInPandasWithState(
             update,
             "message_id string, attempts bigint, outcome string, attempt string, newly_quarantined boolean",
-            "first string",
+            "known string",
             "update",
             "NoTimeout",
         )

@@ -137,15 +137,18 @@ def store_view(out_dir: str, spark: SparkSession) -> DataFrame:
     return se.keyed_store(spark.read.parquet(f"{out_dir}/store_log"))
 
 
-def count_attempts(deliveries: DataFrame, out_dir: str, checkpoint: str, max_attempts: int = 3) -> None:
+def count_attempts(
+    deliveries: DataFrame, out_dir: str, checkpoint: str, max_attempts: int = 3, groups: int = se.STATE_GROUPS
+) -> None:
     """Count the attempts at each queue message and quarantine what keeps failing.
 
     Each batch logs the outcomes of the messages that it brings deliveries for;
     what earlier batches brought lies in checkpointed state. Messages that the
     batch brings into quarantine get an entry and an alert. All outputs overwrite
-    the partition of their batch, so a replayed batch changes nothing.
+    the partition of their batch, so a replayed batch changes nothing. The state is
+    kept in ``groups`` groups of messages.
     """
-    outcomes = se.message_outcomes(se.delivery_attempts(deliveries), max_attempts)
+    outcomes = se.message_outcomes(se.delivery_attempts(deliveries), max_attempts, groups)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
